@@ -34,8 +34,13 @@ def merge_item_changes(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def insert_new_rows(table: DataFrame, refresh: DataFrame, keys: list[str]) -> DataFrame:
-    """``table`` plus the rows of ``refresh`` whose key is not there yet."""
-    return table.unionByName(refresh.join(table.select(*keys), keys, "left_anti"))
+    """``table`` plus the rows of ``refresh`` whose key is not there yet.
+
+    The refresh set is de-duplicated on the key too, so a row delivered twice
+    in it, or a set inserted twice, adds nothing.
+    """
+    return table.unionByName(refresh.dropDuplicates(keys).join(table.select(*keys), keys,
+                                                               "left_anti"))
 
 
 def delete_sales_with_returns(sales: DataFrame, returns: DataFrame, date_column: str,

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.schema import DELIVERED, TableSpec
 
-# Options that make delimited text round-trip exactly: NULL is spelled \N,
-# so it stays distinct from the empty string; white space is kept; values
-# may hold the delimiter, quotes or line breaks.
+# Options that make delimited text round-trip exactly: NULL is spelled with
+# the Unicode "symbol for null" (U+2400), which ordinary text does not hold,
+# so it stays distinct from the empty string (written as ""); white space is
+# kept; values may hold the delimiter, quotes or line breaks.
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "\\N",
-    "emptyValue": "",
+    "nullValue": "\u2400",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
