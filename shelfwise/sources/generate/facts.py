@@ -35,22 +35,38 @@ def _season_weight(day: dt.date) -> int:
     return 1 if day.month <= 7 else 2 if day.month <= 10 else 3
 
 
-def _seasonal_slots() -> list[int]:
-    """Day offsets from the first sale day, each repeated by its weight."""
+def _season_runs() -> list[tuple[int, int, int]]:
+    """(first offset, last offset, weight) runs of consecutive sale days with one weight."""
     first = dt.date.fromordinal(dt.date(1970, 1, 1).toordinal() + FIRST_SALE_KEY - 2440588)
-    slots = []
+    runs: list[list[int]] = []
     for offset in range(LAST_SALE_KEY - FIRST_SALE_KEY + 1):
-        slots.extend([offset] * _season_weight(first + dt.timedelta(days=offset)))
-    return slots
+        w = _season_weight(first + dt.timedelta(days=offset))
+        if runs and runs[-1][2] == w and runs[-1][1] == offset - 1:
+            runs[-1][1] = offset
+        else:
+            runs.append([offset, offset, w])
+    return [tuple(r) for r in runs]
 
 
-_SLOTS = _seasonal_slots()
+_RUNS = _season_runs()
+_SLOT_COUNT = sum((b - a + 1) * w for a, b, w in _RUNS)
+
+
+def _slots() -> Column:
+    """Day offsets from the first sale day, each repeated by its weight.
+
+    Built from a few ``sequence`` runs, which the optimizer folds into one
+    constant array; a draw indexes it, so days are picked in proportion to
+    their weight.
+    """
+    parts = [F.flatten(F.array_repeat(F.sequence(F.lit(a), F.lit(b)), w)) for a, b, w in _RUNS]
+    return F.concat(*parts)
 
 
 def seasonal_date_key(seed: int, tag: str, row: Column) -> Column:
     """A sale date key drawn with the seasonal weights."""
-    idx = (below(len(_SLOTS), seed, tag, row) + 1).cast("int")
-    return (F.lit(FIRST_SALE_KEY) + F.element_at(F.lit(_SLOTS), idx)).cast("int")
+    idx = (below(_SLOT_COUNT, seed, tag, row) + 1).cast("int")
+    return (F.lit(FIRST_SALE_KEY) + F.element_at(_slots(), idx)).cast("int")
 
 
 def _lines(spark: SparkSession, fact: str, sf: float, seed: int,

@@ -68,3 +68,9 @@ def check_against_sql(df, sql: str, root: str):
     names = [d[0] for d in con.description]
     assert [c.lower() for c in df.columns] == [c.lower() for c in names], (df.columns, names)
     assert_same_rows([tuple(r) for r in df.collect()], expected, df.columns)
+
+
+def same_multiset(a, b) -> bool:
+    """Whether two small DataFrames hold the same rows, repeats counted."""
+    from collections import Counter
+    return Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))

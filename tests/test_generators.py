@@ -5,10 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+
 from shelfwise.functions.dates import key_of
 from shelfwise.schema import GENERATED
 from shelfwise.sources.generate import generate, generate_table
 from shelfwise.sources.generate.scaling import dimension_rows, scale_label
+from tests.compare import same_multiset
 
 SF = 0.002
 
@@ -167,12 +169,12 @@ def test_inventory_combinations(tables):
 def test_same_rows_for_any_task_count(spark):
     one = generate_table(spark, "store_sales", SF, 42, 1)
     seven = generate_table(spark, "store_sales", SF, 42, 7)
-    assert one.exceptAll(seven).count() == 0 and seven.exceptAll(one).count() == 0
+    assert same_multiset(one, seven)
     other = generate_table(spark, "store_sales", SF, 43, 7)
-    assert one.exceptAll(other).count() > 0
+    assert not same_multiset(one, other)
     r1 = generate_table(spark, "web_returns", SF, 42, 3)
     r2 = generate_table(spark, "web_returns", SF, 42, 11)
-    assert r1.exceptAll(r2).count() == 0
+    assert same_multiset(r1, r2)
 
 
 def test_unknown_table_fails(spark):

@@ -5,6 +5,8 @@ import decimal
 
 from pyspark.sql import functions as F
 
+from tests.compare import same_multiset
+
 from shelfwise.operators import quality
 from shelfwise.operators.dedupe import distinct_rows
 from shelfwise.operators.history import apply_item_batches, merge_item_changes, refresh_store_sales
@@ -129,9 +131,9 @@ def test_item_history_merge_replays(spark, sf01):
     batches = [later.where(F.col("i_rec_start_date") == d) for d in dates]
     import tempfile
     out = apply_item_batches(spark, initial, batches, tempfile.mkdtemp(dir="/tmp"))
-    assert out.exceptAll(item).count() == 0 and item.exceptAll(out).count() == 0
+    assert same_multiset(out, item)
     again = merge_item_changes(out, batches[0])
-    assert again.exceptAll(out).count() == 0 and out.exceptAll(again).count() == 0
+    assert same_multiset(again, out)
 
 
 def test_sales_refresh_laws(spark, odd, tmp_path):
@@ -142,7 +144,7 @@ def test_sales_refresh_laws(spark, odd, tmp_path):
     s, r = refresh_store_sales(spark, sales.where(early), returns, twice, 2452276, 2452306,
                                str(tmp_path))
     expect = sales.where(~F.col("ss_sold_date_sk").between(2452276, 2452306) | F.col("ss_sold_date_sk").isNull())
-    assert s.exceptAll(expect).count() == 0 and expect.exceptAll(s).count() == 0
+    assert same_multiset(s, expect)
     gone = sales.where(F.col("ss_sold_date_sk").between(2452276, 2452306))
     lost = returns.join(gone.select(F.col("ss_ticket_number").alias("sr_ticket_number"),
                                     F.col("ss_item_sk").alias("sr_item_sk")),
@@ -157,6 +159,6 @@ def test_delimited_load_rejects_only_corrupted(spark, sf001, tmp_path):
     src = str(tmp_path / "src")
     to_delimited(ss).unionByName(bad).repartition(3).write.text(src)
     out = load_delimited(spark, src, DELIVERED["store_sales"], str(tmp_path / "t"), str(tmp_path / "rej"))
-    assert out.exceptAll(ss).count() == 0 and ss.exceptAll(out).count() == 0
+    assert same_multiset(out, ss)
     rej = spark.read.text(str(tmp_path / "rej"))
-    assert rej.count() == bad_n and rej.exceptAll(bad).count() == 0
+    assert rej.count() == bad_n and same_multiset(rej, bad)

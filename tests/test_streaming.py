@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from tests.compare import same_multiset
+
 from shelfwise.operators.dedupe import distinct_rows
 from shelfwise.schema import DELIVERED
 from shelfwise.sources.tables import read_delivered
@@ -19,9 +21,9 @@ def test_ingest_restart_equals_distinct_rows(spark, odd, tmp_path):
     ingest_store_sales(spark, src, sink, ck, files_per_batch=1)
     ingest_store_sales(spark, src, sink, ck, files_per_batch=1)
     got = spark.read.schema(DELIVERED["store_sales"].schema).parquet(sink)
-    expect = distinct_rows(read_delivered(spark, odd, "store_sales"), "store_sales")
+    expect = distinct_rows(read_delivered(spark, odd, "store_sales"), "store_sales").checkpoint()
     assert got.count() == expect.count()
-    assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+    assert same_multiset(got, expect)
 
 
 def test_daily_revenue_equals_batch_aggregate(spark, odd, tmp_path):
@@ -31,4 +33,4 @@ def test_daily_revenue_equals_batch_aggregate(spark, odd, tmp_path):
     daily_store_revenue(spark, src, res, ck, files_per_batch=2)
     got = spark.read.parquet(res)
     expect = daily_revenue(distinct_rows(read_delivered(spark, odd, "store_sales"), "store_sales"))
-    assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+    assert same_multiset(got, expect)
