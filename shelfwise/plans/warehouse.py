@@ -133,7 +133,7 @@ def _report(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, root: str, sf: float = 1, fmt: str = "parquet",
                     database_prefix: str = "tpcds_", seed: int = 42,
-                    partitions: int | None = 10, tables=None, partition_tables: bool = False,
+                    partitions: int | None = None, tables=None, partition_tables: bool = False,
                     cluster: bool = False, filter_null_partitions: bool = False,
                     double_for_decimal: bool = False, string_for_date: bool = False,
                     analyze_columns: bool = True) -> DataFrame:
@@ -141,7 +141,9 @@ def build_warehouse(spark: SparkSession, root: str, sf: float = 1, fmt: str = "p
 
     ``tables`` is the table filter (empty means all 24); unknown names fail
     before anything is written.  ``partitions`` is the task count per
-    generator (rows never depend on it).
+    generator (rows never depend on it); by default each generator uses at
+    least 10 tasks and about 2M rows per task, so the work spreads over a
+    large cluster at large scales.
     """
     names = check_table_names(tables)
     dataset = dataset_root(root, sf, fmt)
@@ -153,7 +155,7 @@ def build_warehouse(spark: SparkSession, root: str, sf: float = 1, fmt: str = "p
 
 def resume_warehouse(spark: SparkSession, root: str, sf: float = 1, fmt: str = "parquet",
                      database_prefix: str = "tpcds_", seed: int = 42,
-                     partitions: int | None = 10, partition_tables: bool = False,
+                     partitions: int | None = None, partition_tables: bool = False,
                      cluster: bool = False, filter_null_partitions: bool = False,
                      double_for_decimal: bool = False, string_for_date: bool = False,
                      analyze_columns: bool = True) -> DataFrame:

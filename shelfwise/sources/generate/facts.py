@@ -81,6 +81,17 @@ def _lines(spark: SparkSession, fact: str, sf: float, seed: int,
             .withColumn("lid", J("order") * 16 + J("line")))
 
 
+def line_plan(spark: SparkSession, fact: str, sf: float, seed: int,
+              partitions: int | None = None) -> DataFrame:
+    """(order, line, lid) rows of a sales fact, exactly as its generator draws them."""
+    return _lines(spark, fact, sf, seed, partitions)
+
+
+def is_returned(seed: int, tag: str, lid: Column) -> Column:
+    """Whether a sale line is returned (``tag`` is 'sr', 'cr' or 'wr')."""
+    return chance(RETURN_RATE, seed, f"{tag}:returned", lid)
+
+
 def _pricing(seed: int, tag: str, lid: Column, tax_pct: Column, ship: bool) -> list[Column]:
     """Integer-cent pricing columns of a line (suffix ``_c``)."""
     q = between(1, 100, seed, f"{tag}:qty", lid)
@@ -205,7 +216,7 @@ def gen_store_returns(spark: SparkSession, sf: float = 1, seed: int = 42,
     """About a tenth of store lines returned, each at most once, dated after the sale."""
     lid = J("lid")
     lines = _store_lines(spark, sf, seed, partitions).where(
-        chance(RETURN_RATE, seed, "sr:returned", lid))
+        is_returned(seed, "sr", lid))
     df = _return_common(lines, seed, "sr", tax_percent(seed, "store", J("store"), 11))
     other = chance(0.1, seed, "sr:other", lid)
     n_cust = dimension_rows("customer", sf)
@@ -297,7 +308,7 @@ def gen_catalog_returns(spark: SparkSession, sf: float = 1, seed: int = 42,
     """About a tenth of catalog lines returned, with refunded and returning customers."""
     lid = J("lid")
     lines = _catalog_lines(spark, sf, seed, partitions).where(
-        chance(RETURN_RATE, seed, "cr:returned", lid))
+        is_returned(seed, "cr", lid))
     df = _return_common(lines, seed, "cr", tax_percent(seed, "call_center", J("call_center"), 12))
     df = df.select(
         (J("ship_date") + _return_lag(seed, "cr", lid)).alias("cr_returned_date_sk"),
@@ -372,7 +383,7 @@ def gen_web_returns(spark: SparkSession, sf: float = 1, seed: int = 42,
     """About a tenth of web lines returned, tied to their sales, with a refund split."""
     lid = J("lid")
     lines = _web_lines(spark, sf, seed, partitions).where(
-        chance(RETURN_RATE, seed, "wr:returned", lid))
+        is_returned(seed, "wr", lid))
     df = _return_common(lines, seed, "wr", tax_percent(seed, "web_site", J("site"), 12))
     df = df.select(
         (J("ship_date") + _return_lag(seed, "wr", lid)).alias("wr_returned_date_sk"),

@@ -74,9 +74,10 @@ def generate(spark: SparkSession, sf: float = 1, tables: Iterable[str] | None =
 def scaled_row_counts(spark: SparkSession, sf: float, seed: int = 42) -> DataFrame:
     """Rows each generator produces at ``sf``: one row per table.
 
-    Dimension sizes follow the sizing rule directly; fact sizes depend on
-    drawn line counts and return decisions, so they are counted by running
-    the line plans (no columns beyond keys are computed).
+    Dimension sizes follow the sizing rule directly.  Fact sizes depend on
+    the drawn line count of each order and on the return decision of each
+    line, so they are counted by running only those draws over the order
+    range (no other column is computed).
     """
     rows = []
     for name in ALL_TABLES:
@@ -86,10 +87,15 @@ def scaled_row_counts(spark: SparkSession, sf: float, seed: int = 42) -> DataFra
         rows.append((name, n))
     dims = spark.createDataFrame(rows, "table_name string, row_count bigint")
     counted = None
-    for name in ("store_sales", "store_returns", "catalog_sales", "catalog_returns",
-                 "web_sales", "web_returns"):
-        c = (GENERATORS[name](spark, sf, seed).select(F.lit(1).alias("one"))
-             .agg(F.count("one").cast("long").alias("row_count"))
-             .select(F.lit(name).alias("table_name"), "row_count"))
+    for sales, returns, tag in (("store_sales", "store_returns", "sr"),
+                                ("catalog_sales", "catalog_returns", "cr"),
+                                ("web_sales", "web_returns", "wr")):
+        lines = X.line_plan(spark, sales, sf, seed)
+        returned = X.is_returned(seed, tag, F.col("lid"))
+        c = lines.agg(F.count(F.lit(1)).cast("long").alias(sales),
+                      F.count_if(returned).cast("long").alias(returns))
+        c = c.select(F.inline(F.array(
+            F.struct(F.lit(sales).alias("table_name"), F.col(sales).alias("row_count")),
+            F.struct(F.lit(returns).alias("table_name"), F.col(returns).alias("row_count")))))
         counted = c if counted is None else counted.unionByName(c)
     return counted.unionByName(dims)

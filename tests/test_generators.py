@@ -180,3 +180,11 @@ def test_same_rows_for_any_task_count(spark):
 def test_unknown_table_fails(spark):
     with pytest.raises(ValueError):
         generate(spark, SF, ["store_sales", "Store_Sales"])
+
+
+def test_scaled_counts_equal_generated_rows(spark, tables):
+    from shelfwise.sources.generate import scaled_row_counts
+    got = dict(scaled_row_counts(spark, SF).collect())
+    assert len(got) == 24
+    for name, df in tables.items():
+        assert got[name] == df.count(), name
