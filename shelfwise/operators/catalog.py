@@ -38,8 +38,16 @@ def rebuild_database(spark: SparkSession, database: str, location: str | None =
     """Drop ``database`` with all its tables and create it empty.
 
     The current database is moved off first, as dropping the current
-    database would leave it current.
+    database would leave it current.  A database holding a managed table is
+    refused: dropping it would delete that table's data files, and
+    publication never deletes data.
     """
+    if spark.catalog.databaseExists(database):
+        managed = [t.name for t in spark.catalog.listTables(database)
+                   if (t.tableType or "").upper() == "MANAGED"]
+        if managed:
+            raise ValueError(f"database {database} holds managed tables {managed}; "
+                             "dropping it would delete their files")
     if spark.catalog.currentDatabase() == database:
         spark.catalog.setCurrentDatabase("default")
     spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")

@@ -150,3 +150,15 @@ def test_manifest_reconciles_and_bad_layout_fails(spark, sf001, tmp_path):
     with pytest.raises(ValueError):
         file_manifest(spark, flat, DELIVERED["web_returns"], partition_column="wr_returned_date_sk")
     assert not os.path.exists(os.path.join(flat, "_manifest"))
+
+
+def test_republishing_refuses_a_database_with_managed_tables(spark, sf001, tmp_path):
+    db = f"m_{uuid.uuid4().hex[:8]}"
+    paths = {"item": f"{sf001}/item.parquet"}
+    cat.publish_tables(spark, db, paths, DELIVERED, location=str(tmp_path / "db"), make_current=False)
+    assert dict(cat.publish_tables(spark, db, paths, DELIVERED, location=str(tmp_path / "db"),
+                                   make_current=False).select("table_name", "row_count").collect()) == {"item": 48}
+    spark.sql(f"CREATE TABLE `{db}`.kept USING parquet AS SELECT 1 AS x")
+    with pytest.raises(ValueError):
+        cat.publish_tables(spark, db, paths, DELIVERED, location=str(tmp_path / "db"), make_current=False)
+    assert spark.table(f"`{db}`.kept").count() == 1
