@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.schema import ALL_TABLES, FACT_TABLES
+from shelfwise.session import prefer_jit_sized_methods
 from shelfwise.sources.generate import dimensions as D
 from shelfwise.sources.generate import facts as X
 from shelfwise.sources.generate.scaling import dimension_rows, inventory_rows
@@ -57,8 +58,14 @@ def check_table_names(tables: Iterable[str] | None) -> list[str]:
 
 def generate_table(spark: SparkSession, name: str, sf: float = 1, seed: int = 42,
                    partitions: int | None = None) -> DataFrame:
-    """One generated table.  ``partitions`` sets the task count (rows do not depend on it)."""
+    """One generated table.  ``partitions`` sets the task count (rows do not depend on it).
+
+    Generator stages are wide projections of many hash draws; the session's
+    huge-method limit is lowered to the JIT's limit (if still at Spark's
+    default) so those stages stay JIT-compiled.
+    """
     check_table_names([name])
+    prefer_jit_sized_methods(spark)
     gen = GENERATORS[name]
     if partitions is None:
         return gen(spark, sf, seed)
