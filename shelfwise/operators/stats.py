@@ -113,3 +113,18 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
                        F.inline(F.array(*structs)))
             .select(F.lit(table_name).alias("table_name"), "column_name", "row_count",
                     "null_count", "distinct_count", "min_value", "max_value", "max_length"))
+
+
+def table_statistics(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
+    """Gather table statistics (rows, bytes) and read them back from the catalog.
+
+    One ``ANALYZE`` and one ``DESCRIBE`` per table: catalog work bounded by
+    the table count; the row counting itself runs as a Spark job per table.
+    """
+    rows = []
+    for t in tables:
+        full = f"`{database}`.`{t}`"
+        spark.sql(f"ANALYZE TABLE {full} COMPUTE STATISTICS")
+        count, size = catalog_table_stats(spark, full)
+        rows.append((t, count, size))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, size_in_bytes bigint")

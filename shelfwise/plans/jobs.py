@@ -397,3 +397,73 @@ def validate_sales(df: DataFrame, quarantine_path: str) -> DataFrame:
 def run_validate_store_sales(spark: SparkSession, root: str) -> DataFrame:
     ss = distinct_rows(read_delivered(spark, root, "store_sales"), "store_sales")
     return validate_sales(ss, scratch_path(spark, "validate") + "/quarantine")
+
+
+# ---------------------------------------------------------------------------
+# Pipeline steps on their own
+# ---------------------------------------------------------------------------
+
+def written_tables(spark: SparkSession, dataset: str, tables: list[str]) -> DataFrame:
+    """Rows and data files of each table directory under ``dataset``."""
+    from shelfwise.schema import GENERATED
+    return _union([spark.read.schema(GENERATED[t].schema).parquet(f"{dataset}/{t}")
+                   .agg(F.count(F.lit(1)).cast("long").alias("row_count"),
+                        F.count_distinct(F.col("_metadata.file_path")).cast("long")
+                        .alias("file_count"))
+                   .select(F.lit(t).alias("table_name"), "row_count", "file_count")
+                   for t in tables])
+
+
+def run_gen_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Generate all 24 tables and write them under the scale-labelled root (no catalog)."""
+    from shelfwise.schema import ALL_TABLES
+    sf = scale_of_delivery(spark, root)
+    dataset = wh.dataset_root(scratch_path(spark, "dataset"), sf, "parquet")
+    names = list(ALL_TABLES)
+    wh.build_tables(spark, dataset, names, sf, "parquet", 42, None, False, False, False,
+                    False, False)
+    return written_tables(spark, dataset, names)
+
+
+def run_stats_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Table statistics of every delivered table, gathered and read back from the catalog."""
+    from shelfwise.operators.stats import table_statistics
+    db = scratch_database("tablestats")
+    cat.publish_tables(spark, db, _delivered_paths(root), DELIVERED,
+                       location=scratch_path(spark, "tablestats-db"), make_current=False)
+    return table_statistics(spark, db, list(DELIVERED_TABLES))
+
+
+def run_stats_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Column statistics of every delivered table, gathered and read back from the catalog."""
+    db = scratch_database("allcolstats")
+    names = list(DELIVERED_TABLES)
+    cat.publish_tables(spark, db, _delivered_paths(root, names), DELIVERED,
+                       location=scratch_path(spark, "allcolstats-db"), make_current=False)
+    analyze_tables(spark, db, names, columns=True)
+    return _union([catalog_column_stats(spark, f"`{db}`.`{t}`", t) for t in names])
+
+
+def partition_report(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
+    """Discovered partitions and readable rows per partitioned table."""
+    parts = []
+    for t in tables:
+        full = f"`{database}`.`{t}`"
+        n_parts = len(spark.sql(f"SHOW PARTITIONS {full}").collect())
+        parts.append(spark.table(full).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+                     .select(F.lit(t).alias("table_name"),
+                             F.lit(n_parts).cast("long").alias("partitions"), "row_count"))
+    return _union(parts)
+
+
+def run_catalog_discover_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Write the delivered facts partitioned by date key, register them, recover partitions."""
+    base = scratch_path(spark, "discover")
+    for name in DELIVERED_FACTS:
+        write_table(read_delivered(spark, root, name), f"{base}/{name}",
+                    partition_by=PARTITION_KEYS[name], cluster=True)
+    db = scratch_database("discover")
+    cat.publish_tables(spark, db, {n: f"{base}/{n}" for n in DELIVERED_FACTS}, DELIVERED,
+                       partition_columns=PARTITION_KEYS, location=f"{base}/_database",
+                       make_current=False)
+    return partition_report(spark, db, list(DELIVERED_FACTS))
