@@ -58,6 +58,91 @@ def _gen(name: str):
     return run
 
 
+# Delivered columns that must find their row in a generated fixed-size dimension.
+COVERAGE = {
+    "customer_demographics": ("cd_demo_sk", [
+        ("store_sales", "ss_cdemo_sk"), ("store_returns", "sr_cdemo_sk"),
+        ("web_sales", "ws_bill_cdemo_sk"), ("web_sales", "ws_ship_cdemo_sk"),
+        ("web_returns", "wr_refunded_cdemo_sk"), ("web_returns", "wr_returning_cdemo_sk"),
+        ("shopper", "c_current_cdemo_sk")]),
+    "household_demographics": ("hd_demo_sk", [
+        ("store_sales", "ss_hdemo_sk"), ("store_returns", "sr_hdemo_sk"),
+        ("web_sales", "ws_bill_hdemo_sk"), ("web_sales", "ws_ship_hdemo_sk"),
+        ("web_returns", "wr_refunded_hdemo_sk"), ("web_returns", "wr_returning_hdemo_sk"),
+        ("shopper", "c_current_hdemo_sk")]),
+    "date_dim": ("d_date_sk", [
+        ("store_sales", "ss_sold_date_sk"), ("store_returns", "sr_returned_date_sk"),
+        ("web_sales", "ws_sold_date_sk"), ("web_sales", "ws_ship_date_sk"),
+        ("web_returns", "wr_returned_date_sk"), ("inventory", "inv_date_sk")]),
+    "time_dim": ("t_time_sk", [
+        ("store_sales", "ss_sold_time_sk"), ("store_returns", "sr_return_time_sk"),
+        ("web_sales", "ws_sold_time_sk"), ("web_returns", "wr_returned_time_sk")]),
+    "ship_mode": ("sm_ship_mode_sk", [("web_sales", "ws_ship_mode_sk")]),
+    "reason": ("r_reason_sk", [("store_returns", "sr_reason_sk"), ("web_returns", "wr_reason_sk")]),
+}
+
+
+def uncovered_keys(dimension: DataFrame, key: str, refs: list[DataFrame]) -> DataFrame:
+    """Distinct non-NULL referenced values (column ``v``) with no row in ``dimension``."""
+    values = refs[0]
+    for r in refs[1:]:
+        values = values.unionByName(r)
+    values = values.where(F.col("v").isNotNull()).distinct()
+    return values.join(dimension.select(F.col(key).cast("long").alias("v")), "v", "left_anti")
+
+
+def covering_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Generate a fixed-size dimension and check it covers the delivery's keys.
+
+    Every value the delivered tables use for this dimension is looked up in
+    the generated rows (one distinct and one anti join, both Spark jobs); a
+    value without a row is reported as a warning, and the generated table is
+    returned unchanged.
+    """
+    import warnings
+    dim = generate_table(spark, name, scale_of_delivery(spark, root))
+    key, refs = COVERAGE[name]
+    frames = [read_delivered(spark, root, t).select(F.col(c).cast("long").alias("v"))
+              for t, c in refs]
+    missing = [r[0] for r in uncovered_keys(dim, key, frames).limit(10).collect()]
+    if missing:
+        warnings.warn(f"generated {name} lacks keys used by the delivery, e.g. {missing}")
+    return dim
+
+
+def _covering(name: str):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return covering_dimension(spark, root, name)
+    run.__name__ = f"run_gen_{name}"
+    run.__doc__ = f"Generate {name} and check that it covers the delivery's {name} keys."
+    return run
+
+
+def run_gen_income_band(spark: SparkSession, root: str) -> DataFrame:
+    """Generate income bands and check they cover the bands of the delivery's households.
+
+    The delivered household keys are resolved through the generated
+    household dimension to their income band, which must exist.
+    """
+    import warnings
+    sf = scale_of_delivery(spark, root)
+    bands = generate_table(spark, "income_band", sf)
+    households = generate_table(spark, "household_demographics", sf)
+    _, refs = COVERAGE["household_demographics"]
+    used = None
+    for t, c in refs:
+        v = read_delivered(spark, root, t).select(F.col(c).cast("long").alias("hd"))
+        used = v if used is None else used.unionByName(v)
+    used = used.where(F.col("hd").isNotNull()).distinct()
+    band_refs = households.join(used, households.hd_demo_sk == used.hd).select(
+        F.col("hd_income_band_sk").cast("long").alias("v"))
+    missing = [r[0] for r in uncovered_keys(bands, "ib_income_band_sk", [band_refs])
+               .limit(10).collect()]
+    if missing:
+        warnings.warn(f"generated income_band lacks bands used by the delivery, e.g. {missing}")
+    return bands
+
+
 run_gen_store_sales = _gen("store_sales")
 run_gen_store_returns = _gen("store_returns")
 run_gen_catalog_sales = _gen("catalog_sales")
@@ -69,16 +154,15 @@ run_gen_call_center = _gen("call_center")
 run_gen_catalog_page = _gen("catalog_page")
 run_gen_customer = _gen("customer")
 run_gen_customer_address = _gen("customer_address")
-run_gen_customer_demographics = _gen("customer_demographics")
-run_gen_date_dim = _gen("date_dim")
-run_gen_household_demographics = _gen("household_demographics")
-run_gen_income_band = _gen("income_band")
+run_gen_customer_demographics = _covering("customer_demographics")
+run_gen_date_dim = _covering("date_dim")
+run_gen_household_demographics = _covering("household_demographics")
 run_gen_item = _gen("item")
 run_gen_promotion = _gen("promotion")
-run_gen_reason = _gen("reason")
-run_gen_ship_mode = _gen("ship_mode")
+run_gen_reason = _covering("reason")
+run_gen_ship_mode = _covering("ship_mode")
 run_gen_store = _gen("store")
-run_gen_time_dim = _gen("time_dim")
+run_gen_time_dim = _covering("time_dim")
 run_gen_warehouse = _gen("warehouse")
 run_gen_web_page = _gen("web_page")
 run_gen_web_site = _gen("web_site")

@@ -165,7 +165,7 @@ def _store_lines(spark: SparkSession, sf: float, seed: int, partitions: int | No
         (below(FIXED["customer_demographics"], seed, "ss:cdemo", t) + 1).alias("cdemo"),
         (below(FIXED["household_demographics"], seed, "ss:hdemo", t) + 1).alias("hdemo"),
         (below(dimension_rows("customer_address", sf), seed, "ss:addr", t) + 1).alias("addr"),
-        (below(dimension_rows("promotion", sf), seed, "ss:promo", lid) + 1).alias("promo"))
+        (below(dimension_rows("promotion", sf), seed, "ss:promo", t) + 1).alias("promo"))
     return base.select("*", *_pricing(seed, "ss", lid, tax_percent(seed, "store", J("store"), 11),
                                       ship=False))
 

@@ -188,3 +188,14 @@ def test_scaled_counts_equal_generated_rows(spark, tables):
     assert len(got) == 24
     for name, df in tables.items():
         assert got[name] == df.count(), name
+
+
+def test_ticket_lines_share_ticket_attributes(tables):
+    ss = tables["store_sales"]
+    shared = ["ss_sold_date_sk", "ss_sold_time_sk", "ss_customer_sk", "ss_cdemo_sk", "ss_hdemo_sk",
+              "ss_addr_sk", "ss_store_sk", "ss_promo_sk"]
+    per = ss.groupBy("ss_ticket_number").agg(*[F.count_distinct(c).alias(c) for c in shared])
+    assert per.where(" OR ".join(f"{c} > 1" for c in shared)).count() == 0
+    lines = ss.groupBy("ss_ticket_number").count()
+    assert lines.agg(F.min("count"), F.max("count")).first() == (8, 16) or \
+        lines.where("count < 8 OR count > 16").count() == 0
