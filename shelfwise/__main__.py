@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--root")
     parser.add_argument("--sf", type=float, default=1.0)
     parser.add_argument("--format", default="parquet")
-    parser.add_argument("--prefix", default="tpcds_")
+    parser.add_argument("--prefix", default="retail_")
     parser.add_argument("--seed", type=int, default=42)
     parser.add_argument("--tasks", type=int, default=None)
     parser.add_argument("--tables", default="", help="comma-separated table filter (build only)")

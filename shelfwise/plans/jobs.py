@@ -202,7 +202,7 @@ def run_build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Build the full 24-table warehouse at the delivery's scale."""
     sf = scale_of_delivery(spark, root)
     return wh.build_warehouse(spark, scratch_path(spark, "build"), sf,
-                              database_prefix=scratch_database("tpcds") + "_")
+                              database_prefix=scratch_database("retail") + "_")
 
 
 # ---------------------------------------------------------------------------

@@ -132,7 +132,7 @@ def _report(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, root: str, sf: float = 1, fmt: str = "parquet",
-                    database_prefix: str = "tpcds_", seed: int = 42,
+                    database_prefix: str = "retail_", seed: int = 42,
                     partitions: int | None = None, tables=None, partition_tables: bool = False,
                     cluster: bool = False, filter_null_partitions: bool = False,
                     double_for_decimal: bool = False, string_for_date: bool = False,
@@ -154,7 +154,7 @@ def build_warehouse(spark: SparkSession, root: str, sf: float = 1, fmt: str = "p
 
 
 def resume_warehouse(spark: SparkSession, root: str, sf: float = 1, fmt: str = "parquet",
-                     database_prefix: str = "tpcds_", seed: int = 42,
+                     database_prefix: str = "retail_", seed: int = 42,
                      partitions: int | None = None, partition_tables: bool = False,
                      cluster: bool = False, filter_null_partitions: bool = False,
                      double_for_decimal: bool = False, string_for_date: bool = False,

@@ -9,5 +9,7 @@ same version rule the dimension uses.  Returns re-derive their sales' lines
 from the same draws and keep about a tenth of them.
 """
 
-from shelfwise.sources.generate.registry import (  # noqa: F401
+from shelfwise.sources.generate.registry import (
     GENERATORS, generate, generate_table, scaled_row_counts)
+
+__all__ = ["GENERATORS", "generate", "generate_table", "scaled_row_counts"]

@@ -46,7 +46,10 @@ def gen_date_dim(spark: SparkSession, sf: float = 1, seed: int = 42,
     following = (((F.month(prev) == 1) & (F.dayofmonth(prev) == 1))
                  | ((F.month(prev) == 7) & (F.dayofmonth(prev) == 4))
                  | ((F.month(prev) == 12) & (F.dayofmonth(prev) == 25)))
-    yn = lambda c: F.when(c, "Y").otherwise("N")
+
+    def yn(c):
+        return F.when(c, "Y").otherwise("N")
+
     week_seq = (F.datediff(d, F.lit(dt.date(1899, 12, 31))) / 7).cast("int") + 1
     out = base.select(
         date_to_key(d).alias("d_date_sk"),
@@ -278,7 +281,10 @@ def gen_promotion(spark: SparkSession, sf: float = 1, seed: int = 42,
     n_item = dimension_rows("item", sf)
     sk = J("id") + 1
     start = date_key_between("1998-01-01", "2002-12-01", seed, "p:start", sk)
-    yn = lambda tag: pick(["Y", "N"], seed, "p:" + tag, sk)
+
+    def yn(tag):
+        return pick(["Y", "N"], seed, "p:" + tag, sk)
+
     out = id_range(spark, n, partitions).select(
         sk.alias("p_promo_sk"), text_id("P", sk).alias("p_promo_id"),
         start.alias("p_start_date_sk"),

@@ -89,7 +89,10 @@ def test_versions_in_force_on_sale_date(tables):
 def test_pricing_identities(tables):
     for p, ship in (("ss", False), ("cs", True), ("ws", True)):
         df = tables[{"ss": "store_sales", "cs": "catalog_sales", "ws": "web_sales"}[p]]
-        c = lambda n: F.col(f"{p}_{n}")
+
+        def c(n, p=p):
+            return F.col(f"{p}_{n}")
+
         checks = [c("ext_list_price") == c("list_price") * c("quantity"),
                   c("ext_sales_price") == c("sales_price") * c("quantity"),
                   c("ext_wholesale_cost") == c("wholesale_cost") * c("quantity"),
