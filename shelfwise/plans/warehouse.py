@@ -12,6 +12,9 @@ arguments and regenerates the rest.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,8 @@ from shelfwise.functions.conversions import dates_to_string, decimals_to_double,
 from shelfwise.operators.catalog import publish_tables
 from shelfwise.operators.stats import analyze_tables
 from shelfwise.operators.writers import write_table
-from shelfwise.schema import GENERATED, TableSpec
+from shelfwise.schema import ALL_TABLES, FACT_TABLES, GENERATED, TableSpec
+from shelfwise.session import prefer_jit_sized_methods
 from shelfwise.sources.generate.registry import check_table_names, generate_table
 from shelfwise.sources.generate.scaling import scale_label
 
@@ -75,27 +79,61 @@ def marker_matches(spark: SparkSession, table_path: str, name: str, sf: float, f
     return len(rows) == 1 and tuple(rows[0]) == (name, float(sf), fmt, int(seed), layout)
 
 
+def _build_one(spark: SparkSession, dataset: str, name: str, sf: float, fmt: str, seed: int,
+               partitions: int | None, partition_tables: bool, cluster: bool,
+               filter_null_partitions: bool, double_for_decimal: bool,
+               string_for_date: bool) -> None:
+    spec = GENERATED[name]
+    df = generate_table(spark, name, sf, seed, partitions)
+    if double_for_decimal:
+        df = decimals_to_double(df)
+    if string_for_date:
+        df = dates_to_string(df)
+    key = spec.partition_column if partition_tables else None
+    if key and filter_null_partitions:
+        df = drop_null_partition(df, key)
+    path = f"{dataset}/{name}"
+    write_table(df, path, fmt, overwrite=True, partition_by=key, cluster=cluster and bool(key))
+    layout = _layout(partition_tables, cluster, filter_null_partitions, double_for_decimal,
+                     string_for_date)
+    _marker(spark, name, sf, fmt, seed, layout).coalesce(1).write.mode("overwrite") \
+        .parquet(f"{path}/{MARKER_DIR}")
+
+
+def run_concurrently(tasks, concurrency: int) -> None:
+    """Run independent Spark actions from ``concurrency`` driver threads.
+
+    Small tables leave most of a cluster idle; submitting several jobs at
+    once lets the scheduler fill it.  Any failure is raised after the
+    others finish.
+    """
+    if concurrency <= 1:
+        for t in tasks:
+            t()
+        return
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+
+
 def build_tables(spark: SparkSession, dataset: str, tables: list[str], sf: float, fmt: str,
                  seed: int, partitions: int | None, partition_tables: bool, cluster: bool,
                  filter_null_partitions: bool, double_for_decimal: bool,
-                 string_for_date: bool) -> None:
-    """Generate and write ``tables``; each gets its build marker once written."""
-    for name in tables:
-        spec = GENERATED[name]
-        df = generate_table(spark, name, sf, seed, partitions)
-        if double_for_decimal:
-            df = decimals_to_double(df)
-        if string_for_date:
-            df = dates_to_string(df)
-        key = spec.partition_column if partition_tables else None
-        if key and filter_null_partitions:
-            df = drop_null_partition(df, key)
-        path = f"{dataset}/{name}"
-        write_table(df, path, fmt, overwrite=True, partition_by=key, cluster=cluster and bool(key))
-        layout = _layout(partition_tables, cluster, filter_null_partitions, double_for_decimal,
-                         string_for_date)
-        _marker(spark, name, sf, fmt, seed, layout).coalesce(1).write.mode("overwrite") \
-            .parquet(f"{path}/{MARKER_DIR}")
+                 string_for_date: bool, concurrency: int = 4) -> None:
+    """Generate and write ``tables``; each gets its build marker once written.
+
+    Tables are independent, so up to ``concurrency`` are generated and
+    written at once, largest first.
+    """
+    prefer_jit_sized_methods(spark)
+    order = sorted(tables, key=lambda t: (t not in FACT_TABLES, ALL_TABLES.index(t)))
+    run_concurrently([partial(_build_one, spark, dataset, name, sf, fmt, seed, partitions,
+                              partition_tables, cluster, filter_null_partitions,
+                              double_for_decimal, string_for_date) for name in order],
+                     concurrency)
 
 
 def _layout(partition_tables, cluster, filter_null, double_for_decimal, string_for_date) -> str:
@@ -112,7 +150,8 @@ def publish_dataset(spark: SparkSession, dataset: str, database: str, tables: li
     parts = {t: (GENERATED[t].partition_column if partition_tables else None) for t in tables}
     publish_tables(spark, database, {t: f"{dataset}/{t}" for t in tables}, specs, fmt, parts,
                    location=f"{dataset}/_database")
-    analyze_tables(spark, database, tables, columns=analyze_columns)
+    run_concurrently([partial(analyze_tables, spark, database, [t], analyze_columns)
+                      for t in tables], 4)
     spark.catalog.setCurrentDatabase(database)
     return _report(spark, database, tables)
 
