@@ -78,41 +78,45 @@ def catalog_column_stats(spark: SparkSession, table: str, table_name: str) -> Da
               "distinct_estimate double, min_value string, max_value string, max_length int")
 
 
-def _render(col, dtype):
-    if isinstance(dtype, DecimalType) or isinstance(dtype, NumericType) or isinstance(dtype, DateType):
-        return col.cast("string")
-    return col.cast("string")
-
-
 def profile(df: DataFrame, table_name: str) -> DataFrame:
     """Exact per-column measures of a table, one row per column.
 
     row_count (repeated rows included), null_count, exact distinct count of
     non-NULL values, min and max as text (strings by binary order), and the
-    maximum length in characters of string columns.  All measures come from
-    one aggregation; ``inline`` turns its single row into one row per column.
+    maximum length in characters of string columns.
+
+    Two passes, neither of which multiplies rows per distinct column:
+    a single typed aggregation gives counts, bounds and lengths (reshaped
+    with ``inline`` into one row per column), and one distinct count over
+    (column, value as text) pairs gives the distinct counts.  Rendering a
+    value as text keeps distinct values distinct for every supported type,
+    and the pairs are de-duplicated map-side before the shuffle.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
     cols = statistic_columns(df)
+    aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
         col = F.col(f"`{c}`")
-        dtype = df.schema[c].dataType
+        is_str = isinstance(df.schema[c].dataType, StringType)
         aggs += [F.count_if(col.isNull()).alias(f"n{i}"),
-                 F.count_distinct(col).alias(f"d{i}"),
-                 _render(F.min(col), dtype).alias(f"lo{i}"),
-                 _render(F.max(col), dtype).alias(f"hi{i}"),
-                 (F.max(F.length(col)) if isinstance(dtype, StringType)
-                  else F.lit(None).cast("int")).alias(f"len{i}")]
-    one = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("long").alias("null_count"),
-                        F.col(f"d{i}").cast("long").alias("distinct_count"),
+                 F.min(col).cast("string").alias(f"lo{i}"),
+                 F.max(col).cast("string").alias(f"hi{i}"),
+                 (F.max(F.length(col)) if is_str else F.lit(None).cast("int")).alias(f"len{i}")]
+    structs = [F.struct(F.lit(i).alias("idx"), F.lit(c).alias("column_name"),
+                        F.col(f"n{i}").cast("long").alias("null_count"),
                         F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"),
                         F.col(f"len{i}").cast("int").alias("max_length"))
                for i, c in enumerate(cols)]
-    return (one.select(F.col("__rows").cast("long").alias("row_count"),
-                       F.inline(F.array(*structs)))
+    measures = df.agg(*aggs).select(F.col("__rows").cast("long").alias("row_count"),
+                                    F.inline(F.array(*structs)))
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("idx"), F.col(f"`{c}`").cast("string").alias("v"))
+        for i, c in enumerate(cols)])).alias("p")).select("p.idx", "p.v")
+    distinct = (pairs.where(F.col("v").isNotNull()).distinct()
+                .groupBy("idx").agg(F.count(F.lit(1)).cast("long").alias("distinct_count")))
+    return (measures.join(distinct, "idx", "left")
             .select(F.lit(table_name).alias("table_name"), "column_name", "row_count",
-                    "null_count", "distinct_count", "min_value", "max_value", "max_length"))
+                    "null_count", F.coalesce("distinct_count", F.lit(0)).cast("long")
+                    .alias("distinct_count"), "min_value", "max_value", "max_length"))
 
 
 def table_statistics(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:

@@ -10,6 +10,8 @@ delivery: the scale is the delivered customer count over 40,000 per unit.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -295,7 +297,7 @@ def run_catalog_temp_views(spark: SparkSession, root: str) -> DataFrame:
 
 def analyze_and_profile(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
     """Store table and column statistics, and report the exact measures."""
-    analyze_tables(spark, database, tables, columns=True)
+    wh.run_concurrently([partial(analyze_tables, spark, database, [t], True) for t in tables], 4)
     return _union([profile(spark.table(f"`{database}`.`{t}`"), t) for t in tables])
 
 
@@ -366,20 +368,28 @@ def convert_database(spark: SparkSession, database: str, tables: dict[str, Table
     row_count, partition_value as text).  Raises if a table's summed
     manifest rows differ from the rows read through its new entry.
     """
-    manifests = []
+    todo = []
     for name, spec in tables.items():
-        if name in exclude:
-            continue
         full = f"`{database}`.`{name}`"
-        if cat.is_managed(spark, full):
+        if name in exclude or cat.is_managed(spark, full):
             continue
-        location = cat.table_location(spark, full)
         parts = cat.table_partition_columns(spark, full)
-        m = file_manifest(spark, location, spec, partition_column=parts[0] if parts else None)
+        todo.append((name, spec, full, cat.table_location(spark, full), parts[0] if parts else None))
+    results: dict[str, DataFrame] = {}
+
+    def adopt(name, spec, location, part):
+        results[name] = file_manifest(spark, location, spec, partition_column=part)
+
+    # Manifests are independent Spark jobs; catalog entries are then
+    # recreated one at a time.
+    wh.run_concurrently([partial(adopt, n, sp, loc, p) for n, sp, _, loc, p in todo], 4)
+    manifests = []
+    for name, _, full, _, part in todo:
         cat.reregister_table(spark, full)
-        pv = F.col("partition_value").cast("string") if parts else F.lit(None).cast("string")
-        manifests.append(m.select(F.lit(name).alias("table_name"), "file_path", "file_size",
-                                  "row_count", pv.alias("partition_value")))
+        pv = F.col("partition_value").cast("string") if part else F.lit(None).cast("string")
+        manifests.append(results[name].select(F.lit(name).alias("table_name"), "file_path",
+                                              "file_size", "row_count",
+                                              pv.alias("partition_value")))
     report = _union(manifests)
     sums = {r[0]: r[1] for r in report.groupBy("table_name").agg(F.sum("row_count")).collect()}
     for name, total in sums.items():
@@ -392,12 +402,11 @@ def convert_database(spark: SparkSession, database: str, tables: dict[str, Table
 def run_convert_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Publish the delivered tables as Parquet directories (facts partitioned), then convert."""
     base = scratch_path(spark, "convert-wh")
-    parts = {}
-    for name in DELIVERED_TABLES:
-        key = PARTITION_KEYS.get(name) if name in ("store_returns", "web_returns") else None
-        write_table(read_delivered(spark, root, name), f"{base}/{name}", partition_by=key,
-                    cluster=bool(key))
-        parts[name] = key
+    parts = {name: (PARTITION_KEYS.get(name) if name in ("store_returns", "web_returns") else None)
+             for name in DELIVERED_TABLES}
+    wh.run_concurrently([partial(write_table, read_delivered(spark, root, name), f"{base}/{name}",
+                                 partition_by=parts[name], cluster=bool(parts[name]))
+                         for name in DELIVERED_TABLES], 4)
     db = scratch_database("convert")
     cat.publish_tables(spark, db, {n: f"{base}/{n}" for n in DELIVERED_TABLES}, DELIVERED,
                        partition_columns=parts, location=f"{base}/_database", make_current=False)
@@ -439,9 +448,10 @@ def run_load_store_sales_partitioned(spark: SparkSession, root: str) -> DataFram
 
 def dedupe_tables(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Rewrite each fact with one copy of every distinct row; report what was removed."""
+    wh.run_concurrently([partial(write_table, distinct_rows(df, name), f"{target}/{name}")
+                         for name, df in tables.items()], 4)
     report = []
     for name, df in tables.items():
-        write_table(distinct_rows(df, name), f"{target}/{name}")
         out = spark.read.parquet(f"{target}/{name}")
         rows_in = df.agg(F.count(F.lit(1)).cast("long").alias("rows_in"))
         rows_out = out.agg(F.count(F.lit(1)).cast("long").alias("rows_out"))

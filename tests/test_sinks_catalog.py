@@ -162,3 +162,21 @@ def test_republishing_refuses_a_database_with_managed_tables(spark, sf001, tmp_p
     with pytest.raises(ValueError):
         cat.publish_tables(spark, db, paths, DELIVERED, location=str(tmp_path / "db"), make_current=False)
     assert spark.table(f"`{db}`.kept").count() == 1
+
+
+@pytest.mark.parametrize("table", ["store_sales", "item", "customer_address"])
+def test_profile_matches_sql_for_every_column(spark, odd, table):
+    import duckdb
+    df = read_delivered(spark, odd, table)
+    got = {r.column_name: r for r in profile(df, table).collect()}
+    path = f"{odd}/{table}.parquet"
+    for f in df.schema.fields:
+        c = f.name
+        is_str = f.dataType.simpleString() == "string"
+        length = f"MAX(length({c}))" if is_str else "NULL"
+        rows, nulls, distinct, lo, hi, ln = duckdb.sql(
+            f"SELECT COUNT(*), COUNT(*) - COUNT({c}), COUNT(DISTINCT {c}), "
+            f"CAST(MIN({c}) AS VARCHAR), CAST(MAX({c}) AS VARCHAR), {length} FROM '{path}'").fetchall()[0]
+        r = got[c]
+        assert (r.row_count, r.null_count, r.distinct_count, r.max_length) == (rows, nulls, distinct, ln), c
+        assert (r.min_value, r.max_value) == (lo, hi), c
