@@ -561,3 +561,36 @@ def run_catalog_discover_partitions(spark: SparkSession, root: str) -> DataFrame
                        partition_columns=PARTITION_KEYS, location=f"{base}/_database",
                        make_current=False)
     return partition_report(spark, db, list(DELIVERED_FACTS))
+
+
+def _rows_per_table_sql(label: str, extra: str = "") -> str:
+    """Reference SQL: one row per delivered table with its row count."""
+    parts = [f"SELECT '{t}' AS {label}{extra}, CAST(COUNT(*) AS BIGINT) AS row_count FROM {t}"
+             for t in DELIVERED_TABLES]
+    return "\nUNION ALL\n".join(parts)
+
+
+PUBLISH_CATALOG_SQL = "SELECT table_name, row_count, false AS partitioned FROM (\n" + \
+    _rows_per_table_sql("table_name") + "\n)"
+CATALOG_TEMP_VIEWS_SQL = _rows_per_table_sql("view_name")
+CATALOG_EXTERNAL_TABLES_SQL = "SELECT table_name, 'EXTERNAL' AS table_type, row_count FROM (\n" + \
+    _rows_per_table_sql("table_name") + "\n)"
+
+
+def external_tables_report(spark: SparkSession, database: str) -> DataFrame:
+    """Every table of ``database`` with its catalog type and readable rows."""
+    entries = [(t.name, (t.tableType or "").upper()) for t in spark.catalog.listTables(database)
+               if not t.isTemporary]
+    kinds = spark.createDataFrame(entries, "table_name string, table_type string")
+    counts = _union([spark.table(f"`{database}`.`{n}`").agg(F.count(F.lit(1)).cast("long")
+                                                            .alias("row_count"))
+                     .select(F.lit(n).alias("table_name"), "row_count") for n, _ in entries])
+    return kinds.join(counts, "table_name").select("table_name", "table_type", "row_count")
+
+
+def run_catalog_external_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Each delivered table becomes an external table; the database becomes current."""
+    db = scratch_database("external")
+    cat.publish_tables(spark, db, _delivered_paths(root), DELIVERED,
+                       location=scratch_path(spark, "external-db"), make_current=True)
+    return external_tables_report(spark, db)
