@@ -16,13 +16,20 @@ from shelfwise.sources.tables import CSV_OPTIONS
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", overwrite: bool = True,
                 partition_by: str | None = None, cluster: bool = False,
-                max_records_per_file: int | None = None) -> None:
+                max_records_per_file: int | None = None, rebalance: bool = True) -> None:
     """Write ``df`` under ``path``.
 
-    ``max_records_per_file`` caps file size inside large partitions; it is
-    not combined with ``cluster``, whose point is one file per partition.
+    A partitioned write without ``cluster`` is rebalanced on the partition
+    key (``rebalance`` hint): rows are shuffled by the key and adaptive
+    execution splits large keys into advisory-sized partitions and merges
+    small ones, so each date gets a few well-sized files instead of one
+    small file from every task that holds it.  ``max_records_per_file``
+    caps file size inside large partitions; it is not combined with
+    ``cluster``, whose point is one file per partition.
     """
     out = df
+    if partition_by and not cluster and rebalance:
+        out = df.hint("rebalance", partition_by)
     if partition_by and cluster:
         # One shuffle on the key: every row of a key value lands in one task,
         # which writes that partition's single file.  The NULL key hashes to
