@@ -33,8 +33,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", overwrite: bool
     if partition_by and cluster:
         # One shuffle on the key: every row of a key value lands in one task,
         # which writes that partition's single file.  The NULL key hashes to
-        # one task as well.
-        out = df.repartition(F.col(partition_by))
+        # one task as well.  The task count is fixed to the session's shuffle
+        # partitions so adaptive execution does not merge the writers into a
+        # handful of tasks that each create hundreds of files in turn.
+        tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                    df.sparkSession.sparkContext.defaultParallelism)
+        out = df.repartition(tasks, F.col(partition_by))
     writer = out.write.mode("overwrite" if overwrite else "ignore").format(fmt)
     if fmt == "csv":
         writer = writer.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"})
