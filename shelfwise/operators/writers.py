@@ -20,24 +20,24 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", overwrite: bool
     """Write ``df`` under ``path``.
 
     A partitioned write without ``cluster`` is rebalanced on the partition
-    key (``rebalance`` hint): rows are shuffled by the key and adaptive
-    execution splits large keys into advisory-sized partitions and merges
-    small ones, so each date gets a few well-sized files instead of one
-    small file from every task that holds it.  ``max_records_per_file``
+    key (``rebalance`` hint over the session's shuffle partitions): rows are
+    shuffled by the key and adaptive execution splits large keys into
+    advisory-sized partitions, so each date gets a few well-sized files
+    instead of one small file from every task that holds it.  ``max_records_per_file``
     caps file size inside large partitions; it is not combined with
     ``cluster``, whose point is one file per partition.
     """
     out = df
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                df.sparkSession.sparkContext.defaultParallelism)
     if partition_by and not cluster and rebalance:
-        out = df.hint("rebalance", partition_by)
+        out = df.hint("rebalance", tasks, partition_by)
     if partition_by and cluster:
         # One shuffle on the key: every row of a key value lands in one task,
         # which writes that partition's single file.  The NULL key hashes to
         # one task as well.  The task count is fixed to the session's shuffle
         # partitions so adaptive execution does not merge the writers into a
         # handful of tasks that each create hundreds of files in turn.
-        tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                    df.sparkSession.sparkContext.defaultParallelism)
         out = df.repartition(tasks, F.col(partition_by))
     writer = out.write.mode("overwrite" if overwrite else "ignore").format(fmt)
     if fmt == "csv":

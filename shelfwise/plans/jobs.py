@@ -418,22 +418,19 @@ def run_convert_warehouse(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def load_partitioned(spark: SparkSession, df: DataFrame, table: str, path: str,
-                     quarantine_path: str, database: str, files_per_partition: int = 1
-                     ) -> DataFrame:
+                     quarantine_path: str, database: str) -> DataFrame:
     """Load a delivery into a date-partitioned table, quarantining NULL dates.
 
-    Repeated deliveries count once.  Rows are shuffled by (date key, a hash
-    of the row key modulo ``files_per_partition``), so each day is written
-    by that many tasks instead of one task per day holding a whole day.
+    Repeated deliveries count once.  The write is rebalanced on the date
+    key, so adaptive execution splits a heavy day over several tasks and
+    each day gets a few well-sized files; the write overwrites, so loading
+    the same delivery again leaves the same table.
     """
     key = PARTITION_KEYS[table]
     spec = DELIVERED[table]
     distinct = distinct_rows(df, table)
     distinct.where(F.col(key).isNull()).write.mode("overwrite").parquet(quarantine_path)
-    good = distinct.where(F.col(key).isNotNull())
-    salt = F.pmod(F.xxhash64(*[F.col(k) for k in FACT_KEYS[table]]), F.lit(files_per_partition))
-    good = good.repartition(F.col(key), salt)
-    good.write.mode("overwrite").partitionBy(key).parquet(path)
+    write_table(distinct.where(F.col(key).isNotNull()), path, partition_by=key)
     cat.rebuild_database(spark, database, f"{path}_database")
     cat.register_external_table(spark, database, table, path, spec, "parquet", key)
     return spark.table(f"`{database}`.`{table}`").select(*spec.columns)
