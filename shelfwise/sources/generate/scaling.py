@@ -84,8 +84,9 @@ def default_partitions(rows: int, rows_per_task: int = 2_000_000, minimum: int =
 
 
 def scale_label(sf: float) -> str:
-    """Name fragment for a scale: '001GB', '010TB'; fractions as '0p01GB'."""
-    if sf >= 1000 and float(sf) % 1000 == 0:
+    """Name fragment for a scale: '001GB' below 1000, else thousands rounded
+    down plus 'TB' ('001TB' for 1000 to 1999); fractions as '0p01GB'."""
+    if sf >= 1000:
         return f"{int(sf // 1000):03d}TB"
     if float(sf).is_integer():
         return f"{int(sf):03d}GB"
