@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from shelfwise.schema import TableSpec
 from shelfwise.sources.tables import CSV_OPTIONS
 
-_SPARK_SQL_TYPES = {"string": "STRING", "int": "INT", "bigint": "BIGINT", "date": "DATE"}
-
-
 def _column_ddl(spec: TableSpec) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
 

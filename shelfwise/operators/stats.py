@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DateType, DecimalType,
-                               MapType, NumericType, StringType, StructType, TimestampType)
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DateType, MapType,
+                               NumericType, StringType, StructType, TimestampType)
 
 SUPPORTED = (NumericType, StringType, DateType, TimestampType, BooleanType, BinaryType)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import key_month, key_of, key_year, year_bounds
+from shelfwise.functions.dates import key_month, key_year, year_bounds
 from shelfwise.plans.common import dec, distinct_fact, sql_date
 from shelfwise.sources.tables import read_delivered
 

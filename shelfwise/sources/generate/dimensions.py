@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import date_to_key, key_of
+from shelfwise.functions.dates import date_to_key
 from shelfwise.functions.draws import between, chance, hash_of, nullify, pick
 from shelfwise.sources.generate import vocab
 from shelfwise.sources.generate.common import (

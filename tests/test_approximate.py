@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
 
 from shelfwise.plans import approximate as ap
 from tests.compare import duck

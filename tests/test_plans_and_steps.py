@@ -3,7 +3,6 @@
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as cat
 from shelfwise.operators.stats import table_statistics

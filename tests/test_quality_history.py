@@ -1,6 +1,5 @@
 """Integrity, validation, de-duplication, identity resolution and history maintenance."""
 
-import datetime as dt
 import decimal
 
 from pyspark.sql import functions as F

@@ -1,6 +1,5 @@
 """Streaming ingest survives a stop and restart without loss or double counting."""
 
-from pyspark.sql import functions as F
 
 from tests.compare import same_multiset
 
