@@ -60,3 +60,16 @@ def test_build_then_resume_keeps_finished_tables(spark, tmp_path):
         spark, root, 0.001, database_prefix=f"r{uuid.uuid4().hex[:6]}_").collect()}
     assert all(a == "kept" for a in again.values())
     spark.catalog.setCurrentDatabase("default")
+
+
+def test_table_filter_writes_only_listed_tables(spark, tmp_path):
+    import os
+    target = str(tmp_path / "filtered")
+    got = dict(jobs.generate_and_write(spark, target, 0.002, ["store", "store_returns"]).collect())
+    assert sorted(os.listdir(target)) == ["store", "store_returns"]
+    assert got == {"store": generate_table(spark, "store", 0.002).count(),
+                   "store_returns": generate_table(spark, "store_returns", 0.002).count()}
+    bad = str(tmp_path / "bad")
+    with pytest.raises(ValueError):
+        jobs.generate_and_write(spark, bad, 0.002, ["store", "stores"])
+    assert not os.path.exists(bad)
