@@ -81,3 +81,38 @@ SELECT inv_warehouse_sk, inv_item_sk, i.i_item_id, CAST(b AS BIGINT) AS inv_befo
 FROM g LEFT JOIN item i ON g.inv_item_sk = i.i_item_sk
 WHERE b > 0 AND b * 2 <= a * 3 AND a * 2 <= b * 3
 """
+
+
+def inventory_stockouts(inventory: DataFrame) -> DataFrame:
+    """Weekly readings of zero stock that follow a positive reading a week earlier.
+
+    Readings of one warehouse and item form a weekly series bounded by the
+    calendar; ``lag`` over it finds the reading seven days before.  NULL
+    readings are ignored (neither a stockout nor a previous stock level).
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy("inv_warehouse_sk", "inv_item_sk").orderBy("inv_date_sk")
+    prev_date = F.lag("inv_date_sk").over(w)
+    prev_qty = F.lag("inv_quantity_on_hand").over(w)
+    s = inventory.select("inv_warehouse_sk", "inv_item_sk", "inv_date_sk", "inv_quantity_on_hand",
+                         prev_date.alias("prev_date"), prev_qty.alias("previous_quantity"))
+    return (s.where((F.col("inv_quantity_on_hand") == 0)
+                    & (F.col("prev_date") == F.col("inv_date_sk") - 7)
+                    & (F.col("previous_quantity") > 0))
+            .select("inv_warehouse_sk", "inv_item_sk", "inv_date_sk",
+                    F.col("previous_quantity").cast("int")))
+
+
+def run_inventory_stockouts(spark: SparkSession, root: str) -> DataFrame:
+    inv = distinct_fact(spark, root, "inventory", ["inv_quantity_on_hand"],
+                        F.col("inv_quantity_on_hand").isNotNull())
+    return inventory_stockouts(inv)
+
+
+INVENTORY_STOCKOUTS_SQL = """
+WITH i AS (SELECT DISTINCT * FROM inventory WHERE inv_quantity_on_hand IS NOT NULL)
+SELECT a.inv_warehouse_sk, a.inv_item_sk, a.inv_date_sk, CAST(b.inv_quantity_on_hand AS INTEGER) AS previous_quantity
+FROM i a JOIN i b ON a.inv_warehouse_sk = b.inv_warehouse_sk AND a.inv_item_sk = b.inv_item_sk
+                 AND b.inv_date_sk = a.inv_date_sk - 7
+WHERE a.inv_quantity_on_hand = 0 AND b.inv_quantity_on_hand > 0
+"""

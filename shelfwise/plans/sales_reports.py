@@ -512,3 +512,57 @@ UNION ALL
 SELECT channel, NULL, true, CAST(SUM(sales) AS DECIMAL(17,2)), CAST(SUM(returns) AS DECIMAL(17,2)),
        CAST(SUM(profit) AS DECIMAL(18,2)) FROM d GROUP BY channel
 """
+
+
+# --------------------------------------------------------------------------
+# Weekly store trend
+# --------------------------------------------------------------------------
+
+WEEK0_KEY = 2450815
+
+
+def weekly_store_sales_trend(store_sales: DataFrame) -> DataFrame:
+    """Lines, revenue and profit per store and week, with the change from the week before.
+
+    Weeks start on 1998-01-01 (date key 2450815) and run seven days.  The
+    previous week's revenue is that of the calendar week immediately before
+    (NULL when the store sold nothing then); change_pct is 100 x (revenue -
+    previous) / previous, NULL when either is NULL or the previous is 0.
+    The lag runs over one store's weeks, a series bounded by the calendar.
+    """
+    week = F.floor((F.col("ss_sold_date_sk") - WEEK0_KEY) / 7).cast("int")
+    weekly = (store_sales.groupBy("ss_store_sk", week.alias("week"))
+              .agg(F.count(F.lit(1)).cast("long").alias("lines"),
+                   dec(F.sum("ss_ext_sales_price")).alias("revenue"),
+                   dec(F.sum("ss_net_profit")).alias("net_profit")))
+    w = Window.partitionBy("ss_store_sk").orderBy("week")
+    prev = F.when(F.lag("week").over(w) == F.col("week") - 1, F.lag("revenue").over(w))
+    out = weekly.withColumn("prev_week_revenue", prev)
+    p, r = F.col("prev_week_revenue"), F.col("revenue")
+    change = F.when(p.isNull() | r.isNull() | (p == 0), F.lit(None).cast("double")) \
+        .otherwise(F.lit(100.0) * (r - p).cast("double") / p.cast("double"))
+    from shelfwise.functions.dates import key_to_date
+    return out.select("ss_store_sk", key_to_date(F.lit(WEEK0_KEY) + F.col("week") * 7)
+                      .alias("week_start"), "lines", "revenue", "net_profit",
+                      "prev_week_revenue", change.alias("change_pct"))
+
+
+def run_weekly_store_sales_trend(spark: SparkSession, root: str) -> DataFrame:
+    ss = distinct_fact(spark, root, "store_sales",
+                       ["ss_store_sk", "ss_sold_date_sk", "ss_ext_sales_price", "ss_net_profit"],
+                       F.col("ss_store_sk").isNotNull() & F.col("ss_sold_date_sk").isNotNull())
+    return weekly_store_sales_trend(ss)
+
+
+WEEKLY_STORE_SALES_TREND_SQL = """
+WITH w AS (SELECT ss_store_sk, CAST(floor((ss_sold_date_sk - 2450815) / 7) AS INTEGER) AS week,
+                  COUNT(*) AS lines, SUM(ss_ext_sales_price) AS revenue, SUM(ss_net_profit) AS net_profit
+           FROM (SELECT DISTINCT * FROM store_sales)
+           WHERE ss_store_sk IS NOT NULL AND ss_sold_date_sk IS NOT NULL GROUP BY 1, 2)
+SELECT a.ss_store_sk, DATE '1998-01-01' + a.week * 7 AS week_start, CAST(a.lines AS BIGINT) AS lines,
+       CAST(a.revenue AS DECIMAL(17,2)) AS revenue, CAST(a.net_profit AS DECIMAL(17,2)) AS net_profit,
+       CAST(b.revenue AS DECIMAL(17,2)) AS prev_week_revenue,
+       CASE WHEN b.revenue IS NULL OR a.revenue IS NULL OR b.revenue = 0 THEN NULL
+            ELSE 100.0 * CAST(a.revenue - b.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) END AS change_pct
+FROM w a LEFT JOIN w b ON a.ss_store_sk = b.ss_store_sk AND b.week = a.week - 1
+"""

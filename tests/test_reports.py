@@ -27,6 +27,8 @@ CASES = [
     (inv.run_inventory_around_date, inv.INVENTORY_AROUND_DATE_SQL),
     (bk.run_frequent_item_pairs, bk.FREQUENT_ITEM_PAIRS_SQL),
     (ih.run_current_item_versions, ih.CURRENT_ITEM_VERSIONS_SQL),
+    (sr.run_weekly_store_sales_trend, sr.WEEKLY_STORE_SALES_TREND_SQL),
+    (inv.run_inventory_stockouts, inv.INVENTORY_STOCKOUTS_SQL),
 ]
 
 
