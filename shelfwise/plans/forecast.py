@@ -52,7 +52,10 @@ def item_demand_forecast(store_sales: DataFrame, horizon: int = 4,
     horizons = level.sparkSession.range(1, horizon + 1).select(F.col("id").cast("int").alias("horizon"))
     future = level.crossJoin(F.broadcast(horizons)).withColumn(
         "target_week", F.col("last_week") + F.col("horizon"))
-    j = future.join(F.broadcast(season),
+    # The seasonal table has one row per store and week of the year, so it
+    # grows with the store count; Spark decides from its measured size
+    # whether to broadcast it.
+    j = future.join(season,
                     (future.ss_store_sk == season.s_store)
                     & ((future.target_week % WEEKS_PER_YEAR) == season.s_woy), "left")
     idx = F.coalesce(F.col("seasonal_index"), F.lit(1.0))
