@@ -73,3 +73,10 @@ def test_table_filter_writes_only_listed_tables(spark, tmp_path):
     with pytest.raises(ValueError):
         jobs.generate_and_write(spark, bad, 0.002, ["store", "stores"])
     assert not os.path.exists(bad)
+
+
+def test_command_line_lists_table_sizes(spark, capsys):
+    from shelfwise.__main__ import main
+    main(["tables", "--sf", "0.002"])
+    out = capsys.readouterr().out
+    assert "store_sales" in out and "1920800" in out
