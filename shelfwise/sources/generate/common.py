@@ -35,15 +35,23 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
-def mask_nulls(df: DataFrame, table: str, keep: list[str], row_id: Column, seed: int,
+def mask_nulls(df: DataFrame, table: str, keep: list[str], row_id: str, seed: int,
                pct: float = 0.02) -> DataFrame:
-    """NULL a few percent of every column not in ``keep``, independently per column."""
+    """NULL a few percent of every column not in ``keep``, independently per column.
+
+    The draw is the same keyed hash as ``functions.draws.nullify`` (stream
+    ``null:<table>.<column>`` of the row id column ``row_id``), written as
+    one SQL expression per column so that building the plan stays cheap.
+    """
     cols = []
     for name in df.columns:
         if name in keep:
             cols.append(F.col(name))
-        else:
-            cols.append(nullify(F.col(name), pct, seed, f"{table}.{name}", row_id).alias(name))
+            continue
+        draw = (f"CAST(xxhash64({int(seed)}, 'null:{table}.{name}', `{row_id}`) & "
+                f"{(1 << 53) - 1} AS DOUBLE) / {float(1 << 53)!r}D")
+        cols.append(F.expr(f"CASE WHEN {draw} < {float(pct)!r}D THEN NULL ELSE `{name}` END")
+                    .alias(name))
     return df.select(cols)
 
 

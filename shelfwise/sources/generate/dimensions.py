@@ -208,7 +208,7 @@ def gen_customer_address(spark: SparkSession, sf: float = 1, seed: int = 42,
         *address("ca_", seed, "ca:addr", sk),
         pick(vocab.LOCATION_TYPES, seed, "ca:loc", sk).alias("ca_location_type"))
     out = mask_nulls(out, "customer_address", ["ca_address_sk", "ca_address_id", "ca_suite_number"],
-                     J("ca_address_sk"), seed)
+                     "ca_address_sk", seed)
     return conform(out, "customer_address")
 
 
@@ -247,7 +247,7 @@ def gen_customer(spark: SparkSession, sf: float = 1, seed: int = 42,
         .alias("c_last_review_date_sk"))
     keep = ["c_customer_sk", "c_customer_id", "c_login", "c_birth_day", "c_birth_month",
             "c_birth_year"]
-    out = mask_nulls(out, "customer", keep, J("c_customer_sk"), seed)
+    out = mask_nulls(out, "customer", keep, "c_customer_sk", seed)
     # The birth date is masked as a whole, so the three parts always form a real date.
     nb = chance(0.02, seed, "null:customer.birth", J("c_customer_sk"))
     out = out.select(*[F.when(nb, F.lit(None)).otherwise(J(c)).alias(c)
@@ -300,7 +300,7 @@ def gen_promotion(spark: SparkSession, sf: float = 1, seed: int = 42,
         yn("discount").alias("p_discount_active"))
     keep = ["p_promo_sk", "p_promo_id", "p_start_date_sk", "p_end_date_sk", "p_cost",
             "p_response_target"]
-    out = mask_nulls(out, "promotion", keep, J("p_promo_sk"), seed, 0.01)
+    out = mask_nulls(out, "promotion", keep, "p_promo_sk", seed, 0.01)
     return conform(out, "promotion")
 
 
@@ -473,5 +473,5 @@ def gen_item(spark: SparkSession, sf: float = 1, seed: int = 42,
     keep = ["i_item_sk", "i_item_id", "i_rec_start_date", "i_rec_end_date", "i_current_price",
             "i_wholesale_cost", "i_brand_id", "i_brand", "i_class_id", "i_class",
             "i_category_id", "i_category", "i_manufact_id", "i_manufact"]
-    out = mask_nulls(out, "item", keep, J("i_item_sk"), seed, 0.01)
+    out = mask_nulls(out, "item", keep, "i_item_sk", seed, 0.01)
     return conform(out, "item")

@@ -180,7 +180,7 @@ def gen_store_sales(spark: SparkSession, sf: float = 1, seed: int = 42,
         J("addr").alias("ss_addr_sk"), J("store").alias("ss_store_sk"),
         J("promo").alias("ss_promo_sk"), J("order").alias("ss_ticket_number"),
         J("quantity").alias("ss_quantity"), *_money_columns("ss", ship=False), "lid")
-    df = mask_nulls(df, "store_sales", ["ss_item_sk", "ss_ticket_number", "lid"], J("lid"), seed)
+    df = mask_nulls(df, "store_sales", ["ss_item_sk", "ss_ticket_number", "lid"], "lid", seed)
     return conform(df, "store_sales")
 
 
@@ -237,7 +237,7 @@ def gen_store_returns(spark: SparkSession, sf: float = 1, seed: int = 42,
         money(J("reversed_c")).alias("sr_reversed_charge"),
         money(J("credit_c")).alias("sr_store_credit"),
         money(J("fee_c") + J("rship_c") + J("rtax_c")).alias("sr_net_loss"), "lid")
-    df = mask_nulls(df, "store_returns", ["sr_item_sk", "sr_ticket_number", "lid"], lid, seed)
+    df = mask_nulls(df, "store_returns", ["sr_item_sk", "sr_ticket_number", "lid"], "lid", seed)
     return conform(df, "store_returns")
 
 
@@ -299,7 +299,7 @@ def gen_catalog_sales(spark: SparkSession, sf: float = 1, seed: int = 42,
         J("item").alias("cs_item_sk"), J("promo").alias("cs_promo_sk"),
         J("order").alias("cs_order_number"), J("quantity").alias("cs_quantity"),
         *_money_columns("cs", ship=True), "lid")
-    df = mask_nulls(df, "catalog_sales", ["cs_item_sk", "cs_order_number", "lid"], J("lid"), seed)
+    df = mask_nulls(df, "catalog_sales", ["cs_item_sk", "cs_order_number", "lid"], "lid", seed)
     return conform(df, "catalog_sales")
 
 
@@ -332,7 +332,7 @@ def gen_catalog_returns(spark: SparkSession, sf: float = 1, seed: int = 42,
         money(J("reversed_c")).alias("cr_reversed_charge"),
         money(J("credit_c")).alias("cr_store_credit"),
         money(J("fee_c") + J("rship_c") + J("rtax_c")).alias("cr_net_loss"), "lid")
-    df = mask_nulls(df, "catalog_returns", ["cr_item_sk", "cr_order_number", "lid"], lid, seed)
+    df = mask_nulls(df, "catalog_returns", ["cr_item_sk", "cr_order_number", "lid"], "lid", seed)
     return conform(df, "catalog_returns")
 
 
@@ -374,7 +374,7 @@ def gen_web_sales(spark: SparkSession, sf: float = 1, seed: int = 42,
         J("ship_mode").alias("ws_ship_mode_sk"), J("warehouse").alias("ws_warehouse_sk"),
         J("promo").alias("ws_promo_sk"), J("order").alias("ws_order_number"),
         J("quantity").alias("ws_quantity"), *_money_columns("ws", ship=True), "lid")
-    df = mask_nulls(df, "web_sales", ["ws_item_sk", "ws_order_number", "lid"], J("lid"), seed)
+    df = mask_nulls(df, "web_sales", ["ws_item_sk", "ws_order_number", "lid"], "lid", seed)
     return conform(df, "web_sales")
 
 
@@ -406,7 +406,7 @@ def gen_web_returns(spark: SparkSession, sf: float = 1, seed: int = 42,
         money(J("reversed_c")).alias("wr_reversed_charge"),
         money(J("credit_c")).alias("wr_account_credit"),
         money(J("fee_c") + J("rship_c") + J("rtax_c")).alias("wr_net_loss"), "lid")
-    df = mask_nulls(df, "web_returns", ["wr_item_sk", "wr_order_number", "lid"], lid, seed)
+    df = mask_nulls(df, "web_returns", ["wr_item_sk", "wr_order_number", "lid"], "lid", seed)
     return conform(df, "web_returns")
 
 
