@@ -53,14 +53,18 @@ def get_session(master: str | None = None, app_name: str = "shelfwise",
 def work_root(spark: SparkSession) -> str:
     """Shared folder for this session's scratch output.
 
-    Reads ``spark.checkpoint.dir``; if the session has none, creates a fresh
-    folder and registers it as the checkpoint directory, so that
-    ``DataFrame.checkpoint()`` and scratch tables agree on one location.
+    Reads ``spark.checkpoint.dir``.  In local mode a session without one
+    gets a fresh folder, registered as the checkpoint directory so that
+    ``DataFrame.checkpoint()`` and scratch tables agree on one location.  On
+    a cluster a machine-local folder would be invisible to executors, so a
+    missing setting is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="shelfwise-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
