@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import key_of
-from shelfwise.functions.draws import between, business_id, hash_of, nullify, pick
+from shelfwise.functions.draws import below, between, business_id, nullify, pick
 from shelfwise.schema import GENERATED
 from shelfwise.sources.generate import vocab
 
@@ -140,17 +140,18 @@ def address(prefix: str, seed: int, tag: str, row: Column, suite_pct: float = 0.
     City, county, state, zip and offset come from one entry of the place
     list, so they always agree; the last two zip digits are drawn.
     """
-    place = (hash_of(seed, tag + ":place", row) % F.lit(len(vocab.PLACES))).cast("int")
-    place = F.when(place < 0, place + len(vocab.PLACES)).otherwise(place) + 1
+    place = (below(len(vocab.PLACES), seed, tag + ":place", row) + 1).cast("int")
 
     def field(i):
         return F.element_at(F.lit([p[i] for p in vocab.PLACES]), place)
 
     zip5 = F.concat(field(3), F.lpad(between(0, 99, seed, tag + ":zip", row).cast("string"), 2, "0"))
-    suite = F.when(F.lit(suite_pct) > 0, F.concat(F.lit("Suite "),
-                                                   between(1, 999, seed, tag + ":suite", row)
-                                                   .cast("string")))
-    suite = nullify(suite, suite_pct, seed, tag + ":suite", row) if suite_pct > 0 else suite
+    if suite_pct > 0:
+        suite = nullify(F.concat(F.lit("Suite "),
+                                 between(1, 999, seed, tag + ":suite", row).cast("string")),
+                        suite_pct, seed, tag + ":suite", row)
+    else:
+        suite = F.lit(None).cast("string")
     return [
         between(1, 999, seed, tag + ":num", row).cast("string").alias(f"{prefix}street_number"),
         F.concat_ws(" ", pick(vocab.STREET_NAMES, seed, tag + ":st1", row),

@@ -202,3 +202,18 @@ def test_ticket_lines_share_ticket_attributes(tables):
     lines = ss.groupBy("ss_ticket_number").count()
     assert lines.agg(F.min("count"), F.max("count")).first() == (8, 16) or \
         lines.where("count < 8 OR count > 16").count() == 0
+
+
+def test_addresses_describe_one_place(tables):
+    from shelfwise.sources.generate.vocab import PLACES
+    places = {(c, co, st): (z, off) for c, co, st, z, off in PLACES}
+    rows = tables["customer_address"].where(
+        "ca_city IS NOT NULL AND ca_county IS NOT NULL AND ca_state IS NOT NULL "
+        "AND ca_zip IS NOT NULL AND ca_gmt_offset IS NOT NULL").select(
+        "ca_city", "ca_county", "ca_state", "ca_zip", "ca_gmt_offset", "ca_suite_number").collect()
+    assert rows
+    for r in rows:
+        z, off = places[(r.ca_city, r.ca_county, r.ca_state)]
+        assert len(r.ca_zip) == 5 and r.ca_zip.startswith(z) and r.ca_zip.isdigit()
+        assert float(r.ca_gmt_offset) == off
+        assert r.ca_suite_number is None or r.ca_suite_number.startswith("Suite ")
