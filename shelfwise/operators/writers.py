@@ -55,3 +55,19 @@ def files_per_partition(spark, path: str, schema, partition_by: str) -> DataFram
     return (df.groupBy(partition_by)
             .agg(F.count(F.lit(1)).cast("long").alias("row_count"),
                  F.count_distinct(F.col("_metadata.file_path")).cast("long").alias("file_count")))
+
+
+def write_bucketed(df: DataFrame, table: str, path: str, keys: list[str], buckets: int,
+                   fmt: str = "parquet", overwrite: bool = True) -> None:
+    """Write ``df`` as an external catalog table bucketed and sorted by ``keys``.
+
+    Tables bucketed the same way on their join keys (store sales and returns
+    on item and ticket, web sales and returns on item and order) join, and
+    de-duplicate on those keys, without any shuffle.  Rows are first hash
+    partitioned on the keys into ``buckets`` tasks, which is the bucketing
+    hash itself, so each task writes exactly one file of one bucket.
+    """
+    cols = [F.col(k) for k in keys]
+    (df.repartition(buckets, *cols).write.mode("overwrite" if overwrite else "ignore")
+     .format(fmt).bucketBy(buckets, *keys).sortBy(*keys).option("path", path)
+     .saveAsTable(table))

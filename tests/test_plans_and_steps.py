@@ -80,3 +80,33 @@ def test_command_line_lists_table_sizes(spark, capsys):
     main(["tables", "--sf", "0.002"])
     out = capsys.readouterr().out
     assert "store_sales" in out and "1920800" in out
+
+
+def test_bucketed_sales_and_returns_join_without_shuffle(spark, sf01, tmp_path):
+    from shelfwise.operators.dedupe import distinct_rows
+    from shelfwise.operators.writers import write_bucketed
+    from shelfwise.plans.returns_reports import store_return_lag_buckets
+    db = f"bk_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path / 'db'}'")
+    write_bucketed(read_delivered(spark, sf01, "store_sales"), f"{db}.store_sales",
+                   str(tmp_path / "ss"), ["ss_item_sk", "ss_ticket_number"], 8)
+    write_bucketed(read_delivered(spark, sf01, "store_returns"), f"{db}.store_returns",
+                   str(tmp_path / "sr"), ["sr_item_sk", "sr_ticket_number"], 8)
+    import os
+    assert len([f for f in os.listdir(tmp_path / "ss") if f.endswith(".parquet")]) == 8
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ss = distinct_rows(spark.table(f"{db}.store_sales").where(
+            "ss_sold_date_sk IS NOT NULL AND ss_store_sk IS NOT NULL"), "store_sales")
+        sr = distinct_rows(spark.table(f"{db}.store_returns").where(
+            "sr_returned_date_sk IS NOT NULL"), "store_returns")
+        report = store_return_lag_buckets(ss, sr)
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        below_join = plan.split("SortMergeJoin", 1)[1]
+        assert "Exchange" not in below_join
+        from shelfwise.plans.returns_reports import run_store_return_lag_buckets
+        from tests.compare import same_multiset
+        assert same_multiset(report, run_store_return_lag_buckets(spark, sf01))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
