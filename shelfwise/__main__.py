@@ -32,6 +32,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--filter-null-partitions", action="store_true")
     parser.add_argument("--double-for-decimal", action="store_true")
     parser.add_argument("--string-for-date", action="store_true")
+    parser.add_argument("--bucket-facts", type=int, default=None,
+                        help="bucket sales and returns on their line key into N buckets")
     args = parser.parse_args(argv)
     spark = get_session()
     if args.command == "tables":
@@ -42,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     layout = dict(partition_tables=args.partition, cluster=args.cluster,
                   filter_null_partitions=args.filter_null_partitions,
                   double_for_decimal=args.double_for_decimal,
-                  string_for_date=args.string_for_date)
+                  string_for_date=args.string_for_date, bucket_facts=args.bucket_facts)
     if args.command == "build":
         tables = [t for t in args.tables.split(",") if t]
         report = build_warehouse(spark, args.root, args.sf, args.format, args.prefix, args.seed,

@@ -54,11 +54,21 @@ def rebuild_database(spark: SparkSession, database: str, location: str | None =
 
 def register_external_table(spark: SparkSession, database: str, name: str, path: str,
                             spec: TableSpec, fmt: str = "parquet",
-                            partition_column: str | None = None) -> None:
-    """Declare one external table over ``path`` and discover its partitions."""
+                            partition_column: str | None = None,
+                            bucket_by: list[str] | None = None, buckets: int | None = None) -> None:
+    """Declare one external table over ``path`` and discover its partitions.
+
+    With ``bucket_by`` the files must have been written bucketed that way
+    (``writers.write_bucketed``); the declaration lets joins and
+    aggregations on those keys skip their shuffle.
+    """
     part = f" PARTITIONED BY (`{partition_column}`)" if partition_column else ""
+    bucket = ""
+    if bucket_by:
+        keys = ", ".join(f"`{k}`" for k in bucket_by)
+        bucket = f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {int(buckets)} BUCKETS"
     spark.sql(f"CREATE TABLE `{database}`.`{name}` ({_column_ddl(spec)}) USING {fmt} "
-              f"{_options(fmt)}{part} LOCATION '{quote(path)}'")
+              f"{_options(fmt)}{part}{bucket} LOCATION '{quote(path)}'")
     if partition_column:
         spark.catalog.recoverPartitions(f"`{database}`.`{name}`")
 
@@ -66,17 +76,20 @@ def register_external_table(spark: SparkSession, database: str, name: str, path:
 def publish_tables(spark: SparkSession, database: str, tables: dict[str, str],
                    specs: dict[str, TableSpec], fmt: str = "parquet",
                    partition_columns: dict[str, str | None] | None = None,
-                   location: str | None = None, make_current: bool = True) -> DataFrame:
+                   location: str | None = None, make_current: bool = True,
+                   buckets: dict[str, tuple[list[str], int]] | None = None) -> DataFrame:
     """Recreate ``database`` and register each ``tables[name]`` directory in it.
 
     Returns one row per table: name, rows read through the new entry and
     whether it is partitioned (counted lazily by Spark, not on the driver).
     """
     partition_columns = partition_columns or {}
+    buckets = buckets or {}
     rebuild_database(spark, database, location)
     for name, path in tables.items():
+        keys, n = buckets.get(name, (None, None))
         register_external_table(spark, database, name, path, specs[name], fmt,
-                                partition_columns.get(name))
+                                partition_columns.get(name), keys, n)
     if make_current:
         spark.catalog.setCurrentDatabase(database)
     return table_row_counts(spark, database, list(tables), partition_columns)

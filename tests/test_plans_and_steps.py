@@ -110,3 +110,27 @@ def test_bucketed_sales_and_returns_join_without_shuffle(spark, sf01, tmp_path):
         assert same_multiset(report, run_store_return_lag_buckets(spark, sf01))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_build_with_bucketed_facts(spark, tmp_path):
+    from shelfwise.operators.dedupe import distinct_rows
+    prefix = f"bb{uuid.uuid4().hex[:6]}_"
+    report = {r[0]: r[1] for r in build_warehouse(
+        spark, str(tmp_path / "wh"), 0.002, database_prefix=prefix,
+        tables=["store_sales", "store_returns", "item"], bucket_facts=4).collect()}
+    db = f"{prefix}0p002gb"
+    assert report["store_sales"] == generate_table(spark, "store_sales", 0.002).count()
+    info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.store_returns").collect()}
+    assert info.get("Num Buckets") == "4"
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ss = distinct_rows(spark.table(f"`{db}`.store_sales"), "store_sales")
+        sr = distinct_rows(spark.table(f"`{db}`.store_returns"), "store_returns")
+        j = sr.join(ss, (sr.sr_item_sk == ss.ss_item_sk) & (sr.sr_ticket_number == ss.ss_ticket_number))
+        plan = j._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert j.count() == sr.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.catalog.setCurrentDatabase("default")
