@@ -76,7 +76,7 @@ def _lines(spark: SparkSession, fact: str, sf: float, seed: int,
     lo, hi = LINES_PER_ORDER[fact]
     parts = partitions or default_partitions(n_orders * (lo + hi) // 2)
     orders = spark.range(1, n_orders + 1, 1, parts).withColumnRenamed("id", "order")
-    n = between(lo, hi, seed, f"{fact}:lines", J("order"))
+    n = between(lo, hi, seed, f"{fact}:lines", "order")
     return (orders.select("order", F.explode(F.sequence(F.lit(1), n)).alias("line"))
             .withColumn("lid", J("order") * 16 + J("line")))
 
@@ -152,7 +152,7 @@ def _item(sf: float, seed: int, tag: str, order: Column, line: Column, date_key:
 # ---------------------------------------------------------------------------
 
 def _store_lines(spark: SparkSession, sf: float, seed: int, partitions: int | None) -> DataFrame:
-    t, ln, lid = J("order"), J("line"), J("lid")
+    t, ln, lid = "order", J("line"), "lid"
     sold = seasonal_date_key(seed, "ss:date", t)
     store = in_force(below(dimension_rows("store", sf) // 2, seed, "ss:store", t), J("sold"))
     base = _lines(spark, "store_sales", sf, seed, partitions).select(
@@ -193,7 +193,7 @@ def _refund_split(seed: int, tag: str, lid: Column, amount: Column) -> list[Colu
 
 def _return_common(df: DataFrame, seed: int, tag: str, tax_pct: Column) -> DataFrame:
     """Return quantity, amounts, fee and refund split of returned lines (cents)."""
-    lid = J("lid")
+    lid = "lid"
     rq = (F.lit(1) + F.pmod(hash_of(seed, f"{tag}:rqty", lid), J("quantity").cast("long"))).cast("int")
     df = df.select("*", rq.alias("rqty"))
     amt = J("sales_c") * J("rqty")
@@ -214,7 +214,7 @@ def _return_lag(seed: int, tag: str, lid: Column) -> Column:
 def gen_store_returns(spark: SparkSession, sf: float = 1, seed: int = 42,
                       partitions: int | None = None) -> DataFrame:
     """About a tenth of store lines returned, each at most once, dated after the sale."""
-    lid = J("lid")
+    lid = "lid"
     lines = _store_lines(spark, sf, seed, partitions).where(
         is_returned(seed, "sr", lid))
     df = _return_common(lines, seed, "sr", tax_percent(seed, "store", J("store"), 11))
@@ -265,7 +265,7 @@ def _customer_block(sf: float, seed: int, tag: str, o: Column) -> list[Column]:
 
 
 def _catalog_lines(spark: SparkSession, sf: float, seed: int, partitions: int | None) -> DataFrame:
-    o, ln, lid = J("order"), J("line"), J("lid")
+    o, ln, lid = "order", J("line"), "lid"
     base = _lines(spark, "catalog_sales", sf, seed, partitions).select(
         "order", "line", "lid", seasonal_date_key(seed, "cs:date", o).alias("sold"))
     base = base.select(
@@ -306,7 +306,7 @@ def gen_catalog_sales(spark: SparkSession, sf: float = 1, seed: int = 42,
 def gen_catalog_returns(spark: SparkSession, sf: float = 1, seed: int = 42,
                         partitions: int | None = None) -> DataFrame:
     """About a tenth of catalog lines returned, with refunded and returning customers."""
-    lid = J("lid")
+    lid = "lid"
     lines = _catalog_lines(spark, sf, seed, partitions).where(
         is_returned(seed, "cr", lid))
     df = _return_common(lines, seed, "cr", tax_percent(seed, "call_center", J("call_center"), 12))
@@ -341,7 +341,7 @@ def gen_catalog_returns(spark: SparkSession, sf: float = 1, seed: int = 42,
 # ---------------------------------------------------------------------------
 
 def _web_lines(spark: SparkSession, sf: float, seed: int, partitions: int | None) -> DataFrame:
-    o, ln, lid = J("order"), J("line"), J("lid")
+    o, ln, lid = "order", J("line"), "lid"
     base = _lines(spark, "web_sales", sf, seed, partitions).select(
         "order", "line", "lid", seasonal_date_key(seed, "ws:date", o).alias("sold"))
     base = base.select(
@@ -381,7 +381,7 @@ def gen_web_sales(spark: SparkSession, sf: float = 1, seed: int = 42,
 def gen_web_returns(spark: SparkSession, sf: float = 1, seed: int = 42,
                     partitions: int | None = None) -> DataFrame:
     """About a tenth of web lines returned, tied to their sales, with a refund split."""
-    lid = J("lid")
+    lid = "lid"
     lines = _web_lines(spark, sf, seed, partitions).where(
         is_returned(seed, "wr", lid))
     df = _return_common(lines, seed, "wr", tax_percent(seed, "web_site", J("site"), 12))
