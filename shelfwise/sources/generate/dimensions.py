@@ -186,11 +186,11 @@ def gen_warehouse(spark: SparkSession, sf: float = 1, seed: int = 42,
                   partitions: int = 1) -> DataFrame:
     """Warehouses with floor area and a consistent address."""
     n = dimension_rows("warehouse", sf)
-    sk = J("id") + 1
+    sk, SK = "sk", J("sk")
     sq = nullify(between(50_000, 1_000_000, seed, "warehouse:sqft", sk), 0.05, seed,
                  "warehouse:sqft", sk)
-    out = id_range(spark, n, partitions).select(
-        sk.alias("w_warehouse_sk"), text_id("W", sk).alias("w_warehouse_id"),
+    out = id_range(spark, n, partitions).select((J("id") + 1).alias("sk")).select(
+        SK.alias("w_warehouse_sk"), text_id("W", SK).alias("w_warehouse_id"),
         F.concat_ws(" ", pick(vocab.WORDS, seed, "warehouse:name1", sk),
                     pick(vocab.STREET_NAMES, seed, "warehouse:name2", sk),
                     F.lit("depot")).alias("w_warehouse_name"),
@@ -202,9 +202,9 @@ def gen_customer_address(spark: SparkSession, sf: float = 1, seed: int = 42,
                          partitions: int = 4) -> DataFrame:
     """Customer addresses; a few percent of non-key values are NULL."""
     n = dimension_rows("customer_address", sf)
-    sk = J("id") + 1
-    out = id_range(spark, n, partitions).select(
-        sk.alias("ca_address_sk"), text_id("A", sk).alias("ca_address_id"),
+    sk, SK = "sk", J("sk")
+    out = id_range(spark, n, partitions).select((J("id") + 1).alias("sk")).select(
+        SK.alias("ca_address_sk"), text_id("A", SK).alias("ca_address_id"),
         *address("ca_", seed, "ca:addr", sk),
         pick(vocab.LOCATION_TYPES, seed, "ca:loc", sk).alias("ca_location_type"))
     out = mask_nulls(out, "customer_address", ["ca_address_sk", "ca_address_id", "ca_suite_number"],
@@ -217,7 +217,7 @@ def gen_customer(spark: SparkSession, sf: float = 1, seed: int = 42,
     """Customers with names, birth date, e-mail and keys to address and demographics."""
     n = dimension_rows("customer", sf)
     n_addr = dimension_rows("customer_address", sf)
-    sk = J("id") + 1
+    sk, SK = "sk", J("sk")
     first = pick(vocab.FIRST_NAMES, seed, "c:first", sk)
     last = pick(vocab.LAST_NAMES, seed, "c:last", sk)
     birth = F.date_add(F.lit(dt.date(1924, 1, 1)),
@@ -227,8 +227,8 @@ def gen_customer(spark: SparkSession, sf: float = 1, seed: int = 42,
                      pick(vocab.EMAIL_DOMAINS, seed, "c:domain", sk))
     login = F.when(chance(0.1, seed, "c:login", sk),
                    F.concat(F.lower(first), between(1, 9999, seed, "c:loginn", sk).cast("string")))
-    out = id_range(spark, n, partitions).select(
-        sk.alias("c_customer_sk"), text_id("C", sk).alias("c_customer_id"),
+    out = id_range(spark, n, partitions).select((J("id") + 1).alias("sk")).select(
+        SK.alias("c_customer_sk"), text_id("C", SK).alias("c_customer_id"),
         between(1, FIXED["customer_demographics"], seed, "c:cdemo", sk).alias("c_current_cdemo_sk"),
         between(1, FIXED["household_demographics"], seed, "c:hdemo", sk).alias("c_current_hdemo_sk"),
         between(1, n_addr, seed, "c:addr", sk).alias("c_current_addr_sk"),
@@ -279,20 +279,20 @@ def gen_promotion(spark: SparkSession, sf: float = 1, seed: int = 42,
     """Promotions of one item over a date range, with channel flags."""
     n = dimension_rows("promotion", sf)
     n_item = dimension_rows("item", sf)
-    sk = J("id") + 1
+    sk, SK = "sk", J("sk")
     start = date_key_between("1998-01-01", "2002-12-01", seed, "p:start", sk)
 
     def yn(tag):
         return pick(["Y", "N"], seed, "p:" + tag, sk)
 
-    out = id_range(spark, n, partitions).select(
-        sk.alias("p_promo_sk"), text_id("P", sk).alias("p_promo_id"),
+    out = id_range(spark, n, partitions).select((J("id") + 1).alias("sk")).select(
+        SK.alias("p_promo_sk"), text_id("P", SK).alias("p_promo_id"),
         start.alias("p_start_date_sk"),
         (start + between(0, 60, seed, "p:len", sk)).alias("p_end_date_sk"),
         between(1, n_item, seed, "p:item", sk).alias("p_item_sk"),
         money(between(0, 10_000_000, seed, "p:cost", sk).cast("long"), 15).alias("p_cost"),
         F.lit(1).alias("p_response_target"),
-        syllable_name(sk).alias("p_promo_name"),
+        syllable_name(SK).alias("p_promo_name"),
         *[yn(c).alias(f"p_channel_{c}") for c in
           ("dmail", "email", "catalog", "tv", "radio", "press", "event", "demo")],
         words(seed, "p:details", sk, 4, 10).alias("p_channel_details"),
@@ -313,14 +313,15 @@ def gen_store(spark: SparkSession, sf: float = 1, seed: int = 42,
     """Stores in versions, with market, company, address and tax rate."""
     n = dimension_rows("store", sf)
     v = versioned(id_range(spark, n, partitions))
-    sk, bk = J("sk"), J("bkey")
+    sk, bk = "sk", "bkey"
+    SK, BK = J("sk"), J("bkey")
     company = between(1, len(vocab.COMPANIES), seed, "s:company", bk)
     closed = F.when(chance(0.1, seed, "s:closed", sk),
                     date_to_key(J("rec_start")) + between(30, 1000, seed, "s:closedn", sk))
     out = v.select(
-        sk.alias("s_store_sk"), text_id("S", bk + 1).alias("s_store_id"),
+        SK.alias("s_store_sk"), text_id("S", BK + 1).alias("s_store_id"),
         J("rec_start").alias("s_rec_start_date"), J("rec_end").alias("s_rec_end_date"),
-        closed.alias("s_closed_date_sk"), syllable_name(bk + 1).alias("s_store_name"),
+        closed.alias("s_closed_date_sk"), syllable_name(BK + 1).alias("s_store_name"),
         between(200, 300, seed, "s:emp", sk).alias("s_number_employees"),
         between(5_000_000, 10_000_000, seed, "s:floor", sk).alias("s_floor_space"),
         pick(vocab.STORE_HOURS, seed, "s:hours", sk).alias("s_hours"),
@@ -343,16 +344,17 @@ def gen_call_center(spark: SparkSession, sf: float = 1, seed: int = 42,
     """Call centers in versions, with staffing, market and address."""
     n = dimension_rows("call_center", sf)
     v = versioned(id_range(spark, n, partitions))
-    sk, bk = J("sk"), J("bkey")
+    sk, bk = "sk", "bkey"
+    SK, BK = J("sk"), J("bkey")
     company = between(1, len(vocab.COMPANIES), seed, "cc:company", bk)
     opened = date_key_between("1995-01-01", "1997-12-31", seed, "cc:open", bk)
     out = v.select(
-        sk.alias("cc_call_center_sk"), text_id("K", bk + 1).alias("cc_call_center_id"),
+        SK.alias("cc_call_center_sk"), text_id("K", BK + 1).alias("cc_call_center_id"),
         J("rec_start").alias("cc_rec_start_date"), J("rec_end").alias("cc_rec_end_date"),
         F.when(chance(0.1, seed, "cc:closed", sk),
                opened + between(100, 3000, seed, "cc:closedn", sk)).alias("cc_closed_date_sk"),
         opened.alias("cc_open_date_sk"),
-        F.concat_ws(" ", F.lit("Center"), syllable_name(bk + 1)).alias("cc_name"),
+        F.concat_ws(" ", F.lit("Center"), syllable_name(BK + 1)).alias("cc_name"),
         pick(vocab.CC_CLASSES, seed, "cc:class", sk).alias("cc_class"),
         between(10, 700, seed, "cc:emp", sk).alias("cc_employees"),
         between(1_000, 60_000, seed, "cc:sqft", sk).alias("cc_sq_ft"),
@@ -377,13 +379,14 @@ def gen_web_site(spark: SparkSession, sf: float = 1, seed: int = 42,
     """Web sites in versions, with company, market and address."""
     n = dimension_rows("web_site", sf)
     v = versioned(id_range(spark, n, partitions))
-    sk, bk = J("sk"), J("bkey")
+    sk, bk = "sk", "bkey"
+    SK, BK = J("sk"), J("bkey")
     company = between(1, len(vocab.COMPANIES), seed, "web:company", bk)
     opened = date_key_between("1996-01-01", "1997-12-31", seed, "web:open", bk)
     out = v.select(
-        sk.alias("web_site_sk"), text_id("B", bk + 1).alias("web_site_id"),
+        SK.alias("web_site_sk"), text_id("B", BK + 1).alias("web_site_id"),
         J("rec_start").alias("web_rec_start_date"), J("rec_end").alias("web_rec_end_date"),
-        F.concat(F.lit("site_"), bk.cast("string")).alias("web_name"),
+        F.concat(F.lit("site_"), BK.cast("string")).alias("web_name"),
         opened.alias("web_open_date_sk"),
         F.when(chance(0.1, seed, "web:close", sk),
                opened + between(100, 3000, seed, "web:closen", sk)).alias("web_close_date_sk"),
@@ -407,11 +410,12 @@ def gen_web_page(spark: SparkSession, sf: float = 1, seed: int = 42,
     n = dimension_rows("web_page", sf)
     n_cust = dimension_rows("customer", sf)
     v = versioned(id_range(spark, n, partitions))
-    sk, bk = J("sk"), J("bkey")
+    sk, bk = "sk", "bkey"
+    SK, BK = J("sk"), J("bkey")
     created = date_key_between("1997-09-01", "2000-09-01", seed, "wp:created", sk)
     autogen = chance(0.3, seed, "wp:autogen", sk)
     out = v.select(
-        sk.alias("wp_web_page_sk"), text_id("E", bk + 1).alias("wp_web_page_id"),
+        SK.alias("wp_web_page_sk"), text_id("E", BK + 1).alias("wp_web_page_id"),
         J("rec_start").alias("wp_rec_start_date"), J("rec_end").alias("wp_rec_end_date"),
         created.alias("wp_creation_date_sk"),
         (created + between(0, 100, seed, "wp:access", sk)).alias("wp_access_date_sk"),
@@ -437,7 +441,8 @@ def gen_item(spark: SparkSession, sf: float = 1, seed: int = 42,
     """
     n = dimension_rows("item", sf)
     v = versioned(id_range(spark, n, partitions))
-    sk, bk = J("sk"), J("bkey")
+    sk, bk = "sk", "bkey"
+    SK, BK = J("sk"), J("bkey")
     cat = between(1, len(vocab.CATEGORIES), seed, "i:cat", bk)
     cls = between(1, 8, seed, "i:class", bk)
     changes = (J("version") > 1) & chance(0.3, seed, "i:rebrand", sk)
@@ -452,7 +457,7 @@ def gen_item(spark: SparkSession, sf: float = 1, seed: int = 42,
     color = F.when(changes, pick(vocab.COLORS, seed, "i:colorv", sk)) \
         .otherwise(pick(vocab.COLORS, seed, "i:color", bk))
     out = v.select(
-        sk.alias("i_item_sk"), text_id("I", bk + 1).alias("i_item_id"),
+        SK.alias("i_item_sk"), text_id("I", BK + 1).alias("i_item_id"),
         J("rec_start").alias("i_rec_start_date"), J("rec_end").alias("i_rec_end_date"),
         words(seed, "i:desc", bk, 5, 20).alias("i_item_desc"),
         money(price.cast("long")).alias("i_current_price"),
@@ -469,7 +474,7 @@ def gen_item(spark: SparkSession, sf: float = 1, seed: int = 42,
         pick(vocab.UNITS, seed, "i:units", bk).alias("i_units"),
         pick(vocab.CONTAINERS, seed, "i:container", bk).alias("i_container"),
         between(1, 100, seed, "i:manager", bk).alias("i_manager_id"),
-        syllable_name(bk + 1).alias("i_product_name"))
+        syllable_name(BK + 1).alias("i_product_name"))
     keep = ["i_item_sk", "i_item_id", "i_rec_start_date", "i_rec_end_date", "i_current_price",
             "i_wholesale_cost", "i_brand_id", "i_brand", "i_class_id", "i_class",
             "i_category_id", "i_category", "i_manufact_id", "i_manufact"]
