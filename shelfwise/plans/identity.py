@@ -5,12 +5,9 @@ equal, or when trimmed, lower-cased first and last names and the three birth
 date parts are all present and equal.  Links are transitive, so a person is
 a connected component of the graph whose edges are shared keys.
 
-The components are found with min-label propagation over the bipartite graph
-(row -> key -> row), never by pairing the rows that share a key: each round
-takes the smallest label per key, then per row, then short-cuts every label
-to its own label's label, which roughly halves long chains per round.
-Labels are checkpointed each round into the shared checkpoint folder, so the
-lineage stays short and a lost executor costs one round.
+Rows that share a key are never paired: each row is linked to the smallest row
+of its key, and the components of those links are the people.  Chains of any
+length resolve; the rounds grow with the logarithm of the chain.
 """
 
 from __future__ import annotations
@@ -18,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.session import work_root
+from shelfwise.operators.components import connected_components
 from shelfwise.sources.tables import read_delivered
 
 
@@ -43,36 +40,19 @@ def identity_keys(shopper: DataFrame) -> DataFrame:
     return email.unionByName(name)
 
 
-def resolve_identities(shopper: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_identities(shopper: DataFrame) -> DataFrame:
     """c_customer_sk, person_sk (smallest key of its person), group_size."""
-    spark = shopper.sparkSession
-    work_root(spark)
-    members = identity_keys(shopper).checkpoint()
-    labels = shopper.select("c_customer_sk", F.col("c_customer_sk").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        per_key = (members.join(labels, "c_customer_sk")
-                   .groupBy("key").agg(F.min("label").alias("key_label")))
-        per_row = (members.join(per_key, "key")
-                   .groupBy("c_customer_sk").agg(F.min("key_label").alias("cand")))
-        hooked = (labels.join(per_row, "c_customer_sk", "left")
-                  .select("c_customer_sk",
-                          F.least("label", F.coalesce("cand", "label")).alias("label")))
-        parent = hooked.select(F.col("c_customer_sk").alias("p_sk"), F.col("label").alias("p_label"))
-        jumped = (hooked.join(parent, hooked.label == parent.p_sk, "left")
-                  .select("c_customer_sk",
-                          F.least("label", F.coalesce("p_label", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "c_customer_sk")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity resolution did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("c_customer_sk").cast("long"), F.col("label").cast("long").alias("person_sk"),
-                    "group_size"))
+    members = identity_keys(shopper).where(F.col("c_customer_sk").isNotNull())
+    first = members.groupBy("key").agg(F.min("c_customer_sk").alias("first_sk"))
+    people = connected_components(members.join(first, "key"), "c_customer_sk", "first_sk")
+    labels = (shopper.select("c_customer_sk")
+              .join(people, F.col("c_customer_sk") == F.col("node"), "left")
+              .select(F.col("c_customer_sk").cast("long"),
+                      F.coalesce("component", "c_customer_sk").cast("long").alias("person_sk")))
+    sizes = (labels.groupBy(F.col("person_sk").alias("sized_sk"))
+             .agg(F.count(F.lit(1)).cast("long").alias("group_size")))
+    return (labels.join(sizes, F.col("person_sk").eqNullSafe(F.col("sized_sk")))
+            .select("c_customer_sk", "person_sk", "group_size"))
 
 
 def run_shopper_identity_resolution(spark: SparkSession, root: str) -> DataFrame:

@@ -8,11 +8,10 @@ test run) does :func:`work_root` make one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -72,11 +71,24 @@ def work_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path under :func:`work_root` for one job run."""
-    path = f"{work_root(spark)}/shelfwise-{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unused path under :func:`work_root` for one job run.
+
+    Nothing is created here: Spark's writers make the folder in whatever file
+    system the path names.
+    """
+    return f"{work_root(spark)}/shelfwise-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new scratch table and read back.
+
+    Later steps read the files instead of computing ``df`` again, a lost
+    executor costs only its own tasks, and the planner knows the table's true
+    size when it decides whether a join side may be broadcast.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def scratch_database(name: str) -> str:
