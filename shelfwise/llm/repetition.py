@@ -14,8 +14,6 @@ depends on that text alone: no shuffle, and memory follows the longest text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -139,30 +137,11 @@ def repetition_rules(docs: DataFrame, text: str = "text", min_words: int = 8,
     A null or empty text has no words and fails.  Repeated rows are judged
     one by one, and every other column passes through.
     """
-    others = [c for c in docs.columns if c != text]
-    # Columns travel under plain numbers, so a name that a measure also has can't clash.
-    sent = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)],
-                       tx.text_bytes(f"`{text}`").alias("body"))
-    kinds = ", ".join(f"c{i} {sent.schema[i].dataType.simpleString()}" for i in range(len(others)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in tx.slices(batch, "body"):
-                found = measure(part.column("body"), min_words)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], *map(pa.array, found.values())],
-                    [*part.schema.names[:-1], *(f"m_{k}" for k in found)])
-
-    measured = sent.mapInArrow(run, ", ".join(x for x in (kinds, "m_" + MEASURES.replace(", ", ", m_")) if x))
-    failed = ((F.col("m_n_words") < MIN_WORDS)
-              | (100 * F.col("m_n_repeat_words") > MAX_REPEATED_PERCENT * F.col("m_n_words")))
-    kept = (~failed & (F.col("m_covered_words") <= max_covered * F.col("m_n_words"))
-            & (F.col("m_longest_repeat") <= max_longest))
-    names = [m.split()[0] for m in MEASURES.split(", ")]
-    taken = {*names, "base_failed", "kept"}
-    return measured.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(others) if c not in taken],
-                           *[F.col(f"m_{m}").alias(m) for m in names],
-                           failed.alias("base_failed"), kept.alias("kept"))
+    measured = tx.map_text(docs, text, MEASURES, lambda column: list(measure(column, min_words).values()))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    kept = (~failed & (F.col("covered_words") <= max_covered * F.col("n_words"))
+            & (F.col("longest_repeat") <= max_longest))
+    return measured.withColumns({"base_failed": failed, "kept": kept})
 
 
 def repetition_verdicts(spark, root: str) -> DataFrame:

@@ -9,12 +9,12 @@ carriage return; in UTF-8 no other character contains those bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
@@ -37,6 +37,32 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(b""))
 
 
+def map_text(docs: DataFrame, text: str, fields: str, measure: Callable[[pa.Array], list]) -> DataFrame:
+    """``docs`` without its text column, with the columns ``fields`` that ``measure`` finds in the texts.
+
+    ``measure`` gets the UTF-8 bytes of some rows' texts as one binary array and
+    returns one array or list a field.  Columns travel under plain numbers, so a
+    column of ``docs`` named like a field can't clash; the field takes its place.
+    """
+    new = [f.split()[0] for f in fields.split(", ")]
+    others = [c for c in docs.columns if c != text and c not in new]
+    sent = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)],
+                       text_bytes(f"`{text}`").alias("body"))
+    kinds = [f"c{i} {sent.schema[i].dataType.simpleString()}" for i in range(len(others))]
+    names = [*(f"c{i}" for i in range(len(others))), *(f"m_{n}" for n in new)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "body"):
+                found = measure(part.column(len(others)))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], *(x if isinstance(x, pa.Array) else pa.array(x) for x in found)], names)
+
+    done = sent.mapInArrow(run, ", ".join([*kinds, *(f"m_{f}" for f in fields.split(", "))]))
+    return done.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(others)],
+                       *[F.col(f"m_{n}").alias(n) for n in new])
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows of about ``limit`` text bytes; a longer text is a run of its own."""
     if not batch.num_rows:
