@@ -79,7 +79,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/shelfwise-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once to a new scratch table and read back.
 
     Later steps read the files instead of computing ``df`` again, a lost
@@ -87,7 +87,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     size when it decides whether a join side may be broadcast.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
