@@ -34,6 +34,7 @@ from shelfwise.operators.components import connected_components
 from shelfwise.session import stored
 
 WORD_SEED = 42
+SMALL_FILE = 16
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -104,6 +105,30 @@ def _forest(members: np.ndarray, max_bits: int) -> Iterator[tuple[int, np.ndarra
                 left = left[~near]
 
 
+def _promising(prints: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_bits: int) -> np.ndarray:
+    """Which files may hold links: the large ones, and small ones with two members close enough.
+
+    Most files hold a few fingerprints that met by chance; comparing all
+    members of all small files at once is far cheaper than file by file.
+    """
+    sizes = ends - starts
+    promising = sizes > SMALL_FILE
+    small = np.flatnonzero((sizes > 1) & ~promising)
+    file = np.repeat(small, sizes[small])
+    at = _ranges(starts[small], sizes[small])
+    for step in range(1, SMALL_FILE):
+        inside = at + step < ends[file]
+        at, file = at[inside], file[inside]
+        close = np.bitwise_count((prints[at] ^ prints[at + step]).view(np.uint64)) <= max_bits
+        promising[file[close]] = True
+    return promising
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of many ranges, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a, b`` between distinct fingerprints (column ``print``) that hold their groups together."""
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +151,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
             ends = np.append(starts[1:], len(held_key))
             if not last:  # the newest file may go on in the next batch
                 starts, ends = starts[:-1], ends[:-1]
+            promising = _promising(held, starts, ends, max_bits)
             a, b = [], []
-            for s, e in zip(*(x[ends - starts > 1].tolist() for x in (starts, ends))):
+            for s, e in zip(starts[promising].tolist(), ends[promising].tolist()):
                 for one, near in _forest(held[s:e], max_bits):
                     a.append(np.full(len(near), one))
                     b.append(near)
