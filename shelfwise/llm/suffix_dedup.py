@@ -61,14 +61,18 @@ class SuffixFamily:
             return np.zeros(0, bool)
         owner = docs[order]
         smallest = np.minimum.reduceat(owner, first)
+        known = np.zeros(len(array), bool)
         for level in self.levels:  # merge-scan: both sides are sorted
-            at = np.minimum(np.searchsorted(level, array), len(level) - 1)
-            smallest[level[at] == array] = np.iinfo(np.int64).min
+            known |= level[np.minimum(np.searchsorted(level, array), len(level) - 1)] == array
+        smallest[known] = np.iinfo(np.int64).min
         found = np.empty(len(codes), bool)
         found[order] = owner > np.repeat(smallest, np.diff(np.append(first, len(ranked))))
+        array = array[~known]
         while self.levels and len(self.levels[-1]) < 2 * len(array):
-            array = np.union1d(self.levels.pop(), array)
-        self.levels.append(array)
+            level = self.levels.pop()
+            array = np.insert(level, np.searchsorted(level, array), array)
+        if len(array):
+            self.levels.append(array)
         return found
 
 
