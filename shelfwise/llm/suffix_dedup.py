@@ -4,7 +4,7 @@ A byte goes when a string of ``length`` bytes covers it that also starts in a
 document with a smaller id.  Whether such a string repeats is a question about
 suffixes: two suffixes must agree in their first ``length`` bytes, their heads.
 
-*Dealing out.*  The smallest hash among the 12-byte windows of a head decides
+*Dealing out.*  The smallest hash among the 8-byte windows of a head decides
 its bucket, so equal heads meet wherever they occur.  Neighbouring suffixes
 mostly share that window; each such run travels as one stretch of text, packed
 with others of its bucket.  A stretch that a smaller document of the same slice
@@ -36,9 +36,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import text as tx
 
-WINDOW = 12
+WINDOW = 8
 BATCHES = 8
 PACKED_BYTES = 64 << 20
+SLICE_BYTES = 1 << 20
 _POSITION = np.uint64((1 << 23) - 1)
 
 
@@ -145,8 +146,8 @@ def _unpack(blob: bytes) -> list[np.ndarray]:
 class _Dealer:
     """Gathers the stretches of a task's documents by bucket and batch."""
 
-    def __init__(self, length: int, buckets: int, bounds: list[int]):
-        self.length, self.buckets, self.bounds = length, np.uint64(buckets), np.array(bounds, np.int64)
+    def __init__(self, length: int, routes: np.ndarray, bounds: list[int]):
+        self.length, self.routes, self.bounds = length, routes, np.array(bounds, np.int64)
         self.parts, self.bytes, self.turn = defaultdict(list), 0, 0
 
     def add(self, ids: np.ndarray, marks: np.ndarray, column: pa.Array) -> None:
@@ -161,7 +162,7 @@ class _Dealer:
         settled = ids[owner] > smallest[same]
         sure = np.stack([marks[owner], start - offsets[owner], end - offsets[owner]], 1)[settled]
         start, end, pick, owner = (x[~settled] for x in (start, end, pick, owner))
-        group = ((pick >> np.uint64(23)) % self.buckets).astype(np.int64) * (len(self.bounds) + 1)
+        group = ((pick >> np.uint64(23)) % np.uint64(len(self.routes))).astype(np.int64) * (len(self.bounds) + 1)
         group += np.searchsorted(self.bounds, ids[owner], "left")
         order = np.argsort(group, kind="stable")
         edges = np.flatnonzero(np.diff(group[order], prepend=-1))
@@ -185,7 +186,7 @@ class _Dealer:
                        for k in range(6)]
             blob = _pack(*columns, np.concatenate([np.zeros(0, np.int64), *sure]))
             bucket, batch = divmod(group, len(self.bounds) + 1)
-            yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([batch], pa.int32()),
+            yield pa.RecordBatch.from_arrays([pa.array([self.routes[bucket]], pa.int64()), pa.array([batch], pa.int32()),
                                               pa.array([blob], pa.binary())], ["bucket", "batch", "blob"])
         self.parts, self.bytes = defaultdict(list), 0
 
@@ -216,17 +217,26 @@ def _scan(family: SuffixFamily, blobs: list[bytes], length: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def _routes(docs: DataFrame, partitions: int) -> np.ndarray:
+    """One number for each partition that hash partitioning sends there, so no two buckets share a task."""
+    place = F.pmod(F.hash("id"), F.lit(partitions))
+    tried = docs.sparkSession.range(partitions * (16 + partitions.bit_length()), numPartitions=1)
+    found = dict(tried.groupBy(place).agg(F.min("id")).collect())
+    return np.array([found.get(p, p) for p in range(partitions)], np.int64)
+
+
 def repeated_ranges(docs: DataFrame, key: str, body: str, length: int, bucket_bytes: int) -> DataFrame:
     """``mark, start, end`` of byte ranges that smaller documents repeat; ``docs`` has ``key, mark, body``."""
     totals = docs.agg(F.sum(F.octet_length(body)), F.percentile_approx(
         key, [(i + 1) / BATCHES for i in range(BATCHES - 1)], 1000)).first()
     buckets = max(1, -(-(totals[0] or 0) // bucket_bytes))
     bounds = sorted(set(totals[1] or []))
+    routes = _routes(docs, buckets)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dealer = _Dealer(length, buckets, bounds)
+        dealer = _Dealer(length, routes, bounds)
         for batch in batches:
-            for part in tx.slices(batch, body):
+            for part in tx.slices(batch, body, SLICE_BYTES):
                 ids = part.column(0).fill_null(np.iinfo(np.int64).max).to_numpy()
                 dealer.add(ids, part.column(1).to_numpy(), part.column(2))
                 if dealer.bytes > PACKED_BYTES:
@@ -242,7 +252,8 @@ def repeated_ranges(docs: DataFrame, key: str, body: str, length: int, bucket_by
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in ranges.T.copy()], ["mark", "start", "end"])
 
         for batch in batches:
-            for bucket, number, blob in zip(*(c.to_pylist() for c in batch.columns)):
+            for bucket, number, blob in zip(*batch.columns):
+                bucket, number, blob = bucket.as_py(), number.as_py(), blob.as_py()
                 if (bucket, number) != now:
                     yield from settle()
                     family = family if now and now[0] == bucket else SuffixFamily()
@@ -250,30 +261,23 @@ def repeated_ranges(docs: DataFrame, key: str, body: str, length: int, bucket_by
                 blobs.append(blob)
         yield from settle()
 
-    dealt = docs.select(F.col(key).cast("long"), "mark", body).mapInArrow(deal, "bucket int, batch int, blob binary")
+    dealt = docs.select(F.col(key).cast("long"), "mark", body).mapInArrow(deal, "bucket long, batch int, blob binary")
     return (dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket", "batch")
             .mapInArrow(match, "mark long, start long, end long"))
 
 
-def _keep(column: pa.Array, ranges: pa.ListArray) -> list:
-    """What is left of each text without its ranges: bytes, removed bytes and removed runs."""
-    raw, offsets = tx.byte_view(column)
-    kept, removed, runs = [], [], []
-    for i, spans in enumerate(ranges):
-        text = raw[offsets[i]:offsets[i + 1]]
-        if not spans.is_valid:
-            kept.append(text.tobytes())
-            removed.append(0)
-            runs.append(0)
-            continue
-        flat = spans.values.flatten()
-        steps = np.bincount(flat[0].to_numpy(), minlength=len(text) + 1)
-        steps = steps - np.bincount(flat[1].to_numpy(), minlength=len(text) + 1)
-        gone = np.cumsum(steps[:-1]) > 0
-        kept.append(text[~gone].tobytes())
-        removed.append(int(gone.sum()))
-        runs.append(int((gone & ~np.append(False, gone[:-1])).sum()))
-    return [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
+def _keep(text: np.ndarray, ranges: pa.StructArray) -> tuple[bytes, int, int]:
+    """What is left of a text without its ranges, the bytes removed and their runs."""
+    first, last = (x.to_numpy() for x in ranges.flatten())
+    steps = np.bincount(first, minlength=len(text) + 1) - np.bincount(last, minlength=len(text) + 1)
+    gone = np.cumsum(steps[:-1]) > 0
+    return text[~gone].tobytes(), int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum())
+
+
+def _squeeze(column: pa.Array) -> list:
+    """Every text compressed, which makes the shuffle that brings text and ranges together smaller."""
+    press = zstandard.ZstdCompressor(level=1)
+    return [pa.array([press.compress(x.as_buffer()) for x in column], pa.binary())]
 
 
 def remove_repeated_passages(docs: DataFrame, key: str, text: str = "text", length: int = 50,
@@ -285,24 +289,32 @@ def remove_repeated_passages(docs: DataFrame, key: str, text: str = "text", leng
     text.  Null and short texts come back as they are, null as empty bytes.
     """
     others = [c for c in docs.columns if c not in (text, "kept", "n_removed", "n_spans")]
-    named = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)],
-                        F.col(f"`{key}`").alias("id"), tx.text_bytes(f"`{text}`").alias("body"))
+    held = [f"c{i}" for i in range(len(others))]
     # Equal rows share a mark and all that is found for it.
+    named = docs.select(*[F.col(f"`{c}`").alias(h) for h, c in zip(held, others)],
+                        F.col(f"`{key}`").cast("long").alias("id"), tx.text_bytes(f"`{text}`").alias("body"))
     named = named.withColumn("mark", F.xxhash64("id", "body"))
     found = (repeated_ranges(named.select("id", "mark", "body"), "id", "body", length, bucket_bytes)
              .groupBy(F.col("mark").alias("of")).agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
-    joined = named.join(found.hint("shuffle_hash"), F.col("mark") == F.col("of"), "left")
-    held = [f"c{i}" for i in range(len(others))]
-    kinds = [f"{c} {named.schema[c].dataType.simpleString()}" for c in held]
+    joined = (tx.map_text(named.drop("id"), "body", "packed binary", _squeeze)
+              .join(found.hint("shuffle_hash"), F.col("mark") == F.col("of"), "left").select(*held, "packed", "ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdDecompressor()
         for batch in batches:
-            for part in tx.slices(batch, "body"):
-                yield pa.RecordBatch.from_arrays([*part.columns[:-2], *_keep(*part.columns[-2:])],
-                                                 [*held, "kept", "n_removed", "n_spans"])
+            for part in tx.slices(batch, "packed", SLICE_BYTES):
+                left = []
+                for body, ranges in zip(*part.columns[-2:]):
+                    data = press.decompress(body.as_buffer())
+                    left.append(_keep(np.frombuffer(data, np.uint8), ranges.values) if ranges.is_valid
+                                else (data, 0, 0))
+                kept, removed, runs = zip(*left)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-2], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
+                     pa.array(runs, pa.int64())], [*held, "kept", "n_removed", "n_spans"])
 
-    done = joined.select(*held, "body", "ranges").mapInArrow(
-        cut, ", ".join([*kinds, "kept binary, n_removed long, n_spans long"]))
+    kinds = [f"{c} {named.schema[c].dataType.simpleString()}" for c in held]
+    done = joined.mapInArrow(cut, ", ".join([*kinds, "kept binary, n_removed long, n_spans long"]))
     return done.select(*[F.col(h).alias(c) for h, c in zip(held, others)], "kept", "n_removed", "n_spans")
 
 
