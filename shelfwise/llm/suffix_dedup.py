@@ -281,7 +281,7 @@ def _squeeze(column: pa.Array) -> list:
 
 
 def remove_repeated_passages(docs: DataFrame, key: str, text: str = "text", length: int = 50,
-                             bucket_bytes: int = 16 << 20) -> DataFrame:
+                             bucket_bytes: int = 8 << 20) -> DataFrame:
     """``docs`` without its text column, with ``kept`` (the bytes left), ``n_removed`` and ``n_spans``.
 
     ``key`` is an integer id; a null id counts as the largest and repeats
