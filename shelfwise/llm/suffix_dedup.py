@@ -38,7 +38,7 @@ from shelfwise.llm import text as tx
 
 WINDOW = 8
 BATCHES = 8
-PACKED_BYTES = 64 << 20
+PACKED_BYTES = 48 << 20
 SLICE_BYTES = 1 << 20
 _POSITION = np.uint64((1 << 23) - 1)
 
