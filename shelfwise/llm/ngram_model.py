@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm import text as tx
 from shelfwise.session import stored
 
-CHUNK_TOKENS = 3_000_000
+CHUNK_TOKENS = 1_500_000
 RANGE_BYTES = 16 << 20   # of text behind each range of hash codes
 BUCKETS = 24             # of contexts, by the power of two of their count
 BINS = 40                # of probabilities, by quarter powers of ten
