@@ -6,8 +6,8 @@ score from the start to each position.  Searching backward from the end, those
 scores are the exact cost of what is still open, so A* pops complete paths best
 first and touches little besides them.
 
-No piece reaches past a space before other characters, so the lattice falls
-apart at spaces and a text's best segmentations combine those of its words.
+No piece goes on past a word into a space or punctuation, so the lattice
+falls apart there and a text's best segmentations combine those of its words.
 Words repeat, so tasks keep a bounded number of results; alternatives are
 searched only for words whose second choice costs least.
 """
@@ -18,7 +18,7 @@ import heapq
 import math
 import re
 from functools import lru_cache
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from shelfwise.llm import text as tx
 from shelfwise.llm.tokens import tokenizer_file
 
 SPACE = "▁"
-KEPT_WORDS = 200_000
+KEPT_WORDS = 400_000
 
 
 class Lattice:
@@ -52,8 +52,14 @@ class Lattice:
         self.pieces = {self.names[i]: (-math.log(2 - sp.get_score(i)) - norm if ranks else sp.get_score(i), i)
                        for i in plain}
         self.least = min(s for s, _ in self.pieces.values()) - 10.0
+        # Every beginning of a piece leads to that piece or, if it is none itself, to nothing yet.
+        self.begun = {name[:k]: () for name in self.pieces for k in range(1, len(name))} | self.pieces
         self.longest = max(map(len, self.pieces))
-        self._cut = re.compile(f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
+        # A word ends before punctuation.  Letters and digits that some piece continues with punctuation count as such.
+        bound = re.escape("_" + "".join({a for name in self.pieces for a, b in zip(name, name[1:])
+                                         if a.isalnum() and not b.isalnum()}))
+        letter, mark = f"[^\\W{bound}]", f"(?:[^\\w{SPACE}\n]|[{bound}])"
+        self._cut = re.compile(f"{SPACE}*{mark}*{letter}+|{SPACE}*{mark}+|\n|{SPACE}+")
 
     def words(self, text: str) -> list[str]:
         """Stretches that no piece crosses; their concatenation is the text with a space before it."""
@@ -71,36 +77,30 @@ class Lattice:
 
     def forward(self, word: str) -> tuple[list[float], tuple[int, ...], float]:
         """Best scores to each position, the best path's ids, and what the second-best path loses."""
-        pieces, longest = self.pieces, self.longest
-        best, second, back = [0.0], [-math.inf], [None]
-        for end in range(1, len(word) + 1):
-            one = two = -math.inf
-            via = None
-            for start in range(end - longest if end > longest else 0, end):
-                piece = pieces.get(word[start:end])
+        begun, size = self.begun.get, len(word)
+        best, second, back = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1), [None] * (size + 1)
+        for start in range(size):
+            one, two = best[start], second[start]
+            for end in range(start + 1, size + 1):
+                piece = begun(word[start:end])
                 if piece:
-                    score = best[start] + piece[0]
-                    if score > one:
-                        one, two, via = score, one if one > two else two, (start, piece[1:])
-                    elif score > two:
-                        two = score
-                    if second[start] + piece[0] > two:
-                        two = second[start] + piece[0]
-            if word[end - 1] not in pieces:
-                start, score, ids = self.edges(word, end)[-1]
-                for total in (best[start] + score, second[start] + score):
-                    if total > one:
-                        one, two, via = total, one, (start, ids)
-                    elif total > two:
-                        two = total
-            best.append(one)
-            second.append(two)
-            back.append(via)
-        ids, at = (), len(word)
+                    score, old = one + piece[0], best[end]
+                    if score > old:
+                        best[end], back[end] = score, (start, piece)
+                        score = two + piece[0]
+                        second[end] = score if score > old else old
+                    elif score > second[end]:
+                        second[end] = score
+                elif piece is None:
+                    break
+            if word[start] not in self.pieces:
+                _, score, ids = self.edges(word, start + 1)[-1]
+                best[start + 1], second[start + 1], back[start + 1] = one + score, two + score, (start, (score, *ids))
+        ids, at = [], size
         while at:
-            at, own = back[at]
-            ids = own + ids
-        return best, ids, best[-1] - second[-1]
+            at, piece = back[at]
+            ids.extend(piece[:0:-1])
+        return best, tuple(ids[::-1]), best[-1] - second[-1]
 
     def n_best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best (score, ids) of a word, best first."""
@@ -139,18 +139,17 @@ class Segmenter:
             if word not in known:
                 best, ids, loss = self.lattice.forward(word)
                 known[word] = loss, best[-1], ids
-        rows = [known[w] for w in words]
-        ids = [i for row in rows for i in row[2]]
-        total = math.fsum(row[1] for row in rows)
+        losses, scores, own_ids = zip(*map(known.__getitem__, words)) if words else ((), (), ())
+        ids, total = list(chain.from_iterable(own_ids)), math.fsum(scores)
         results = [(0.0, 0, [])]
-        for loss, at in heapq.nsmallest(self.n - 1, zip((row[0] for row in rows), count())):
+        for loss, at in heapq.nsmallest(self.n - 1, zip(losses, count())):
             if loss == math.inf:
                 break
             word = words[at]
             if word not in self.others:
                 self.others[word] = self.lattice.n_best(word, self.n)
             first = self.others[word][0][0]
-            more = [(lost + first - score, extra + len(own) - len(rows[at][2]), changes + [(at, own)])
+            more = [(lost + first - score, extra + len(own) - len(own_ids[at]), changes + [(at, own)])
                     for lost, extra, changes in results for score, own in self.others[word][1:]]
             results = heapq.nsmallest(self.n, results + more, key=lambda r: r[0])
         return ids, [(total - lost, len(ids) + extra, sorted(changes)) for lost, extra, changes in results]
@@ -181,7 +180,7 @@ def segment_texts(docs: DataFrame, text: str = "text", n: int = 3, model: bytes
         segment = held.setdefault("task", Segmenter(lattice_of(model), n))
         ids, ranked = zip(*map(segment, column.cast(pa.string()).to_pylist()))
         ends = np.cumsum([0, *map(len, ids)])
-        flat = np.fromiter((i for own in ids for i in own), np.int32, ends[-1])
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
         rows = [[{"score": s, "n_pieces": p, "changes": [{"word": w, "ids": own} for w, own in c]}
                  for s, p, c in entries] for entries in ranked]
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)), pa.array(rows, kind)]
