@@ -84,7 +84,7 @@ def marker_matches(spark: SparkSession, table_path: str, name: str, sf: float, f
                    seed: int, layout: str) -> bool:
     """True when the table's write completed earlier with these arguments."""
     marker = f"{table_path}/{MARKER_DIR}"
-    if not path_exists(spark, marker):
+    if not path_exists(spark, f"{marker}/_SUCCESS"):  # absent or half written
         return False
     rows = spark.read.parquet(marker).collect()
     return len(rows) == 1 and tuple(rows[0]) == (name, float(sf), fmt, int(seed), layout)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from shelfwise.schema import TableSpec
 
@@ -20,11 +21,13 @@ def parse_delimited(lines: DataFrame, spec: TableSpec, sep: str = "|") -> DataFr
     fields = spec.schema.fields
     parts = F.split(F.col("value"), "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep, -1)
     typed, ok = [], F.size(parts) == len(fields) + 1
-    ok = ok & (F.element_at(parts, len(fields) + 1) == "")
+    ok = ok & (F.try_element_at(parts, F.lit(len(fields) + 1)) == "")
     for i, f in enumerate(fields):
-        raw = F.element_at(parts, i + 1)
+        raw = F.try_element_at(parts, F.lit(i + 1))
         val = F.when(raw == "", F.lit(None)).otherwise(raw.try_cast(f.dataType))
         ok = ok & ((raw == "") | val.isNotNull())
+        if isinstance(f.dataType, DecimalType):  # a value that the type would round is malformed
+            ok = ok & ((raw == "") | (raw.try_cast("decimal(38,18)") == val))
         typed.append(val.cast(f.dataType).alias(f.name))
     return lines.select("value", F.coalesce(ok, F.lit(False)).alias("_ok"), *typed)
 
@@ -33,15 +36,12 @@ def load_delimited(spark: SparkSession, source: str, spec: TableSpec, target: st
                    rejects: str, sep: str = "|") -> DataFrame:
     """Load delimited text files under ``source`` into Parquet at ``target``.
 
-    The parsed lines are cached for the two writes (table and rejects) so
-    the text is read and split once.
+    The text is read once for the table and once for the rejects; keeping the
+    parsed lines in between would take room for the whole delivery.
     """
-    parsed = parse_delimited(spark.read.text(source), spec, sep).persist()
-    try:
-        parsed.where(~F.col("_ok")).select("value").write.mode("overwrite").text(rejects)
-        parsed.where(F.col("_ok")).select(*spec.columns).write.mode("overwrite").parquet(target)
-    finally:
-        parsed.unpersist()
+    parsed = parse_delimited(spark.read.text(source), spec, sep)
+    parsed.where(~F.col("_ok")).select("value").write.mode("overwrite").text(rejects)
+    parsed.where(F.col("_ok")).select(*spec.columns).write.mode("overwrite").parquet(target)
     return spark.read.schema(spec.schema).parquet(target)
 
 

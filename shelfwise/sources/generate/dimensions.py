@@ -19,7 +19,7 @@ from shelfwise.sources.generate import vocab
 from shelfwise.sources.generate.common import (
     address, conform, date_key_between, id_range, mask_nulls, money, person, syllable_name,
     tax_percent, text_id, versioned, words)
-from shelfwise.sources.generate.scaling import FIXED, dimension_rows
+from shelfwise.sources.generate.scaling import FIXED, default_partitions, dimension_rows
 
 J = F.col
 
@@ -199,11 +199,11 @@ def gen_warehouse(spark: SparkSession, sf: float = 1, seed: int = 42,
 
 
 def gen_customer_address(spark: SparkSession, sf: float = 1, seed: int = 42,
-                         partitions: int = 4) -> DataFrame:
+                         partitions: int | None = None) -> DataFrame:
     """Customer addresses; a few percent of non-key values are NULL."""
     n = dimension_rows("customer_address", sf)
     sk, SK = "sk", J("sk")
-    out = id_range(spark, n, partitions).select((J("id") + 1).alias("sk")).select(
+    out = id_range(spark, n, partitions or default_partitions(n)).select((J("id") + 1).alias("sk")).select(
         SK.alias("ca_address_sk"), text_id("A", SK).alias("ca_address_id"),
         *address("ca_", seed, "ca:addr", sk),
         pick(vocab.LOCATION_TYPES, seed, "ca:loc", sk).alias("ca_location_type"))
@@ -213,7 +213,7 @@ def gen_customer_address(spark: SparkSession, sf: float = 1, seed: int = 42,
 
 
 def gen_customer(spark: SparkSession, sf: float = 1, seed: int = 42,
-                 partitions: int = 4) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """Customers with names, birth date, e-mail and keys to address and demographics."""
     n = dimension_rows("customer", sf)
     n_addr = dimension_rows("customer_address", sf)
@@ -227,7 +227,7 @@ def gen_customer(spark: SparkSession, sf: float = 1, seed: int = 42,
                      pick(vocab.EMAIL_DOMAINS, seed, "c:domain", sk))
     login = F.when(chance(0.1, seed, "c:login", sk),
                    F.concat(F.lower(first), between(1, 9999, seed, "c:loginn", sk).cast("string")))
-    out = id_range(spark, n, partitions).select((J("id") + 1).alias("sk")).select(
+    out = id_range(spark, n, partitions or default_partitions(n)).select((J("id") + 1).alias("sk")).select(
         SK.alias("c_customer_sk"), text_id("C", SK).alias("c_customer_id"),
         between(1, FIXED["customer_demographics"], seed, "c:cdemo", sk).alias("c_current_cdemo_sk"),
         between(1, FIXED["household_demographics"], seed, "c:hdemo", sk).alias("c_current_hdemo_sk"),

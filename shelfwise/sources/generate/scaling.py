@@ -10,6 +10,7 @@ down linearly to a floor of 36 rows, and the others keep their size at 1.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 # Rows at scale factor 1, 10, 100, 1000.
 ANCHORS = {
@@ -53,6 +54,7 @@ def dimension_rows(name: str, sf: float) -> int:
     if name in FIXED:
         return FIXED[name]
     a = ANCHORS[name]
+    sf = Fraction(str(sf))  # binary fractions would add a row at some scales
     if sf <= 1:
         n = max(MIN_ROWS, math.ceil(a[0] * sf)) if name in SHRINKING else a[0]
     elif sf <= 1000:
