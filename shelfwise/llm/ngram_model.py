@@ -56,7 +56,7 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, sizes
 
 
-def _pairs(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _pairs(tokens: np.ndarray) -> np.ndarray:
     """The code of each token with the one before it; a text's first token follows an end."""
     before = np.empty_like(tokens)
     before[1:] = tokens[:-1]
@@ -64,9 +64,9 @@ def _pairs(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return tx.mix(before * np.uint64(0xD1342543DE82EF95) + tokens)
 
 
-def _codes(tokens: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _codes(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct codes of words and of pairs, and each token's place among them."""
-    for codes in (tokens, _pairs(tokens, sizes)):
+    for codes in (tokens, _pairs(tokens)):
         order = np.argsort(codes)
         ranked = codes[order]
         new = np.append(True, ranked[1:] != ranked[:-1])
@@ -119,7 +119,7 @@ def _asked(chunks: DataFrame, ranges: int) -> DataFrame:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 held, sizes, tokens = _opened(row)
                 learned = np.repeat(~held, sizes)
-                for kind, (codes, place) in enumerate(_codes(tokens, sizes)):
+                for kind, (codes, place) in enumerate(_codes(tokens)):
                     counts = np.bincount(place[learned], minlength=len(codes)).astype("<u4")
                     cuts = np.searchsorted(codes, _edges(ranges))
                     out = [(r, kind, row["chunk"], _pack(np.diff(codes[a:b], prepend=codes[a:a + 1] * 0)),
@@ -164,7 +164,7 @@ def _counted(chunks: DataFrame, answers: DataFrame, kind: str) -> DataFrame:
                 row = one.drop_columns(["keys"]).to_pylist()[0]
                 held, sizes, tokens = _opened(row)
                 word, pair = (np.concatenate([_unpack(s["sums"]) for s in row["sums"] if s["kind"] == k])[place]
-                              for k, (_, place) in enumerate(_codes(tokens, sizes)))
+                              for k, (_, place) in enumerate(_codes(tokens)))
                 yield pa.RecordBatch.from_arrays(
                     [one.column("keys"), *(pa.array([b], pa.binary()) for b in (
                         row["held"], row["sizes"], _pack(word), _pack(pair)))],
