@@ -8,8 +8,9 @@ first and touches little besides them.
 
 No piece goes on past a word into a space or punctuation, so the lattice
 falls apart there and a text's best segmentations combine those of its words.
-Words repeat, so tasks keep a bounded number of results; alternatives are
-searched only for words whose second choice costs least.
+Words repeat, so a batch of texts has each of them scored once, all together,
+and tasks keep a bounded number of results.  Alternatives are searched only for
+words whose second choice costs least.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from shelfwise.llm.tokens import tokenizer_file
 
 SPACE = "▁"
 KEPT_WORDS = 400_000
+LONG_WORD = 40
 
 
 class Lattice:
@@ -55,6 +57,15 @@ class Lattice:
         # Every beginning of a piece leads to that piece or, if it is none itself, to nothing yet.
         self.begun = {name[:k]: () for name in self.pieces for k in range(1, len(name))} | self.pieces
         self.longest = max(map(len, self.pieces))
+        # The same beginnings as a trie: sorted keys of (node, next character), the nodes they lead to, and
+        # the piece that each node spells.
+        node = {name: i for i, name in enumerate(self.begun, 1)} | {"": 0}
+        keys = np.array([node[name[:-1]] << 21 | ord(name[-1]) for name in self.begun])
+        self._leads = np.argsort(keys) + 1
+        self._keys = keys[self._leads - 1]
+        ends = [piece or (-math.inf, -1) for piece in self.begun.values()]
+        self._score = np.array([0.0, *(score for score, _ in ends)])
+        self._id = np.array([-1, *(i for _, i in ends)], np.int32)
         # A word ends before punctuation.  Letters and digits that some piece continues with punctuation count as such.
         bound = re.escape("_" + "".join({a for name in self.pieces for a, b in zip(name, name[1:])
                                          if a.isalnum() and not b.isalnum()}))
@@ -102,6 +113,62 @@ class Lattice:
             ids.extend(piece[:0:-1])
         return best, tuple(ids[::-1]), best[-1] - second[-1]
 
+    def forward_all(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The words in a new order; what each one's second-best path loses, its best score, its number of ids; all ids.
+
+        The pass runs over all words at once, character by character.  Long words
+        and words with characters that are no pieces take :meth:`forward`.
+        """
+        plain = self.pieces.keys()
+        short = [w for w in words if len(w) <= LONG_WORD and plain >= set(w)]
+        others = list(set(words).difference(short)) if len(short) < len(words) else []
+        single = [(loss, best[-1], ids) for best, ids, loss in map(self.forward, others)]
+        alone = [np.array([r[0] for r in single]), np.array([r[1] for r in single]),
+                 np.array([len(r[2]) for r in single], np.int64), np.array([i for r in single for i in r[2]], np.int32)]
+        if not short:
+            return others, *alone
+        sizes = np.array([len(w) for w in short])
+        last = np.cumsum(sizes + 1) - 1          # a word of n characters has n + 1 positions
+        first = last - sizes
+        codes = np.frombuffer("\0".join([*short, ""]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        starts, ends, pieces, groups = self._matches(codes, first, sizes)
+        best, second = np.full(len(codes), -np.inf), np.full(len(codes), -np.inf)
+        back = np.zeros(len(codes), np.int64)
+        best[first] = 0.0
+        for a, b in zip(groups, groups[1:]):     # in a group no two pieces end at the same position
+            start, end, own = starts[a:b], ends[a:b], self._score[pieces[a:b]]
+            score, old = best[start] + own, best[end]
+            better = score > old
+            second[end] = np.maximum(second[end], np.where(better, np.maximum(second[start] + own, old), score))
+            best[end] = np.where(better, score, old)
+            back[end[better]] = np.arange(a, b)[better]
+        live, at, steps = np.arange(len(short)), last, []
+        while len(live):
+            taken = back[at]
+            steps.append((live, self._id[pieces[taken]]))
+            more = starts[taken] > first[live]
+            live, at = live[more], starts[taken][more]
+        owner, ids = (np.concatenate(column[::-1]) for column in zip(*steps))
+        together = best[last] - second[last], best[last], np.bincount(owner), ids[np.argsort(owner, kind="stable")]
+        return short + others, *map(np.concatenate, zip(together, alone))
+
+    def _matches(self, codes: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, end and trie node of every piece in the words, and where groups of equal start and length begin."""
+        start = np.flatnonzero(codes)
+        depth = start - np.repeat(first, sizes)
+        node, found = np.zeros(len(start), np.int64), []
+        for length in range(1, self.longest + 1):
+            key = node << 21 | codes[start + length - 1]
+            at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
+            hit = self._keys[at] == key
+            start, depth, node = start[hit], depth[hit], self._leads[at[hit]]
+            whole = self._id[node] >= 0
+            found.append((start[whole], start[whole] + length, node[whole], depth[whole] * self.longest + length))
+        start, end, node, group = (np.concatenate(column) for column in zip(*found))
+        order = np.argsort(group.astype(np.int16), kind="stable")
+        cuts = np.flatnonzero(np.diff(group[order])) + 1
+        return start[order], end[order], node[order], np.array([0, *cuts, len(order)])
+
     def n_best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best (score, ids) of a word, best first."""
         best, order, found = self.forward(word)[0], count(), []
@@ -127,32 +194,59 @@ class Segmenter:
 
     def __init__(self, lattice: Lattice, n: int):
         self.lattice, self.n = lattice, n
-        self.known: dict[str, tuple] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
         self.others: dict[str, list] = {}
+        self._loss, self._score = np.zeros(0), np.zeros(0)
+        self._size, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) + len(words) > KEPT_WORDS:
+            self._forget()
+        new, *found = self.lattice.forward_all(list(words.difference(self.known)))
+        self.known.update(zip(new, count(len(self.known))))
+        held = self._loss, self._score, self._size, self._ids
+        self._loss, self._score, self._size, self._ids = map(np.concatenate, zip(held, found))
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[list[tuple[float, int, list]]]]:
+        """The best ids of all texts, where each text's begin and end, and for each text its ranked segmentations.
+
+        Each of those has a score, a number of pieces and the words whose ids differ from the best one's.
+        """
+        split = [self.lattice.words(text) for text in texts]
+        self._learn(set(chain.from_iterable(split)))
+        cuts = np.cumsum([0, *map(len, split)])
+        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, cuts[-1])
+        size = self._size[at]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        begin = np.cumsum(self._size)[at] - size
+        ids = self._ids[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]
+        loss, score = self._loss[at], self._score[at]
+        ranked = [self._rank(words, loss[a:b], math.fsum(score[a:b].tolist()), size[a:b])
+                  for words, a, b in zip(split, cuts, cuts[1:])]
+        return ids, ends[cuts], ranked
 
-    def __call__(self, text: str) -> tuple[list[int], list[tuple[float, int, list[tuple[int, tuple[int, ...]]]]]]:
-        """The best ids, and for each rank its score, number of pieces and changed words."""
-        if len(self.known) > KEPT_WORDS:
-            self.known, self.others = {}, {}
-        known, words = self.known, self.lattice.words(text)
-        for word in words:
-            if word not in known:
-                best, ids, loss = self.lattice.forward(word)
-                known[word] = loss, best[-1], ids
-        losses, scores, own_ids = zip(*map(known.__getitem__, words)) if words else ((), (), ())
-        ids, total = list(chain.from_iterable(own_ids)), math.fsum(scores)
-        results = [(0.0, 0, [])]
-        for loss, at in heapq.nsmallest(self.n - 1, zip(losses, count())):
-            if loss == math.inf:
+    def _rank(self, words: list[str], losses: np.ndarray, total: float, sizes: np.ndarray
+              ) -> list[tuple[float, int, list[tuple[int, tuple[int, ...]]]]]:
+        results, more = [(0.0, 0, [])], self.n - 1
+        if 0 < more < len(losses):
+            near = np.flatnonzero(losses <= np.partition(losses, more - 1)[more - 1])
+        else:
+            near = np.arange(len(losses))
+        for at in near[np.argsort(losses[near], kind="stable")][:more].tolist():
+            if losses[at] == math.inf:
                 break
             word = words[at]
             if word not in self.others:
                 self.others[word] = self.lattice.n_best(word, self.n)
             first = self.others[word][0][0]
-            more = [(lost + first - score, extra + len(own) - len(own_ids[at]), changes + [(at, own)])
-                    for lost, extra, changes in results for score, own in self.others[word][1:]]
-            results = heapq.nsmallest(self.n, results + more, key=lambda r: r[0])
-        return ids, [(total - lost, len(ids) + extra, sorted(changes)) for lost, extra, changes in results]
+            changed = [(lost + first - score, extra + len(own) - int(sizes[at]), changes + [(at, own)])
+                       for lost, extra, changes in results for score, own in self.others[word][1:]]
+            results = heapq.nsmallest(self.n, results + changed, key=lambda r: r[0])
+        pieces = int(sizes.sum())
+        return [(total - lost, pieces + extra, sorted(changes)) for lost, extra, changes in results]
 
 
 @lru_cache(maxsize=2)
@@ -178,12 +272,10 @@ def segment_texts(docs: DataFrame, text: str = "text", n: int = 3, model: bytes
 
     def measure(column: pa.Array) -> list:
         segment = held.setdefault("task", Segmenter(lattice_of(model), n))
-        ids, ranked = zip(*map(segment, column.cast(pa.string()).to_pylist()))
-        ends = np.cumsum([0, *map(len, ids)])
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
+        ids, ends, ranked = segment(column.cast(pa.string()).to_pylist())
         rows = [[{"score": s, "n_pieces": p, "changes": [{"word": w, "ids": own} for w, own in c]}
                  for s, p, c in entries] for entries in ranked]
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)), pa.array(rows, kind)]
+        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())), pa.array(rows, kind)]
 
     return tx.map_text(docs, text, "ids array<int>, ranked " + RANKED, measure)
 

@@ -31,7 +31,7 @@ def test_best_segmentations_match_all_paths(lattice):
     segment = Segmenter(lattice, 5)
     for text in ["the cat", "a  b", "né ox", "l1\nl2", "I am"] + ["".join(rng.choices("the an", k=8)) for _ in range(12)]:
         want = every_path(lattice, text)
-        ids, ranked = segment(text)
+        ids, _, (ranked,) = segment([text])
         assert len(ranked) == min(5, len(want))
         assert all(math.isclose(r[0], w[0]) for r, w in zip(ranked, want))
         words = [lattice.forward(w)[1] for w in lattice.words(text)]
@@ -42,9 +42,19 @@ def test_best_segmentations_match_all_paths(lattice):
 
 
 def test_round_trip(lattice):
-    segment = Segmenter(lattice, 2)
-    for text in TEXTS:
-        assert lattice.decode(segment(text)[0]) == text
+    ids, ends, _ = Segmenter(lattice, 2)(TEXTS)
+    assert [lattice.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])] == TEXTS
+
+
+def test_words_scored_together_match_single_ones(lattice):
+    rng = random.Random(8)
+    words = {"".join(rng.choices("▁aetnioéç$0日\U0001f600", k=rng.randint(1, 45))) for _ in range(3000)}
+    order, losses, scores, sizes, ids = lattice.forward_all(list(words))
+    assert set(order) == words and not lattice.forward_all([])[0]
+    ends = sizes.cumsum()
+    for word, loss, score, size, end in zip(order, losses, scores, sizes, ends):
+        best, own, lost = lattice.forward(word)
+        assert (loss, score, tuple(ids[end - size:end].tolist())) == (lost, best[-1], own)
 
 
 def test_table_with_odd_rows(spark, lattice):
