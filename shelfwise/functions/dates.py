@@ -24,11 +24,6 @@ def key_of(day: _dt.date | str) -> int:
     return (day - _EPOCH).days + JULIAN_OFFSET
 
 
-def day_of(key: int) -> _dt.date:
-    """Calendar day of a date key."""
-    return _EPOCH + _dt.timedelta(days=key - JULIAN_OFFSET)
-
-
 def year_bounds(year: int) -> tuple[int, int]:
     """First and last date key of a calendar year."""
     return key_of(_dt.date(year, 1, 1)), key_of(_dt.date(year, 12, 31))

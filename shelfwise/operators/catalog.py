@@ -142,21 +142,19 @@ def table_partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
-def reregister_table(spark: SparkSession, table: str, fmt: str = "parquet") -> str:
+def reregister_table(spark: SparkSession, table: str) -> str:
     """Drop and recreate an external table's entry at the same name and location.
 
-    Managed tables are refused (dropping one would delete its files) and left
-    as they were.  Returns 'reregistered' or 'refused'.
+    The new entry repeats the old one's definition: columns, format, options,
+    partitioning and buckets.  Managed tables are refused (dropping one would
+    delete its files) and left as they were.  Returns 'reregistered' or 'refused'.
     """
     if is_managed(spark, table):
         return "refused"
-    location = table_location(spark, table)
-    fields = spark.table(table).schema.fields
-    parts = table_partition_columns(spark, table)
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    part = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
+    definition = spark.sql(f"SHOW CREATE TABLE {table}").first()[0]
+    partitioned = bool(table_partition_columns(spark, table))
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({cols}) USING {fmt}{part} LOCATION '{quote(location)}'")
-    if parts:
+    spark.sql(definition)
+    if partitioned:
         spark.catalog.recoverPartitions(table)
     return "reregistered"

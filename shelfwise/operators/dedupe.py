@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfwise.schema import DELIVERED
-
 FACT_KEYS = {
     "store_sales": ["ss_item_sk", "ss_ticket_number"],
     "store_returns": ["sr_item_sk", "sr_ticket_number"],
@@ -31,7 +29,3 @@ def distinct_rows(df: DataFrame, table: str | None = None) -> DataFrame:
     if table in FACT_KEYS and all(c in df.columns for c in FACT_KEYS[table]):
         return df.dropDuplicates(FACT_KEYS[table])
     return df.dropDuplicates()
-
-
-def key_columns(table: str) -> list[str]:
-    return FACT_KEYS.get(table) or list(DELIVERED[table].key)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -56,8 +59,8 @@ def referential_integrity_report(tables: dict[str, DataFrame],
 
     Each child table is scanned once: its checked columns are unpivoted with
     ``stack`` into (child, parent, value) and counted per value (partial
-    aggregation collapses hot values map-side).  One anti join against the
-    union of all parents' distinct keys, tagged by parent, finds orphans.
+    aggregation collapses hot values map-side).  One left join with all
+    parents' distinct keys, tagged by parent, then gives all three numbers.
     """
     by_child: dict[str, list] = {}
     for child_t, child_c, parent_t, parent_k in references:
@@ -75,15 +78,15 @@ def referential_integrity_report(tables: dict[str, DataFrame],
                                      F.col(parent_k).cast("long").alias("value"))
              .where(F.col("value").isNotNull()).distinct())
         parents = p if parents is None else parents.unionByName(p)
-    orphans = counted.join(parents, ["parent", "value"], "left_anti")
-    totals = counted.groupBy("child", "parent").agg(F.sum("n").cast("long").alias("child_rows"))
-    bad = orphans.groupBy("child").agg(F.count(F.lit(1)).cast("long").alias("orphan_values"),
-                                        F.sum("n").cast("long").alias("orphan_rows"))
+    lost = F.col("found").isNull()
+    totals = (counted.join(parents.withColumn("found", F.lit(True)), ["parent", "value"], "left")
+              .groupBy("child")
+              .agg(F.sum("n").alias("child_rows"), F.count_if(lost).alias("orphan_values"),
+                   F.sum(F.when(lost, F.col("n"))).alias("orphan_rows")))
     children = [(f"{ct}.{cc}", f"{pt}.{pk}") for ct, cc, pt, pk in references]
     spark = counted.sparkSession
     all_children = spark.createDataFrame(children, "child string, parent string")
-    return (all_children.join(totals.drop("parent"), "child", "left")
-            .join(bad, "child", "left")
+    return (all_children.join(totals, "child", "left")
             .select("child", "parent",
                     F.coalesce("child_rows", F.lit(0)).cast("long").alias("child_rows"),
                     F.coalesce("orphan_values", F.lit(0)).cast("long").alias("orphan_values"),
@@ -119,31 +122,23 @@ def store_sales_rules() -> dict[str, tuple[list[str], Column]]:
     }
 
 
-def rule_outcomes(df: DataFrame, rules: dict[str, tuple[list[str], Column]]) -> DataFrame:
-    """One row per (input row, rule it could be checked on): all columns, rule, failed.
+def quarantine_failures(df: DataFrame, rules: dict[str, tuple[list[str], Column]],
+                        quarantine_path: str) -> DataFrame:
+    """Write each failing row with the rule it breaks; report rule, rows_checked, rows_failed.
 
-    Built with one ``explode`` of an array of (rule, outcome) structs, where
-    the outcome is NULL when a term is missing; the comparison is exact on
-    decimal values.
+    A rule is checked on rows where all its terms are non-NULL; comparisons are
+    exact on decimal values.  The counts are observed while the failing rows
+    are written, so the input is computed once and only failing rows multiply.
     """
-    items = []
-    for name, (terms, failed) in rules.items():
-        present = None
-        for t in terms:
-            present = F.col(t).isNotNull() if present is None else present & F.col(t).isNotNull()
-        items.append(F.struct(F.lit(name).alias("rule"),
-                              F.when(present, failed).alias("failed")))
-    return (df.select("*", F.explode(F.array(*items)).alias("_r"))
-            .select(*df.columns, F.col("_r.rule").alias("rule"), F.col("_r.failed").alias("failed"))
-            .where(F.col("failed").isNotNull()))
-
-
-def rule_report(outcomes: DataFrame, rules) -> DataFrame:
-    """rule, rows_checked, rows_failed - every rule listed, even with no rows."""
-    counts = (outcomes.groupBy("rule")
-              .agg(F.count(F.lit(1)).cast("long").alias("rows_checked"),
-                   F.count_if(F.col("failed")).cast("long").alias("rows_failed")))
-    names = outcomes.sparkSession.createDataFrame([(r,) for r in rules], "rule string")
-    return (names.join(counts, "rule", "left")
-            .select("rule", F.coalesce("rows_checked", F.lit(0)).cast("long").alias("rows_checked"),
-                    F.coalesce("rows_failed", F.lit(0)).cast("long").alias("rows_failed")))
+    counts, broken, measures = Observation(), [], []
+    for i, (name, (terms, failed)) in enumerate(rules.items()):
+        outcome = F.when(reduce(and_, [F.col(t).isNotNull() for t in terms]), failed)
+        broken.append(F.when(outcome, F.lit(name)))
+        measures += [F.count(outcome).alias(f"checked{i}"), F.count_if(outcome).alias(f"failed{i}")]
+    (df.observe(counts, *measures)
+     .select("*", F.explode(F.array_compact(F.array(*broken))).alias("rule"))
+     .write.mode("overwrite").parquet(quarantine_path))
+    found = counts.get
+    return df.sparkSession.createDataFrame(
+        [(name, found[f"checked{i}"], found[f"failed{i}"]) for i, name in enumerate(rules)],
+        "rule string, rows_checked bigint, rows_failed bigint")

@@ -8,6 +8,9 @@ measures exactly in one aggregation pass per table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DateType, MapType,
@@ -23,6 +26,18 @@ def statistic_columns(df: DataFrame) -> list[str]:
             and not isinstance(f.dataType, (ArrayType, MapType, StructType))]
 
 
+@contextmanager
+def distinct_count_error(spark: SparkSession, error: float = 0.02) -> Iterator[None]:
+    """Gather the distinct counts of column statistics with this relative standard deviation."""
+    key = "spark.sql.statistics.ndv.maxError"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(error))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def analyze_table(spark: SparkSession, table: str, columns: bool = True) -> None:
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
     if columns:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.sources.tables import CSV_OPTIONS
+from shelfwise.sources.tables import CSV_OPTIONS, escape_null_marks
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", overwrite: bool = True,
@@ -27,6 +27,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", overwrite: bool
     caps file size inside large partitions; it is not combined with
     ``cluster``, whose point is one file per partition.
     """
+    if fmt == "csv":
+        df = escape_null_marks(df)
     out = df
     tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
                 df.sparkSession.sparkContext.defaultParallelism)

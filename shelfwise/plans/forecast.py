@@ -14,7 +14,8 @@ aggregations:
 * forecast(item, store, h) = level x season(store, month of the h-th week
   after the last week of history), for h = 1..horizon.
 
-Only pairs that sold in the trailing window are forecast.  Week 0 starts on
+History ends with its last complete week; sales after it are left out.  Only
+pairs that sold in the trailing window are forecast.  Week 0 starts on
 1998-01-01 (date key 2450815).
 """
 
@@ -32,7 +33,8 @@ WEEK0_KEY = 2450815
 def weekly_units(store_sales: DataFrame) -> DataFrame:
     week = F.floor((F.col("ss_sold_date_sk") - WEEK0_KEY) / 7).cast("int")
     return (store_sales.groupBy("ss_store_sk", "ss_item_sk", week.alias("week"))
-            .agg(F.sum("ss_quantity").cast("long").alias("units")))
+            .agg(F.sum("ss_quantity").cast("long").alias("units"),
+                 F.max("ss_sold_date_sk").alias("last_day")))
 
 
 def week_month(week):
@@ -54,10 +56,10 @@ def seasonal_index(weekly: DataFrame) -> DataFrame:
 def item_demand_forecast(store_sales: DataFrame, horizon: int = 4,
                          level_weeks: int = 13) -> DataFrame:
     weekly = weekly_units(store_sales)
-    last = weekly.agg(F.max("week").alias("last_week"))
+    last = weekly.agg((F.floor((F.max("last_day") + 1 - WEEK0_KEY) / 7) - 1).cast("int").alias("last_week"))
+    weekly = weekly.crossJoin(F.broadcast(last)).where(F.col("week") <= F.col("last_week"))
     season = seasonal_index(weekly)
-    recent = (weekly.crossJoin(F.broadcast(last))
-              .where(F.col("week") > F.col("last_week") - level_weeks)
+    recent = (weekly.where(F.col("week") > F.col("last_week") - level_weeks)
               .withColumn("moy", week_month(F.col("week"))))
     # The seasonal table has one row per store and month, so it grows with the
     # store count; Spark decides from its measured size whether to broadcast.

@@ -10,6 +10,7 @@ delivery: the scale is the delivered customer count over 40,000 per unit.
 
 from __future__ import annotations
 
+import warnings
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,13 @@ from shelfwise.operators import quality
 from shelfwise.operators.dedupe import distinct_rows
 from shelfwise.operators.manifest import file_manifest
 from shelfwise.operators.preview import preview
-from shelfwise.operators.stats import analyze_tables, catalog_column_stats, profile
+from shelfwise.operators.stats import analyze_tables, catalog_column_stats, distinct_count_error, profile
 from shelfwise.operators.writers import files_per_partition, write_table
 from shelfwise.plans import warehouse as wh
-from shelfwise.schema import DELIVERED, DELIVERED_FACTS, DELIVERED_TABLES, TableSpec
+from shelfwise.schema import DELIVERED, DELIVERED_FACTS, DELIVERED_TABLES, GENERATED, TableSpec
 from shelfwise.session import scratch_database, scratch_path
 from shelfwise.sources.generate.registry import check_table_names, generate_table, scaled_row_counts
-from shelfwise.sources.tables import CSV_OPTIONS, delivered_path, read_delivered, read_layout
+from shelfwise.sources.tables import delivered_path, read_csv, read_delivered, read_layout
 
 CUSTOMERS_PER_UNIT = 40_000
 PARTITION_KEYS = {"store_sales": "ss_sold_date_sk", "store_returns": "sr_returned_date_sk",
@@ -84,31 +85,27 @@ COVERAGE = {
 }
 
 
-def uncovered_keys(dimension: DataFrame, key: str, refs: list[DataFrame]) -> DataFrame:
-    """Distinct non-NULL referenced values (column ``v``) with no row in ``dimension``."""
-    values = refs[0]
-    for r in refs[1:]:
-        values = values.unionByName(r)
-    values = values.where(F.col("v").isNotNull()).distinct()
-    return values.join(dimension.select(F.col(key).cast("long").alias("v")), "v", "left_anti")
+def warn_uncovered(spark: SparkSession, root: str, dimension: DataFrame, name: str) -> None:
+    """Warn about delivered columns with keys outside the generated dimension.
 
+    The dimension's keys are gapless, so the smallest and largest key in use
+    decide; each delivered table is scanned once for them.
+    """
+    key, refs = COVERAGE[name]
+    low, high = dimension.agg(F.min(key), F.max(key)).first()
+    for table in dict.fromkeys(t for t, _ in refs):
+        columns = [c for t, c in refs if t == table]
+        used = read_delivered(spark, root, table).agg(
+            *[f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max)]).first()
+        for c in columns:
+            if used[f"min_{c}"] is not None and (used[f"min_{c}"] < low or used[f"max_{c}"] > high):
+                warnings.warn(f"generated {name} lacks keys that {table}.{c} uses: it covers {low} to {high}")
 
-def covering_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Generate a fixed-size dimension and check it covers the delivery's keys.
 
-    Every value the delivered tables use for this dimension is looked up in
-    the generated rows (one distinct and one anti join, both Spark jobs); a
-    value without a row is reported as a warning, and the generated table is
-    returned unchanged.
-    """
-    import warnings
+def covering_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Generate a fixed-size dimension and check that it covers the delivery's keys."""
     dim = generate_table(spark, name, scale_of_delivery(spark, root))
-    key, refs = COVERAGE[name]
-    frames = [read_delivered(spark, root, t).select(F.col(c).cast("long").alias("v"))
-              for t, c in refs]
-    missing = [r[0] for r in uncovered_keys(dim, key, frames).limit(10).collect()]
-    if missing:
-        warnings.warn(f"generated {name} lacks keys used by the delivery, e.g. {missing}")
+    warn_uncovered(spark, root, dim, name)
     return dim
 
 
@@ -121,28 +118,10 @@ def _covering(name: str):
 
 
 def run_gen_income_band(spark: SparkSession, root: str) -> DataFrame:
-    """Generate income bands and check they cover the bands of the delivery's households.
-
-    The delivered household keys are resolved through the generated
-    household dimension to their income band, which must exist.
-    """
-    import warnings
+    """Generate income bands and check the delivery's households, which refer to them."""
     sf = scale_of_delivery(spark, root)
-    bands = generate_table(spark, "income_band", sf)
-    households = generate_table(spark, "household_demographics", sf)
-    _, refs = COVERAGE["household_demographics"]
-    used = None
-    for t, c in refs:
-        v = read_delivered(spark, root, t).select(F.col(c).cast("long").alias("hd"))
-        used = v if used is None else used.unionByName(v)
-    used = used.where(F.col("hd").isNotNull()).distinct()
-    band_refs = households.join(used, households.hd_demo_sk == used.hd).select(
-        F.col("hd_income_band_sk").cast("long").alias("v"))
-    missing = [r[0] for r in uncovered_keys(bands, "ib_income_band_sk", [band_refs])
-               .limit(10).collect()]
-    if missing:
-        warnings.warn(f"generated income_band lacks bands used by the delivery, e.g. {missing}")
-    return bands
+    warn_uncovered(spark, root, generate_table(spark, "household_demographics", sf), "household_demographics")
+    return generate_table(spark, "income_band", sf)
 
 
 run_gen_store_sales = _gen("store_sales")
@@ -189,7 +168,7 @@ def generate_and_write(spark: SparkSession, target: str, sf: float, tables, seed
     names = check_table_names(tables)
     for name in names:
         write_table(generate_table(spark, name, sf, seed, partitions), f"{target}/{name}", fmt)
-    return _union([spark.read.format(fmt).load(f"{target}/{n}")
+    return _union([read_layout(spark, f"{target}/{n}", GENERATED[n], fmt)
                    .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
                    .select(F.lit(n).alias("table_name"), "row_count") for n in names])
 
@@ -273,7 +252,7 @@ def run_export_csv_portable(spark: SparkSession, root: str) -> DataFrame:
     item = read_delivered(spark, root, "item")
     export_portable_csv(item, path)
     schema = dates_to_string(decimals_to_double(item)).schema
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return read_csv(spark, path, schema)
 
 
 # ---------------------------------------------------------------------------
@@ -297,7 +276,8 @@ def run_catalog_temp_views(spark: SparkSession, root: str) -> DataFrame:
 
 def analyze_and_profile(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
     """Store table and column statistics, and report the exact measures."""
-    wh.run_concurrently([partial(analyze_tables, spark, database, [t], True) for t in tables], 4)
+    with distinct_count_error(spark):
+        wh.run_concurrently([partial(analyze_tables, spark, database, [t], True) for t in tables], 4)
     return _union([profile(spark.table(f"`{database}`.`{t}`"), t) for t in tables])
 
 
@@ -313,7 +293,8 @@ def run_approx_column_stats(spark: SparkSession, root: str) -> DataFrame:
     names = ["store_sales", "shopper"]
     cat.publish_tables(spark, db, _delivered_paths(root, names), DELIVERED,
                        location=scratch_path(spark, "colstats-db"), make_current=False)
-    analyze_tables(spark, db, names, columns=True)
+    with distinct_count_error(spark):
+        analyze_tables(spark, db, names, columns=True)
     return _union([catalog_column_stats(spark, f"`{db}`.`{t}`", t) for t in names])
 
 
@@ -337,7 +318,7 @@ def run_convert_in_place(spark: SparkSession, root: str) -> DataFrame:
 def run_convert_partitioned(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "convert-part")
     write_table(read_delivered(spark, root, "web_returns"), path,
-                partition_by="wr_returned_date_sk", cluster=True)
+                partition_by="wr_returned_date_sk")
     m = file_manifest(spark, path, DELIVERED["web_returns"], partition_column="wr_returned_date_sk")
     return m.select("file_path", "partition_value", "file_size", "row_count")
 
@@ -362,7 +343,7 @@ def reregister_tables(spark: SparkSession, database: str, tables: list[str]) ->
 
 def convert_database(spark: SparkSession, database: str, tables: dict[str, TableSpec],
                      exclude=("catalog_returns",)) -> DataFrame:
-    """Manifest every table of ``database`` in place, re-register it, reconcile counts.
+    """Manifest every table of ``database`` in place, re-register and analyze it, reconcile counts.
 
     Returns all manifests together (table_name, file_path, file_size,
     row_count, partition_value as text).  Raises if a table's summed
@@ -390,6 +371,9 @@ def convert_database(spark: SparkSession, database: str, tables: dict[str, Table
         manifests.append(results[name].select(F.lit(name).alias("table_name"), "file_path",
                                               "file_size", "row_count",
                                               pv.alias("partition_value")))
+    # A recreated entry has no statistics.
+    with distinct_count_error(spark):
+        wh.run_concurrently([partial(analyze_tables, spark, database, [t[0]]) for t in todo], 4)
     report = _union(manifests)
     sums = {r[0]: r[1] for r in report.groupBy("table_name").agg(F.sum("row_count")).collect()}
     for name, total in sums.items():
@@ -405,7 +389,7 @@ def run_convert_warehouse(spark: SparkSession, root: str) -> DataFrame:
     parts = {name: (PARTITION_KEYS.get(name) if name in ("store_returns", "web_returns") else None)
              for name in DELIVERED_TABLES}
     wh.run_concurrently([partial(write_table, read_delivered(spark, root, name), f"{base}/{name}",
-                                 partition_by=parts[name], cluster=bool(parts[name]))
+                                 partition_by=parts[name])
                          for name in DELIVERED_TABLES], 4)
     db = scratch_database("convert")
     cat.publish_tables(spark, db, {n: f"{base}/{n}" for n in DELIVERED_TABLES}, DELIVERED,
@@ -428,9 +412,9 @@ def load_partitioned(spark: SparkSession, df: DataFrame, table: str, path: str,
     """
     key = PARTITION_KEYS[table]
     spec = DELIVERED[table]
-    distinct = distinct_rows(df, table)
-    distinct.where(F.col(key).isNull()).write.mode("overwrite").parquet(quarantine_path)
-    write_table(distinct.where(F.col(key).isNotNull()), path, partition_by=key)
+    undated = distinct_rows(df.where(F.col(key).isNull()), table)  # copies share their date
+    undated.write.mode("overwrite").parquet(quarantine_path)
+    write_table(distinct_rows(df.where(F.col(key).isNotNull()), table), path, partition_by=key)
     cat.rebuild_database(spark, database, f"{path}_database")
     cat.register_external_table(spark, database, table, path, spec, "parquet", key)
     return spark.table(f"`{database}`.`{table}`").select(*spec.columns)
@@ -466,10 +450,12 @@ def run_dedupe_fact_deliveries(spark: SparkSession, root: str) -> DataFrame:
 def run_quarantine_orphan_returns(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "orphans")
     returns = distinct_rows(read_delivered(spark, root, "store_returns"), "store_returns")
-    kept, orphans = quality.split_orphan_returns(returns, read_delivered(spark, root, "store_sales"))
+    _, orphans = quality.split_orphan_returns(returns, read_delivered(spark, root, "store_sales"))
     orphans.write.mode("overwrite").parquet(f"{base}/store_returns_quarantine")
-    kept.write.mode("overwrite").parquet(f"{base}/store_returns")
-    return read_layout(spark, f"{base}/store_returns_quarantine", DELIVERED["store_returns"])
+    orphans = read_layout(spark, f"{base}/store_returns_quarantine", DELIVERED["store_returns"])
+    kept = returns.join(orphans, ["sr_ticket_number", "sr_item_sk"], "left_anti")
+    kept.select(*returns.columns).write.mode("overwrite").parquet(f"{base}/store_returns")
+    return orphans
 
 
 def run_referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
@@ -479,10 +465,7 @@ def run_referential_integrity_report(spark: SparkSession, root: str) -> DataFram
 
 def validate_sales(df: DataFrame, quarantine_path: str) -> DataFrame:
     """Check pricing rules, write failing rows with their rule, and report per rule."""
-    rules = quality.store_sales_rules()
-    outcomes = quality.rule_outcomes(df, rules)
-    outcomes.where(F.col("failed")).drop("failed").write.mode("overwrite").parquet(quarantine_path)
-    return quality.rule_report(outcomes, rules)
+    return quality.quarantine_failures(df, quality.store_sales_rules(), quarantine_path)
 
 
 def run_validate_store_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -496,7 +479,6 @@ def run_validate_store_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def written_tables(spark: SparkSession, dataset: str, tables: list[str]) -> DataFrame:
     """Rows and data files of each table directory under ``dataset``."""
-    from shelfwise.schema import GENERATED
     return _union([spark.read.schema(GENERATED[t].schema).parquet(f"{dataset}/{t}")
                    .agg(F.count(F.lit(1)).cast("long").alias("row_count"),
                         F.count_distinct(F.col("_metadata.file_path")).cast("long")
@@ -531,7 +513,8 @@ def run_stats_columns(spark: SparkSession, root: str) -> DataFrame:
     names = list(DELIVERED_TABLES)
     cat.publish_tables(spark, db, _delivered_paths(root, names), DELIVERED,
                        location=scratch_path(spark, "allcolstats-db"), make_current=False)
-    analyze_tables(spark, db, names, columns=True)
+    with distinct_count_error(spark):
+        analyze_tables(spark, db, names, columns=True)
     return _union([catalog_column_stats(spark, f"`{db}`.`{t}`", t) for t in names])
 
 
@@ -552,7 +535,7 @@ def run_catalog_discover_partitions(spark: SparkSession, root: str) -> DataFrame
     base = scratch_path(spark, "discover")
     for name in DELIVERED_FACTS:
         write_table(read_delivered(spark, root, name), f"{base}/{name}",
-                    partition_by=PARTITION_KEYS[name], cluster=True)
+                    partition_by=PARTITION_KEYS[name])
     db = scratch_database("discover")
     cat.publish_tables(spark, db, {n: f"{base}/{n}" for n in DELIVERED_FACTS}, DELIVERED,
                        partition_columns=PARTITION_KEYS, location=f"{base}/_database",

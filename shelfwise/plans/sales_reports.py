@@ -457,7 +457,8 @@ def channel_location_profit(store_sales: DataFrame, store_returns: DataFrame,
     sites = web_sales_all.select(F.col("ws_order_number").alias("o"),
                                  F.col("ws_item_sk").alias("i"), "ws_web_site_sk")
     wr = web_returns.join(sites, (web_returns.wr_order_number == sites.o)
-                          & (web_returns.wr_item_sk == sites.i))
+                          & (web_returns.wr_item_sk == sites.i)) \
+        .dropDuplicates(["wr_order_number", "wr_item_sk"])  # the sales may hold copies
     web = combine("web",
                   side(web_sales, "ws_web_site_sk", "ws_ext_sales_price", "ws_net_profit"),
                   rside(wr, "ws_web_site_sk", "wr_return_amt", "wr_net_loss"))
@@ -484,8 +485,7 @@ def run_channel_location_profit(spark: SparkSession, root: str, first_key: int =
     wr = distinct_fact(spark, root, "web_returns",
                        ["wr_returned_date_sk", "wr_return_amt", "wr_net_loss"],
                        F.col("wr_returned_date_sk").between(first_key, last_key))
-    ws_all = distinct_fact(spark, root, "web_sales", ["ws_web_site_sk"])
-    return channel_location_profit(ss, sr, ws, wr, ws_all)
+    return channel_location_profit(ss, sr, ws, wr, read_delivered(spark, root, "web_sales"))
 
 
 CHANNEL_LOCATION_PROFIT_SQL = """
@@ -527,19 +527,24 @@ def weekly_store_sales_trend(store_sales: DataFrame) -> DataFrame:
     Weeks start on 1998-01-01 (date key 2450815) and run seven days.  The
     previous week's revenue is that of the calendar week immediately before
     (NULL when the store sold nothing then); change_pct is 100 x (revenue -
-    previous) / previous, NULL when either is NULL or the previous is 0.
+    previous) / previous, NULL when either is NULL or the previous is 0, and in
+    a last week that the history covers only in part.
     The lag runs over one store's weeks, a series bounded by the calendar.
     """
     week = F.floor((F.col("ss_sold_date_sk") - WEEK0_KEY) / 7).cast("int")
     weekly = (store_sales.groupBy("ss_store_sk", week.alias("week"))
               .agg(F.count(F.lit(1)).cast("long").alias("lines"),
                    dec(F.sum("ss_ext_sales_price")).alias("revenue"),
-                   dec(F.sum("ss_net_profit")).alias("net_profit")))
+                   dec(F.sum("ss_net_profit")).alias("net_profit"),
+                   F.max("ss_sold_date_sk").alias("last_day")))
+    end = weekly.agg(F.max("last_day").alias("end"))
+    weekly = weekly.crossJoin(F.broadcast(end))  # one row
     w = Window.partitionBy("ss_store_sk").orderBy("week")
     prev = F.when(F.lag("week").over(w) == F.col("week") - 1, F.lag("revenue").over(w))
     out = weekly.withColumn("prev_week_revenue", prev)
     p, r = F.col("prev_week_revenue"), F.col("revenue")
-    change = F.when(p.isNull() | r.isNull() | (p == 0), F.lit(None).cast("double")) \
+    partial = F.col("end") < WEEK0_KEY + F.col("week") * 7 + 6
+    change = F.when(p.isNull() | r.isNull() | (p == 0) | partial, F.lit(None).cast("double")) \
         .otherwise(F.lit(100.0) * (r - p).cast("double") / p.cast("double"))
     from shelfwise.functions.dates import key_to_date
     return out.select("ss_store_sk", key_to_date(F.lit(WEEK0_KEY) + F.col("week") * 7)
@@ -562,7 +567,9 @@ WITH w AS (SELECT ss_store_sk, CAST(floor((ss_sold_date_sk - 2450815) / 7) AS IN
 SELECT a.ss_store_sk, DATE '1998-01-01' + a.week * 7 AS week_start, CAST(a.lines AS BIGINT) AS lines,
        CAST(a.revenue AS DECIMAL(17,2)) AS revenue, CAST(a.net_profit AS DECIMAL(17,2)) AS net_profit,
        CAST(b.revenue AS DECIMAL(17,2)) AS prev_week_revenue,
-       CASE WHEN b.revenue IS NULL OR a.revenue IS NULL OR b.revenue = 0 THEN NULL
+       CASE WHEN b.revenue IS NULL OR a.revenue IS NULL OR b.revenue = 0
+                 OR 2450815 + a.week * 7 + 6 > (SELECT MAX(ss_sold_date_sk) FROM store_sales
+                                                WHERE ss_store_sk IS NOT NULL) THEN NULL
             ELSE 100.0 * CAST(a.revenue - b.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) END AS change_pct
 FROM w a LEFT JOIN w b ON a.ss_store_sk = b.ss_store_sk AND b.week = a.week - 1
 """

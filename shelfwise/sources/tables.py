@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from shelfwise.schema import DELIVERED, TableSpec
 
 # Options that make delimited text round-trip exactly: NULL is spelled with
-# the Unicode "symbol for null" (U+2400), which ordinary text does not hold,
-# so it stays distinct from the empty string (written as ""); white space is
-# kept; values may hold the delimiter, quotes or line breaks.
+# the Unicode "symbol for null" (U+2400), so it stays distinct from the empty
+# string (written as ""); white space is kept; values may hold the delimiter,
+# quotes or line breaks.
+NULL_MARK = "\u2400"
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "\u2400",
+    "nullValue": NULL_MARK,
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -22,6 +25,23 @@ CSV_OPTIONS = {
 }
 
 
+def _replace_in_strings(df: DataFrame, pattern: str, by: str) -> DataFrame:
+    return df.select(*[F.regexp_replace(F.col(f"`{f.name}`"), pattern, by).alias(f.name)
+                       if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+                       for f in df.schema.fields])
+
+
+def escape_null_marks(df: DataFrame) -> DataFrame:
+    """Lengthen text made only of null marks by one, so that delimited text keeps it apart from NULL."""
+    return _replace_in_strings(df, f"^({NULL_MARK}+)\\z", f"$1{NULL_MARK}")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Delimited text as :func:`shelfwise.operators.writers.write_table` writes it."""
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return _replace_in_strings(df, f"^{NULL_MARK}({NULL_MARK}+)\\z", "$1")
+
+
 def delivered_path(root: str, name: str) -> str:
     """Path of a delivered table: one Parquet file or directory per table."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -40,7 +60,6 @@ def read_layout(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "par
     otherwise move to the end; passing the full schema and reselecting keeps
     the declared position and type.
     """
-    reader = spark.read.schema(spec.schema).format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
-    return reader.load(path).select(*spec.columns)
+        return read_csv(spark, path, spec.schema).select(*spec.columns)
+    return spark.read.schema(spec.schema).format(fmt).load(path).select(*spec.columns)

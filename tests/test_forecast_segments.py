@@ -21,8 +21,9 @@ def test_forecast_level_and_season_match_brute_force(spark, sf01):
     def moy(week):
         return (dt.date(1998, 1, 1) + dt.timedelta(days=7 * int(week))).month
 
+    last = int(ss.ss_sold_date_sk.max() + 1 - WEEK0_KEY) // 7 - 1  # the last complete week
+    ss = ss[ss.week <= last]
     weekly = ss.groupby(["ss_store_sk", "ss_item_sk", "week"]).ss_quantity.sum().reset_index()
-    last = weekly.week.max()
     store_week = weekly.groupby(["ss_store_sk", "week"]).ss_quantity.sum().reset_index()
     store_week["moy"] = store_week.week.map(moy)
     store_mean = store_week.groupby("ss_store_sk").ss_quantity.mean().to_dict()
@@ -109,3 +110,13 @@ def test_forecast_held_out_accuracy(spark, sf01):
                    F.sqrt(F.avg(F.pow(F.col("actual"), 2))).alias("zero")).first()
     assert r.forecast_units < r.zero
     assert r.forecast_units <= r.mean13
+
+
+def test_forecast_ignores_an_unfinished_week(spark):
+    from shelfwise.plans.forecast import item_demand_forecast
+    # Made-up sales of 5 units a day over 20 weeks, then two days of the next week.
+    days = [(1, 7, WEEK0_KEY + d, 5) for d in range(142)]
+    schema = "ss_store_sk long, ss_item_sk long, ss_sold_date_sk long, ss_quantity int"
+    whole, cut = (sorted(map(tuple, item_demand_forecast(spark.createDataFrame(x, schema)).collect()))
+                  for x in (days, days[:140]))
+    assert whole == cut and len(whole) == 4 and whole[0][4] == 35.0

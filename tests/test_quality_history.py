@@ -1,6 +1,7 @@
 """Integrity, validation, de-duplication, identity resolution and history maintenance."""
 
 import decimal
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def test_orphans_split_returns(spark, odd):
     assert orphans.count() == expect
 
 
-def test_validation_counts_and_quarantine(spark, sf001):
+def test_validation_counts_and_quarantine(spark, sf001, tmp_path):
     ss = read_delivered(spark, sf001, "store_sales")
     # Made-up broken lines: one with a wrong extended price, one with quantity 0.
     bad = ss.limit(2).withColumn("ss_ticket_number", F.col("ss_ticket_number") + 10**9)
@@ -49,12 +50,19 @@ def test_validation_counts_and_quarantine(spark, sf001):
                          .otherwise(F.col("ss_ext_sales_price")).cast("decimal(7,2)"))
     df = ss.unionByName(bad.withColumn("ss_quantity", F.lit(0)))
     rules = quality.store_sales_rules()
-    out = quality.rule_outcomes(df, rules)
-    report = {r[0]: (r[1], r[2]) for r in quality.rule_report(out, rules).collect()}
+    path = str(tmp_path / "failing")
+    report = {r[0]: (r[1], r[2]) for r in quality.quarantine_failures(df, rules, path).collect()}
     assert len(report) == 9
     assert report["quantity_range"][1] == 2
-    clean = {r[0]: r[2] for r in quality.rule_report(quality.rule_outcomes(ss, rules), rules).collect()}
-    assert all(v == 0 for v in clean.values())
+    broken = Counter()
+    for name, (terms, failed) in rules.items():
+        checked = df.where(" AND ".join(f"{t} IS NOT NULL" for t in terms))
+        lines = checked.where(failed).collect()
+        assert report[name] == (checked.count(), len(lines))
+        broken.update((*r, name) for r in lines)
+    assert Counter(map(tuple, spark.read.parquet(path).collect())) == broken and len(broken) > 2
+    clean = quality.quarantine_failures(ss, rules, str(tmp_path / "none")).collect()
+    assert all(r.rows_failed == 0 for r in clean)
 
 
 def test_dedupe_is_idempotent(spark, odd):

@@ -42,3 +42,14 @@ def test_report_matches_sql(spark, request, which, fn, sql):
 def test_filters_reach_the_scan(spark, sf01):
     plan = sr.run_top_items_per_store(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "ss_sold_date_sk" in plan
+
+
+def test_pairs_of_a_large_ticket_meet_once_in_blocks(spark):
+    from itertools import combinations
+
+    from shelfwise.plans.baskets import ticket_pairs
+    # Made-up tickets: one with 60 items, cut into blocks of 7, and small ones.
+    tickets = {1: range(60), 2: [3, 5], 3: [5], 4: range(8)}
+    rows = spark.createDataFrame([(t, i) for t, items in tickets.items() for i in items], "ticket long, item long")
+    got = sorted(map(tuple, ticket_pairs(rows, 7).collect()))
+    assert got == sorted(p for items in tickets.values() for p in combinations(items, 2))

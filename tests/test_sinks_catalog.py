@@ -13,7 +13,7 @@ from shelfwise.operators import catalog as cat
 from shelfwise.operators.manifest import file_manifest
 from shelfwise.operators.preview import preview
 from shelfwise.operators.stats import analyze_tables, catalog_column_stats, profile
-from shelfwise.operators.writers import files_per_partition, write_table
+from shelfwise.operators.writers import files_per_partition, write_bucketed, write_table
 from shelfwise.schema import DELIVERED, TableSpec
 from shelfwise.sources.tables import read_delivered, read_layout
 from tests.compare import assert_same_rows
@@ -30,6 +30,8 @@ EDGE_ROWS = [
     (5, 'quote " and, comma', decimal.Decimal("0.00"), dt.date(2003, 1, 2), 2452642),
     (6, "line\nbreak|pipe", decimal.Decimal("12.34"), dt.date(2001, 12, 31), 2452275),
     (7, "Zoë Muñoz ÅÄÖ", decimal.Decimal("7.00"), dt.date(1970, 1, 1), 2452275),
+    (9, "\u2400", decimal.Decimal("1.00"), None, 2451239),
+    (10, "\u2400\u2400", None, None, 2451239),
     (8, "\\N", decimal.Decimal("3.33"), dt.date(1999, 3, 1), 2451239),
 ]
 
@@ -58,7 +60,7 @@ def test_partitioned_has_null_partition_and_clustered_one_file(spark, edge, targ
     names = sorted(os.listdir(target))
     assert "dk=__HIVE_DEFAULT_PARTITION__" in names
     counts = {r[0]: (r[1], r[2]) for r in files_per_partition(spark, target, SPEC.schema, "dk").collect()}
-    assert counts[None] == (2, 1) and counts[2451239] == (3, 1) and all(v[1] == 1 for v in counts.values())
+    assert counts[None] == (2, 1) and counts[2451239] == (5, 1) and all(v[1] == 1 for v in counts.values())
 
 
 def test_overwrite_replaces_and_ignore_keeps(spark, edge, target):
@@ -76,8 +78,8 @@ def test_type_switches(spark, edge):
     s = dates_to_string(edge)
     assert dict(s.dtypes)["d"] == "string"
     assert s.where("k = 1").first().d == "1999-03-01" and s.where("k = 2").first().d is None
-    assert drop_null_partition(edge, "dk").count() == 6
-    assert drop_null_partition(edge.drop("dk"), "dk").count() == 8
+    assert drop_null_partition(edge, "dk").count() == 8
+    assert drop_null_partition(edge.drop("dk"), "dk").count() == 10
 
 
 def test_publish_reregister_and_preview(spark, sf001, tmp_path):
@@ -180,3 +182,27 @@ def test_profile_matches_sql_for_every_column(spark, odd, table):
         r = got[c]
         assert (r.row_count, r.null_count, r.distinct_count, r.max_length) == (rows, nulls, distinct, ln), c
         assert (r.min_value, r.max_value) == (lo, hi), c
+
+
+def test_manifest_lists_files_without_rows(spark, edge, target):
+    edge.where("k = 1").coalesce(1).write.parquet(target)
+    edge.where("k > 99").coalesce(1).write.mode("append").parquet(target)
+    got = file_manifest(spark, target, SPEC, bound_column="dk").collect()
+    assert sorted((r.row_count, r.min_dk) for r in got if r.row_count) == [(1, 2451239)]
+    names = [n for n in os.listdir(target) if n.endswith(".parquet")]
+    assert sorted(os.path.basename(r.file_path) for r in got) == sorted(names) and len(names) == 2
+    assert all(r.file_size == os.path.getsize(os.path.join(target, os.path.basename(r.file_path))) for r in got)
+
+
+def test_reregistering_keeps_format_options_and_buckets(spark, edge, target):
+    db = f"r_{uuid.uuid4().hex[:8]}"
+    cat.rebuild_database(spark, db, f"{target}/_db")
+    write_table(edge, f"{target}/text", "csv")
+    cat.register_external_table(spark, db, "text", f"{target}/text", SPEC, "csv")
+    write_bucketed(edge, f"`{db}`.bucketed", f"{target}/bucketed", ["k"], 3)
+    for name in ("text", "bucketed"):
+        before = spark.sql(f"SHOW CREATE TABLE `{db}`.{name}").first()[0]
+        assert cat.reregister_table(spark, f"`{db}`.{name}") == "reregistered"
+        assert spark.sql(f"SHOW CREATE TABLE `{db}`.{name}").first()[0] == before
+        assert spark.table(f"`{db}`.{name}").count() == len(EDGE_ROWS)
+    assert "INTO 3 BUCKETS" in before
