@@ -73,3 +73,8 @@ def write_bucketed(df: DataFrame, table: str, path: str, keys: list[str], bucket
     (df.repartition(buckets, *cols).write.mode("overwrite" if overwrite else "ignore")
      .format(fmt).bucketBy(buckets, *keys).sortBy(*keys).option("path", path)
      .saveAsTable(table))
+
+
+def save_external(df: DataFrame, database: str, table: str, path: str) -> None:
+    """Save ``df`` under ``path`` and as an external table of an existing database, replacing both."""
+    df.write.mode("overwrite").option("path", path).saveAsTable(f"`{database}`.`{table}`")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import key_month, year_bounds
@@ -116,3 +116,45 @@ FROM i a JOIN i b ON a.inv_warehouse_sk = b.inv_warehouse_sk AND a.inv_item_sk =
                  AND b.inv_date_sk = a.inv_date_sk - 7
 WHERE a.inv_quantity_on_hand = 0 AND b.inv_quantity_on_hand > 0
 """
+
+
+def orders_above_stock(orders: DataFrame, stock: DataFrame) -> DataFrame:
+    """Web order lines that asked for more than their warehouse held at its latest reading.
+
+    The latest reading on or before a day is found once for each item, warehouse
+    and day with orders, so a running look-back covers days, never single orders;
+    the lines then join their day's reading.
+    """
+    ordered = orders.where(F.col("ws_sold_date_sk").isNotNull() & F.col("ws_warehouse_sk").isNotNull()
+                           & F.col("ws_quantity").isNotNull())
+    place = [F.col("inv_item_sk").alias("item"), F.col("inv_warehouse_sk").alias("place")]
+    readings = stock.where(F.col("inv_quantity_on_hand").isNotNull()).select(
+        *place, F.col("inv_date_sk").alias("day"),
+        F.struct("inv_date_sk", F.col("inv_quantity_on_hand").alias("on_hand")).alias("reading"))
+    days = ordered.select("ws_item_sk", "ws_warehouse_sk", "ws_sold_date_sk",
+                          F.lit(None).cast(readings.schema["reading"].dataType))
+    back = Window.partitionBy("item", "place").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    latest = (readings.union(days).groupBy("item", "place", "day").agg(F.max("reading").alias("reading"))
+              .withColumn("reading", F.last("reading", ignorenulls=True).over(back))
+              .where(F.col("reading").isNotNull()))
+    return (ordered.join(latest, (F.col("ws_item_sk") == F.col("item")) & (F.col("ws_warehouse_sk") == F.col("place"))
+                         & (F.col("ws_sold_date_sk") == F.col("day")))
+            .where(F.col("ws_quantity") > F.col("reading.on_hand"))
+            .select("ws_order_number", "ws_item_sk", "ws_warehouse_sk", "ws_sold_date_sk", "ws_quantity",
+                    "reading.inv_date_sk", "reading.on_hand",
+                    (F.col("ws_quantity") - F.col("reading.on_hand")).alias("shortfall")))
+
+
+def run_web_orders_above_stock(spark: SparkSession, root: str) -> DataFrame:
+    orders = distinct_fact(spark, root, "web_sales", ["ws_warehouse_sk", "ws_sold_date_sk", "ws_quantity"])
+    return orders_above_stock(orders, read_delivered(spark, root, "inventory"))
+
+
+WEB_ORDERS_ABOVE_STOCK_SQL = """
+SELECT ws_order_number, ws_item_sk, ws_warehouse_sk, ws_sold_date_sk, ws_quantity, inv_date_sk,
+       inv_quantity_on_hand AS on_hand, ws_quantity - inv_quantity_on_hand AS shortfall
+FROM (SELECT DISTINCT * FROM web_sales WHERE ws_quantity IS NOT NULL)
+ASOF JOIN (SELECT DISTINCT * FROM inventory WHERE inv_quantity_on_hand IS NOT NULL)
+  ON ws_item_sk = inv_item_sk AND ws_warehouse_sk = inv_warehouse_sk AND ws_sold_date_sk >= inv_date_sk
+WHERE ws_quantity > inv_quantity_on_hand
+"""

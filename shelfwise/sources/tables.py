@@ -42,14 +42,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return _replace_in_strings(df, f"^{NULL_MARK}({NULL_MARK}+)\\z", "$1")
 
 
+# A root of this form names a catalog database instead of a folder.
+DATABASE_ROOT = "database:"
+
+
 def delivered_path(root: str, name: str) -> str:
     """Path of a delivered table: one Parquet file or directory per table."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_delivered(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A delivered table with its declared column names, order and types."""
+    """A delivered table with its declared column names, order and types.
+
+    ``root`` is the folder that holds the tables, or ``database:<name>`` for
+    tables published in the catalog, whose statistics then guide the planner.
+    """
     spec = DELIVERED[name]
+    if root.startswith(DATABASE_ROOT):
+        return spark.table(f"`{root.removeprefix(DATABASE_ROOT)}`.`{name}`").select(*spec.columns)
     return spark.read.schema(spec.schema).parquet(delivered_path(root, name))
 
 
