@@ -130,5 +130,7 @@ def run_build_session_views(spark: SparkSession, root: str) -> DataFrame:
 
 def run_convert_built_warehouse(spark: SparkSession, root: str) -> DataFrame:
     base, sf, prefix = scratch_path(spark, "build-convert"), scale_of_delivery(spark, root), scratch_database("retail")
-    wh.build_warehouse(spark, base, sf, database_prefix=f"{prefix}_")
+    # Conversion gathers column statistics anyway, except for the table it leaves alone.
+    wh.build_warehouse(spark, base, sf, database_prefix=f"{prefix}_", analyze_columns=False)
+    analyze_tables(spark, wh.database_name(f"{prefix}_", sf), ["catalog_returns"], True)
     return convert_built_warehouse(spark, base, sf, f"{prefix}_")

@@ -217,3 +217,41 @@ def test_addresses_describe_one_place(tables):
         assert len(r.ca_zip) == 5 and r.ca_zip.startswith(z) and r.ca_zip.isdigit()
         assert float(r.ca_gmt_offset) == off
         assert r.ca_suite_number is None or r.ca_suite_number.startswith("Suite ")
+
+
+def test_catalog_pages_are_numbered_without_gaps(tables):
+    page = tables["catalog_page"]
+    books = page.groupBy("cp_catalog_number").agg(
+        F.min("cp_catalog_page_number").alias("first"), F.max("cp_catalog_page_number").alias("last"),
+        F.count_distinct("cp_catalog_page_number").alias("pages"), F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("cp_start_date_sk", "cp_end_date_sk", "cp_type").alias("kinds"))
+    assert books.where("first != 1 OR last != pages OR rows != pages OR kinds > 1 OR cp_catalog_number < 1").count() == 0
+    assert page.where("cp_start_date_sk > cp_end_date_sk OR length(cp_catalog_page_id) != 16").count() == 0
+
+
+def test_promotions_have_valid_ranges_and_flags(tables):
+    promo = tables["promotion"]
+    flags = [c for c in promo.columns if c.startswith("p_channel_") and c != "p_channel_details"]
+    assert len(flags) == 8
+    wrong = " OR ".join(f"{c} NOT IN ('Y', 'N')" for c in [*flags, "p_discount_active"])
+    assert promo.where(f"{wrong} OR p_start_date_sk > p_end_date_sk OR p_cost < 0 OR p_response_target <= 0").count() == 0
+    assert promo.join(tables["item"], F.col("p_item_sk") == F.col("i_item_sk"), "left_anti") \
+        .where("p_item_sk IS NOT NULL").count() == 0
+
+
+def test_ship_modes_and_reasons_are_complete_and_distinct(tables):
+    modes, reasons = tables["ship_mode"].collect(), tables["reason"].collect()
+    assert len({(m.sm_type, m.sm_code, m.sm_carrier) for m in modes}) == len(modes) == 20
+    assert len({r.r_reason_desc for r in reasons}) == len(reasons)
+    assert all(v not in (None, "") for row in [*modes, *reasons] for v in row)
+
+
+def test_web_sites_keep_company_names_and_places(tables):
+    site = tables["web_site"]
+    names = site.where("web_company_name IS NOT NULL").groupBy("web_company_id").agg(
+        F.count_distinct("web_company_name").alias("names"))
+    assert names.where("names > 1 OR web_company_id < 1").count() == 0
+    assert site.where("NOT web_state RLIKE '^[A-Z]{2}$' OR NOT web_zip RLIKE '^[0-9]{5}$' "
+                      "OR web_country != 'United States' OR web_close_date_sk < web_open_date_sk "
+                      "OR web_tax_percentage NOT BETWEEN 0 AND 0.12 "
+                      "OR web_gmt_offset NOT BETWEEN -10 AND -5").count() == 0
