@@ -1,17 +1,19 @@
-"""Approximate nearest neighbours by a permutation index.
-
-Pivots are a bounded sample of the vectors.  Every vector is described by the
-order of its nearest pivots: it is posted, with each pivot's place in that
-order, in the inverted files of those pivots.  A query reads the files of its
-own first pivots, ranks what it finds there by the footrule distance between
-the two orders (the sum of the pivots' moves), and computes true inner products
-only for the best.
-
-Places are kept in steps of eight as thermometer codes, one byte a pivot, so a
-footrule distance is a count of differing bits and a file's postings are bit
-columns.  The index is cut into blocks of rows, the query set into blocks of
-queries, and each pair of blocks is a task: many equal vectors weigh no more
-than others.
+"""Nearest neighbours by a permutation index.
+
+Pivots are a sample of the distinct vectors, and every row is filed under its
+nearest pivot.  A query orders the pivots by their closeness and reads the
+files of the first ones, which hold most of its neighbours.  Their ``k``-th best
+inner product is then a bar for all other files: a file is left out only if no
+row in it can reach the bar.  So the result is that of comparing every row,
+whatever the vectors look like.
+
+What a file can reach follows from its pivot ``c`` of length 1.  A vector ``x`` has
+a part ``<x, c>`` along the pivot and a rest across it, and ``<q, x>`` is at most the
+product of the parts along plus the product of the lengths across.
+
+The index is cut into blocks of rows, the query set into blocks of queries, and
+each pair of blocks is a task.  Of equal vectors in a block only as many as a
+query can return are compared.
 """
 
 from __future__ import annotations
@@ -24,66 +26,90 @@ from pyspark.sql import functions as F
 from shelfwise.session import stored
 
 PIVOTS = 128   # sampled vectors, at most
-PLACES = 64    # pivots whose order describes a vector
-STEP = 8       # places that count as one
-FILES = 16     # inverted files that a vector is posted in, and that a query reads
+FILES = 16     # files that a query reads first, at least
+FILE_ROWS = 1_000  # rows of a file that are compared at once
 ROW_BLOCK = 10_000
 QUERY_BLOCK = 2_000
 
 
-def describe(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The thermometer codes of each vector's pivot order, and bits of the files it is posted in."""
-    n, p = len(vectors), len(pivots)
-    order = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")
-    place = np.empty((n, p), np.int64)
-    np.put_along_axis(place, order, np.arange(p)[None, :], axis=1)
-    steps = np.minimum(place, PLACES) // STEP  # PLACES and beyond: as far as can be
-    codes = ((1 << steps) - 1).astype(np.uint8)
-    posted = np.packbits(place < FILES, axis=1)
-    # One row a word, so that a word of all vectors lies together.
-    words = lambda bits: np.ascontiguousarray(
-        np.ascontiguousarray(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8)))).view(np.uint64).T)
-    return words(codes), words(posted)
+def _few_equal(vectors: np.ndarray, most: int) -> np.ndarray:
+    """The positions of the first ``most`` of each group of equal vectors, ascending."""
+    _, group = np.unique(vectors, axis=0, return_inverse=True)
+    group = group.reshape(-1)
+    order = np.argsort(group, kind="stable")
+    at = np.arange(len(order))
+    first = np.ones(len(order), bool)
+    first[1:] = group[order[1:]] != group[order[:-1]]
+    return np.sort(order[at - np.maximum.accumulate(np.where(first, at, 0)) < most])
 
 
-def search_block(ids: np.ndarray, rows: np.ndarray, vectors: np.ndarray, query_rows: np.ndarray,
-                 queries: np.ndarray, pivots: np.ndarray, k: int, best: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query the positions and scores of its ``k`` nearest in the block, ties to smaller ids.
+def _across(vectors: np.ndarray, along: np.ndarray) -> np.ndarray:
+    """The lengths of the vectors' parts across pivots, from those along them."""
+    return np.sqrt(np.maximum((vectors * vectors).sum(axis=1).reshape(-1, *[1] * (along.ndim - 1)) - along ** 2, 0))
 
-    The ``best`` rows by footrule distance are compared exactly.
-    """
+
+def search_block(ids: np.ndarray, rows: np.ndarray, vectors: np.ndarray, query_rows: np.ndarray,
+                 queries: np.ndarray, pivots: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each query the positions and scores of its ``k`` nearest in the block, ties to smaller ids."""
     by_id = np.argsort(ids, kind="stable")
-    ids, rows, vectors = ids[by_id], rows[by_id], vectors[by_id]
-    codes, posted = describe(vectors, pivots)
-    asked, read = describe(queries, pivots)
-    out = []
-    for q in range(len(queries)):
-        met = np.zeros(len(ids), np.uint64)
-        for word, mine in zip(posted, read[:, q]):
-            met |= word & mine
-        found = np.flatnonzero((met != 0) & (rows != query_rows[q]))
-        if len(found) > best:
-            moves = np.zeros(len(ids), np.int64)
-            for word, mine in zip(codes, asked[:, q]):
-                moves += np.bitwise_count(word ^ mine)
-            # Ties go by position, so of equal vectors the smaller ids stay.
-            order = moves[found] * len(ids) + found
-            found = np.sort(found[np.argpartition(order, best)[:best]])
-        scores = (vectors[found] * queries[q]).sum(axis=1)
-        top = np.argsort(-scores, kind="stable")[:k]
-        out.append((by_id[found[top]], scores[top]))
-    return out
-
-
-def nearest(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int = 20, compared: int = 4000) -> DataFrame:
+    by_id = by_id[_few_equal(vectors[by_id], k + 1)]  # one more, as a query passes over itself
+    near = vectors[by_id] @ pivots.T
+    home = near.argmax(axis=1)
+    filed = np.argsort(home, kind="stable")
+    by_id, home, along = by_id[filed], home[filed], near[filed, home[filed]]
+    rows, vectors = rows[by_id], vectors[by_id]
+    across = _across(vectors, along)
+
+    sizes = np.bincount(home, minlength=len(pivots))
+    ends = np.cumsum(sizes)
+    files = [(f, slice(a, min(a + FILE_ROWS, ends[f]))) for f in np.flatnonzero(sizes)
+             for a in range(ends[f] - sizes[f], ends[f], FILE_ROWS)]
+    query_along = queries @ pivots.T
+    query_across = _across(queries, query_along)
+    order = np.argsort(-query_along, axis=1, kind="stable")
+    before = np.cumsum(sizes[order], axis=1) - sizes[order]
+    first = np.empty(order.shape, bool)
+    # The first files, and more until they hold enough rows.
+    np.put_along_axis(first, order, (np.arange(len(pivots)) < FILES) | (before <= k), axis=1)
+
+    def scores(who: np.ndarray, part: slice) -> np.ndarray:
+        found = queries[who] @ vectors[part].T
+        found[query_rows[who][:, None] == rows[part]] = -np.inf
+        return found
+
+    best = np.full((len(queries), k), -np.inf)
+    for f, part in files:
+        who = np.flatnonzero(first[:, f])
+        both = np.concatenate([best[who], scores(who, part)], axis=1)
+        best[who] = np.partition(both, -k, axis=1)[:, -k:]
+    # Room for rounding, so that ties are settled below.
+    length = np.sqrt((queries * queries).sum(axis=1)) * np.sqrt((vectors * vectors).sum(axis=1).max(initial=0))
+    bar = best.min(axis=1) - 1e-15 * (8 + 4 * queries.shape[1]) * length
+    hits = []
+    for f, part in files:
+        a, b = query_along[:, f], query_across[:, f]
+        reach = np.maximum(a * along[part].min(), a * along[part].max()) + b * across[part].max()
+        who = np.flatnonzero(~(reach + 1e-7 * length < bar))
+        q, r = np.nonzero(~(scores(who, part) < bar[who][:, None]))
+        q, r = who[q], r + part.start
+        other = rows[r] != query_rows[q]
+        q, r = q[other], r[other]
+        # Summed row by row, equal vectors score exactly alike.
+        hits.append((q, r, (vectors[r] * queries[q]).sum(axis=1)))
+    q, r, score = (np.concatenate(x) for x in zip(*hits)) if hits else (np.zeros(0, np.int64),) * 3
+    ranked = np.lexsort((filed[r], -score, q))
+    q, r, score = q[ranked], r[ranked], score[ranked]
+    cut = np.searchsorted(q, np.arange(len(queries) + 1))
+    return [(by_id[r[a:min(a + k, b)]], score[a:min(a + k, b)]) for a, b in zip(cut[:-1], cut[1:])]
+
+
+def nearest(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int = 20) -> DataFrame:
     """``query_id, rank, key, score``: the ``k`` rows with the largest inner product for each query row.
 
     Queries are the rows where ``is_query`` holds; each is compared with every
     row but itself, so another row with the same id is a candidate.  Rows
     without an id and vectors that are null, zero, or hold a null or non-finite
     component take no part, nor do vectors of another length than most.
-    About ``compared`` rows, spread over the blocks, are compared exactly for each
-    query; of a table that small, all that share a file with it.
     """
     given = F.col(vector).cast("array<double>")
     finite = F.forall(given, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -94,10 +120,9 @@ def nearest(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int
     size = held.agg(F.count(F.lit(1)), F.count_if("query"), F.mode(F.size("vector"))).first()
     held = held.where(F.size("vector") == F.lit(size[2]))
     sample = held.orderBy(F.xxhash64("row"), "row").limit(PIVOTS).select("vector").collect()
-    pivots = np.array([r[0] for r in sample]).reshape(len(sample), size[2] or 1)
+    pivots = np.unique(np.array([r[0] for r in sample]).reshape(len(sample), size[2] or 1), axis=0)
     pivots /= np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-300)
     row_blocks, query_blocks = max(1, -(-size[0] // ROW_BLOCK)), max(1, -(-size[1] // QUERY_BLOCK))
-    best = max(k, -(-compared // row_blocks))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
     columns = ["row_block", "query_block", "asks", "id", "row", "vector"]
@@ -111,7 +136,7 @@ def nearest(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int
         ids, rows = block.column("id").to_numpy(), block.column("row").to_numpy()
         flat = block.column("vector").combine_chunks().flatten().to_numpy().reshape(len(asks), -1)
         at, to = np.flatnonzero(asks), np.flatnonzero(~asks)
-        found = search_block(ids[to], rows[to], flat[to], rows[at], flat[at], pivots, k, best) if len(to) else []
+        found = search_block(ids[to], rows[to], flat[to], rows[at], flat[at], pivots, k) if len(to) else []
         sizes = [len(f) for f, _ in found]
         join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
         hits = to[join([f for f, _ in found], np.int64)] if len(to) else to

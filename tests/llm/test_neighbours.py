@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm.neighbours import nearest
+from shelfwise.llm.neighbours import nearest, search_block
 
 SCHEMA = "vec_id long, embedding array<float>, rank int"
 
@@ -36,6 +37,39 @@ def test_recall_on_clustered_vectors(spark):
     assert hits >= 0.9 * 300 * 20
 
 
+@pytest.mark.parametrize("n", [2_000, 12_000, 30_000])
+@pytest.mark.parametrize("equal", [0, 3])
+def test_all_neighbours_at_any_size(spark, n, equal):
+    rng = np.random.default_rng(n)
+    data = rng.normal(size=(n, 32)).astype(np.float32)
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    if equal:  # a third of the rows are copies of one vector, and some queries lie near it
+        data[::equal] = data[0]
+        data[20:n:60] = data[0] + 0.1 * rng.normal(size=data[20:n:60].shape)
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(data)], SCHEMA)
+    got = {}
+    for r in nearest(df, "vec_id", "embedding", F.col("vec_id") % 400 == 20).collect():
+        got.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
+    exact = data.astype(np.float64)
+    assert len(got) == len(range(20, n, 400))
+    for q, mine in got.items():
+        scores = (exact * exact[q]).sum(axis=1)
+        order = [i for i in np.lexsort((np.arange(n), -scores)) if i != q][:20]
+        assert [mine[i] for i in range(1, 21)] == order
+
+
+def test_files_out_of_reach_hold_no_neighbour():
+    rng = np.random.default_rng(8)
+    centres = 5 * rng.normal(size=(30, 16))
+    data = centres[rng.integers(0, 30, 3000)] + 0.1 * rng.normal(size=(3000, 16))
+    data *= rng.uniform(0.2, 3, size=(3000, 1))
+    pivots = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+    rows = np.arange(3000)
+    for q, (found, _) in enumerate(search_block(rows, rows, data, rows[:200], data[:200], pivots, 20)):
+        scores = (data * data[q]).sum(axis=1)
+        assert found.tolist() == [i for i in np.lexsort((rows, -scores)) if i != q][:20]
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, None), (2, [0.0, 0.0]), (3, [1.0, None]), (4, [float("nan"), 1.0]),
             (5, [float("inf"), 1.0]), (None, [1.0, 1.0]), (6, [-1.0, 3.0]), (7, [1.0, 3.0]), (8, [1.0]), (20, [0.0, 2.0])]
