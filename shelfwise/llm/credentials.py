@@ -31,7 +31,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _CONTEXT = re.compile(
-    r"""(?ai:pass(?:word|wd|phrase|code)?|pwd|secret|token|bearer|credentials?|(?:api|access|private)[_\x20-]?key)"""
+    r"""(?ai:pass(?:word|wd|phrase|code)?|pwd|secret|token|bearer|credentials?"""
+    r"""|(?:api|access|private|secret|encryption|signing|master|auth)[_\x20-]?key)"""
     r"""["']?(?:\x20*[:=]+>?\x20*|\x20+(?ai:is|was)\x20+)["'`]?([^\s"'`]{6,})""")
 _CONTEXT_HINTS = ("pass", "pwd", "secret", "token", "bearer", "credential", "key")
 

@@ -53,6 +53,12 @@ def test_context_values_and_prose():
     assert redact(text) == "My passphrase is [secret]. ok"
 
 
+def test_names_of_keys_are_context():
+    for name in ["SECRET_KEY = ", "secret-key: ", "DJANGO_SECRET_KEY='", "encryption key is ", "signingKey=", "api_key => "]:
+        text = f"{name}x9#Kq2!vLp7z"
+        assert [(k, text[s:e]) for k, s, e in find_secrets(text) if k == "guess"] == [("guess", "x9#Kq2!vLp7z")], name
+
+
 def test_tables_with_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "b"), (2, "token = \"0cab398dc11d1a2a11dc6572\"", "c"), (None, "plain " * 40000, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, spans string")
