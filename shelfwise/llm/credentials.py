@@ -7,6 +7,8 @@ into words, dates, repeats, keyboard walks and brute-force spans so that the
 logarithms of their guesses add up to the least, and values at or above
 ``MIN_GUESSES`` are secrets.  Words are common passwords and any word that the
 same text uses elsewhere, so ordinary prose after "password is" costs little.
+Repeating a value makes it no easier to guess, so places where the value itself
+stands again, in the same case, are no such use.
 """
 
 from __future__ import annotations
@@ -49,6 +51,7 @@ KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 _BESIDE = {(a, b) for row in KEYBOARD for x, y in zip(row, row[1:]) for a, b in ((x, y), (y, x))}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                    r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:(?:19|20)\d\d|\d\d))?")
+_LETTER = re.compile(r"[^\W\d_]")
 _WORD = re.compile(r"[^\W\d_]{3,24}")
 _COMMON_RANKS = {w: i + 1 for i, w in enumerate(COMMON)}
 _LONGEST_WORD = 24
@@ -103,6 +106,13 @@ def guess_cost(value: str, words: dict[str, int], enough: float = math.inf) -> f
     return cost[n]
 
 
+def _times(value: str, text: str) -> int:
+    """How often ``value`` stands in ``text``, other than inside longer runs of letters."""
+    before = r"(?<![^\W\d_])" if _LETTER.match(value[0]) else ""
+    after = r"(?![^\W\d_])" if _LETTER.match(value[-1]) else ""
+    return len(re.findall(before + re.escape(value) + after, text))
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start, then kind; offsets are code points."""
     found = []
@@ -114,6 +124,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if any(h in low for h in _CONTEXT_HINTS):
         base, words = list(found), None
+        secret: dict[str, bool] = {}
         for m in _CONTEXT.finditer(text):
             value = m[1].rstrip(".,;:!?)]}>")
             start, end = m.start(1), m.start(1) + len(value)
@@ -121,10 +132,12 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
                 continue
             if words is None:
                 words = Counter(_WORD.findall(low))
-            own = Counter(_WORD.findall(value.lower()))
-            elsewhere = [w for w, n in words.items() if n > own[w]]
-            ranks = dict.fromkeys(elsewhere, len(elsewhere)) | _COMMON_RANKS
-            if guess_cost(value, ranks, MIN_GUESSES) >= MIN_GUESSES:
+            if value not in secret:
+                own, times = Counter(_WORD.findall(value.lower())), _times(value, text)
+                elsewhere = [w for w, n in words.items() if n > times * own[w]]
+                ranks = dict.fromkeys(elsewhere, len(elsewhere)) | _COMMON_RANKS
+                secret[value] = guess_cost(value, ranks, MIN_GUESSES) >= MIN_GUESSES
+            if secret[value]:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 

@@ -59,6 +59,14 @@ def test_names_of_keys_are_context():
         assert [(k, text[s:e]) for k, s, e in find_secrets(text) if k == "guess"] == [("guess", "x9#Kq2!vLp7z")], name
 
 
+def test_repeated_values_stay_secret():
+    prose = " ".join("abcdefghij"[i // 10] * 3 + "abcdefghij"[i % 10] * 3 for i in range(100))
+    text = f"pwd=hGtRwqLpZxKm {prose} pwd=hGtRwqLpZxKm and then hGtRwqLpZxKm"
+    assert [text[s:e] for _, s, e in find_secrets(text)] == ["hGtRwqLpZxKm"] * 2
+    # Words that the text uses in other places stay cheap, however often the value stands there.
+    assert find_secrets("pwd=market-garden, pwd=market-garden: a garden by the market") == []
+
+
 def test_tables_with_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "b"), (2, "token = \"0cab398dc11d1a2a11dc6572\"", "c"), (None, "plain " * 40000, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, spans string")
