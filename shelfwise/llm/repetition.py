@@ -127,13 +127,16 @@ def measure(column: pa.Array, min_words: int) -> dict[str, np.ndarray]:
 
 
 def repetition_rules(docs: DataFrame, text: str = "text", min_words: int = 8,
-                     max_covered: float = 0.5, max_longest: int = 100) -> DataFrame:
+                     max_covered: float = 0.3, max_longest: int = 100) -> DataFrame:
     """``docs`` without the text column, with its measures and the verdict ``kept``.
 
     ``base_failed`` marks texts of fewer than 50 words or with over half of
     their words in repeated three-word windows.  Other texts fail when runs of
     at least ``min_words`` repeated words cover more than ``max_covered`` of
     their words, or when a repeated run has more than ``max_longest`` words.
+    Long runs lie within repeated three-word windows, so ``max_covered`` only
+    matters below one half; of texts labelled good, one in a thousand has more
+    than 0.3, mostly short ones with the same line at the top and the bottom.
     A null or empty text has no words and fails.  Repeated rows are judged
     one by one, and every other column passes through.
     """

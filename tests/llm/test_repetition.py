@@ -52,5 +52,14 @@ def test_measures_and_verdict(spark):
     assert by[7].longest_repeat > 100 and by[None].kept
 
 
+def test_a_block_pasted_between_fresh_words_is_rejected(spark):
+    fresh = [" ".join(f"w{k}n{i}" for i in range(100)) for k in range(4)]
+    block = " ".join(f"b{i}" for i in range(80))
+    text = f"{fresh[0]} {block} {fresh[1]} {block} {fresh[2]} {block} {fresh[3]}"
+    r = repetition_rules(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (r.n_words, r.covered_words, r.longest_repeat) == (640, 240, 80)
+    assert not r.base_failed and not r.kept
+
+
 def test_empty_table(spark):
     assert repetition_rules(spark.createDataFrame([], "doc_id long, text string")).count() == 0
