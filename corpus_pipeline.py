@@ -36,9 +36,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds; those with nothing left go."""
-    # A removed range may end inside a character; what is left of such characters goes too.
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    left = remove_repeated_passages(docs, "doc_id").withColumn("text", text).where(F.trim("text") != "")
+    left = (remove_repeated_passages(docs, "doc_id", whole_characters=True)
+            .withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).where(F.trim("text") != ""))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -266,11 +266,17 @@ def repeated_ranges(docs: DataFrame, key: str, body: str, length: int, bucket_by
             .mapInArrow(match, "mark long, start long, end long"))
 
 
-def _keep(text: np.ndarray, ranges: pa.StructArray) -> tuple[bytes, int, int]:
-    """What is left of a text without its ranges, the bytes removed and their runs."""
+def _keep(text: np.ndarray, ranges: pa.StructArray, whole: bool) -> tuple[bytes, int, int]:
+    """What is left of a text without its ranges, the bytes removed and their runs.
+
+    With ``whole``, characters that a range cuts go completely.
+    """
     first, last = (x.to_numpy() for x in ranges.flatten())
     steps = np.bincount(first, minlength=len(text) + 1) - np.bincount(last, minlength=len(text) + 1)
     gone = np.cumsum(steps[:-1]) > 0
+    if whole:
+        character = np.cumsum((text & 0xC0) != 0x80)
+        gone = (np.bincount(character, gone) > 0)[character]
     return text[~gone].tobytes(), int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum())
 
 
@@ -281,12 +287,14 @@ def _squeeze(column: pa.Array) -> list:
 
 
 def remove_repeated_passages(docs: DataFrame, key: str, text: str = "text", length: int = 50,
-                             bucket_bytes: int = 8 << 20) -> DataFrame:
+                             bucket_bytes: int = 8 << 20, whole_characters: bool = False) -> DataFrame:
     """``docs`` without its text column, with ``kept`` (the bytes left), ``n_removed`` and ``n_spans``.
 
     ``key`` is an integer id; a null id counts as the largest and repeats
     nothing of another null.  Rows that share an id never remove each other's
     text.  Null and short texts come back as they are, null as empty bytes.
+    A passage may begin or end inside a UTF-8 character; with
+    ``whole_characters`` the rest of that character goes with it.
     """
     others = [c for c in docs.columns if c not in (text, "kept", "n_removed", "n_spans")]
     held = [f"c{i}" for i in range(len(others))]
@@ -306,8 +314,8 @@ def remove_repeated_passages(docs: DataFrame, key: str, text: str = "text", leng
                 left = []
                 for body, ranges in zip(*part.columns[-2:]):
                     data = press.decompress(body.as_buffer())
-                    left.append(_keep(np.frombuffer(data, np.uint8), ranges.values) if ranges.is_valid
-                                else (data, 0, 0))
+                    left.append(_keep(np.frombuffer(data, np.uint8), ranges.values, whole_characters)
+                                if ranges.is_valid else (data, 0, 0))
                 kept, removed, runs = zip(*left)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-2], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),

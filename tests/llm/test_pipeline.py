@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, passage_dedup, run
 from shelfwise.llm.tokens import encoding, tokenizer_file
 
 
@@ -37,3 +37,12 @@ def test_decisions_take_effect(spark, tmp_path):
         pieces.setdefault(r.doc_id, []).extend(np.frombuffer(r.tokens, "<u4").tolist())
     coder = encoding(tokenizer_file())
     assert {i: coder.decode(ids[:-1]) for i, ids in pieces.items()} == texts
+
+
+def test_passages_go_with_whole_characters_and_nothing_else(spark):
+    # Made-up texts that hold replacement characters of their own; é and è share their first byte.
+    passage = " ".join(f"p{i}" for i in range(30))
+    rows = {1: f"one \ufffd é{passage}é", 2: f"two \ufffd è{passage}è end", 3: "three \ufffd alone"}
+    df = spark.createDataFrame([(i, t, len(t)) for i, t in rows.items()], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in passage_dedup(spark, df, "").collect()}
+    assert got == {1: rows[1], 2: "two \ufffd è end", 3: rows[3]}
