@@ -70,6 +70,13 @@ def test_files_out_of_reach_hold_no_neighbour():
         assert found.tolist() == [i for i in np.lexsort((rows, -scores)) if i != q][:20]
 
 
+def test_small_clusters_are_filled_up_from_others(spark):
+    rng = np.random.default_rng(5)
+    data = np.repeat(np.eye(6), 17, axis=0) + 0.01 * rng.normal(size=(102, 6))
+    got = run(spark, [(i, v.tolist()) for i, v in enumerate(data)])
+    assert sorted((r.query_id, r["rank"]) for r in got) == [(q, i) for q in range(0, 102, 20) for i in range(1, 21)]
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, None), (2, [0.0, 0.0]), (3, [1.0, None]), (4, [float("nan"), 1.0]),
             (5, [float("inf"), 1.0]), (None, [1.0, 1.0]), (6, [-1.0, 3.0]), (7, [1.0, 3.0]), (8, [1.0]), (20, [0.0, 2.0])]
