@@ -5,16 +5,20 @@ document with a smaller id.  Whether such a string repeats is a question about
 suffixes: two suffixes must agree in their first ``length`` bytes, their heads.
 
 *Dealing out.*  The smallest hash among the 8-byte windows of a head decides
-its bucket, so equal heads meet wherever they occur.  Neighbouring suffixes
-mostly share that window; each such run travels as one stretch of text, packed
-with others of its bucket.  A stretch that a smaller document of the same slice
-repeats in full is settled on the spot and not sent, so a passage found in a
-third of all documents reaches its bucket once a slice.
+its bucket, so equal heads meet wherever they occur.  Windows that are common in a
+sample of the text (a space and a frequent word, say) are only chosen where a
+head has no other, so no window gathers a fixed share of the corpus.
+Neighbouring suffixes mostly share their window; each such run travels as one
+stretch of text, packed with others of its bucket.  A stretch that a smaller
+document of the same package repeats in full is settled on the spot and not
+sent, so a passage found in a third of all documents reaches its bucket once a
+package.
 
 *The family.*  A bucket takes its stretches in batches of rising document ids.
 Each batch gets an array of its suffixes, sorted by the 64-bit codes of their
 heads; any order that puts equal heads together serves a search for matches of
-fixed length.  The batch is merge-scanned against itself and the levels built
+fixed length.  (Two different heads of one bucket share a code about once in a
+million buckets.)  The batch is merge-scanned against itself and the levels built
 so far, then becomes a level, and levels of similar size merge, so there are
 only logarithmically many.  Memory follows the bucket, whose size is a setting;
 the number of buckets follows the corpus.
@@ -38,9 +42,13 @@ from shelfwise.llm import text as tx
 
 WINDOW = 8
 BATCHES = 8
-PACKED_BYTES = 48 << 20
+PACKED_BYTES = 24 << 20
 SLICE_BYTES = 1 << 20
+SAMPLE_BYTES = 16 << 20
+COMMON_SHARE = 1 / 4000
 _POSITION = np.uint64((1 << 23) - 1)
+_SLOT = np.uint64((1 << 16) - 1)
+_TOP = np.uint64(63)
 
 
 class SuffixFamily:
@@ -65,7 +73,7 @@ class SuffixFamily:
         known = np.zeros(len(array), bool)
         for level in self.levels:  # merge-scan: both sides are sorted
             known |= level[np.minimum(np.searchsorted(level, array), len(level) - 1)] == array
-        smallest[known] = np.iinfo(np.int64).min
+        smallest[known] = np.iinfo(docs.dtype).min
         found = np.empty(len(codes), bool)
         found[order] = owner > np.repeat(smallest, np.diff(np.append(first, len(ranked))))
         array = array[~known]
@@ -85,19 +93,21 @@ def _windowed_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - reach)], values[width - reach:])
 
 
-def stretches(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def stretches(raw: np.ndarray, offsets: np.ndarray, length: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
     """(start, end, bucket hash, code) of the runs of suffixes that share their smallest window.
 
     ``end`` is past the last suffix's head; runs never leave a document.
+    ``common`` marks the lowest bits of hashes that rank behind all others.
     """
     starts, ends, picks, codes = [], [], [], []
-    # Long texts are taken in steps, so that a position fits beside the hash's upper bits.
-    step = int(_POSITION) - 2 * length
+    # Long texts are taken in steps; a position also has to fit beside the hash's upper bits.
+    step = SLICE_BYTES
     for begin in range(0, max(len(raw) - length + 1, 0), step):
         part = raw[begin:begin + step + length - 1]
         spans = tx.SpanHash(part)
         hashes = spans.windows(WINDOW)
-        marked = (hashes & ~_POSITION) | np.arange(len(hashes), dtype=np.uint64)
+        marked = (hashes >> np.uint64(1) & ~_POSITION) | np.arange(len(hashes), dtype=np.uint64)
+        marked |= common[(hashes & _SLOT).astype(np.int64)] << _TOP
         least = _windowed_minimum(marked, length - WINDOW + 1)
         cut = offsets[(offsets > begin) & (offsets < begin + len(part))] - begin
         crossing = np.zeros(len(least) + 1, np.int64)
@@ -146,74 +156,83 @@ def _unpack(blob: bytes) -> list[np.ndarray]:
 class _Dealer:
     """Gathers the stretches of a task's documents by bucket and batch."""
 
-    def __init__(self, length: int, routes: np.ndarray, bounds: list[int]):
+    def __init__(self, length: int, routes: np.ndarray, bounds: list[int], common: np.ndarray):
         self.length, self.routes, self.bounds = length, routes, np.array(bounds, np.int64)
-        self.parts, self.bytes, self.turn = defaultdict(list), 0, 0
+        self.common, self.parts, self.bytes = common, defaultdict(list), 0
 
     def add(self, ids: np.ndarray, marks: np.ndarray, column: pa.Array) -> None:
         raw, offsets = tx.byte_view(column)
-        start, end, pick, code = stretches(raw, offsets, self.length)
+        start, end, pick, code = stretches(raw, offsets, self.length, self.common)
         if not len(start):
             return
         owner = np.searchsorted(offsets, start, "right") - 1
-        _, first, same = np.unique(code, return_index=True, return_inverse=True)
-        smallest = np.full(len(first), np.iinfo(np.int64).max)
-        np.minimum.at(smallest, same, ids[owner])
-        settled = ids[owner] > smallest[same]
-        sure = np.stack([marks[owner], start - offsets[owner], end - offsets[owner]], 1)[settled]
-        start, end, pick, owner = (x[~settled] for x in (start, end, pick, owner))
         group = ((pick >> np.uint64(23)) % np.uint64(len(self.routes))).astype(np.int64) * (len(self.bounds) + 1)
         group += np.searchsorted(self.bounds, ids[owner], "left")
         order = np.argsort(group, kind="stable")
         edges = np.flatnonzero(np.diff(group[order], prepend=-1))
-        for k, at in enumerate(np.split(order, edges[1:])):
-            used, local = np.unique(owner[at], return_inverse=True)
+        for at in np.split(order, edges[1:]):
             size = end[at] - start[at]
             self.parts[int(group[at[0]])].append(
-                (ids[used], marks[used], local, start[at] - offsets[owner[at]], size, _gather(raw, start[at], size)))
-            self.bytes += int(size.sum())
-        if len(sure):  # settled ranges ride along with one bucket after another
-            self.turn += 1
-            keys = sorted(self.parts)
-            self.parts[keys[self.turn % len(keys)]].append(sure)
+                (ids[owner[at]], marks[owner[at]], start[at] - offsets[owner[at]], size, code[at],
+                 _gather(raw, start[at], size)))
+            self.bytes += int(size.sum()) + 40 * len(at)
 
     def rows(self) -> Iterator[pa.RecordBatch]:
-        for group, parts in self.parts.items():
-            sure = [p.ravel() for p in parts if isinstance(p, np.ndarray)]
-            parts = [p for p in parts if isinstance(p, tuple)]
-            shift = np.cumsum([0, *(len(p[0]) for p in parts)])
-            columns = [np.concatenate([p[k] + shift[i] if k == 2 else p[k] for i, p in enumerate(parts)])
-                       for k in range(6)]
-            blob = _pack(*columns, np.concatenate([np.zeros(0, np.int64), *sure]))
+        """One package a bucket and batch, without the stretches that a smaller document here holds too."""
+        settled = np.zeros((0, 3), np.int64)
+        for turn, group in enumerate(sorted(self.parts), 1):
+            ids, marks, start, size, code, body = map(np.concatenate, zip(*self.parts.pop(group)))
+            _, first, same = np.unique(code, return_index=True, return_inverse=True)
+            smallest = np.full(len(first), np.iinfo(np.int64).max)
+            np.minimum.at(smallest, same, ids)
+            repeats = ids > smallest[same]
+            settled = np.concatenate([settled, np.stack([marks, start, start + size], 1)[repeats]])
+            kept = np.flatnonzero(~repeats)
+            body = _gather(body, (np.cumsum(size) - size)[kept], size[kept])
+            # Settled ranges ride along with one bucket after another, so a frequent passage burdens none.
+            sure, settled = np.split(settled, [-(-len(settled) // (len(self.parts) + 1))])
+            docs, named, owner = np.unique(marks[kept], return_index=True, return_inverse=True)
+            blob = _pack(ids[kept][named], docs, owner, start[kept], size[kept], body, sure.ravel())
             bucket, batch = divmod(group, len(self.bounds) + 1)
             yield pa.RecordBatch.from_arrays([pa.array([self.routes[bucket]], pa.int64()), pa.array([batch], pa.int32()),
                                               pa.array([blob], pa.binary())], ["bucket", "batch", "blob"])
         self.parts, self.bytes = defaultdict(list), 0
 
 
+def _codes(body: np.ndarray, size: np.ndarray, length: int) -> np.ndarray:
+    """The codes of all heads of stretches that stand one after the other, hashed about a slice at a time."""
+    last = np.cumsum(size)
+    cuts = np.unique(np.searchsorted(last, np.arange(0, len(body), SLICE_BYTES), "left"))
+    codes = []
+    for a, b in zip(cuts, [*cuts[1:], len(size)]):
+        base, some = last[a] - size[a], size[a:b]
+        heads = some - length + 1
+        shift = last[a:b] - some - base - np.cumsum(heads) + heads
+        at = np.repeat(shift, heads) + np.arange(heads.sum())
+        codes.append(tx.SpanHash(body[base:last[b - 1]])(at, at + length))
+    return np.concatenate([np.zeros(0, np.uint64), *codes])
+
+
 def _scan(family: SuffixFamily, blobs: list[bytes], length: int) -> np.ndarray:
     """Add one batch to a bucket's family; return (mark, start, end) of its repeated ranges."""
-    codes, docs, marks, places, breaks, out = [], [], [], [], [], []
+    codes, stretch, out = [], [], []
     for blob in blobs:
-        ids, names, owner, start, size, body, sure = _unpack(blob)
+        ids, marks, owner, start, size, body, sure = _unpack(blob)
         out.append(sure.reshape(-1, 3))
         size = size.astype(np.int64)
-        heads = size - length + 1
-        first = np.concatenate([[0], np.cumsum(size)[:-1]])
-        at = np.repeat(first - np.concatenate([[0], np.cumsum(heads)[:-1]]), heads) + np.arange(heads.sum())
-        codes.append(tx.SpanHash(body)(at, at + length))
-        docs.append(np.repeat(ids[owner], heads))
-        marks.append(np.repeat(names[owner], heads))
-        places.append(at + np.repeat(start - first, heads))
-        head = np.zeros(len(at), bool)
-        head[np.cumsum(heads) - heads] = True
-        breaks.append(head)
-    found = family.add(np.concatenate(codes), np.concatenate(docs))
-    head, place, mark = map(np.concatenate, (breaks, places, marks))
-    before = np.append(False, found[:-1])
-    opens = np.flatnonzero(found & (head | ~before))
-    closes = np.flatnonzero(found & np.append(head[1:] | ~found[1:], True))
-    out.append(np.stack([mark[opens], place[opens], place[closes] + length], 1))
+        stretch.append(np.stack([ids[owner], marks[owner], start, size - length + 1]))
+        codes.append(_codes(body, size, length))
+    ids, marks, start, heads = np.concatenate(stretch, 1)
+    docs = np.unique(ids, return_inverse=True)[1].astype(np.int32)
+    found = family.add(np.concatenate(codes), np.repeat(docs, heads))
+    first = np.cumsum(heads) - heads
+    head = np.zeros(len(found) + 1, bool)
+    head[first] = head[-1] = True
+    opens = np.flatnonzero(found & (head[:-1] | ~np.append(False, found[:-1])))
+    closes = np.flatnonzero(found & (head[1:] | ~np.append(found[1:], False)))
+    of = np.searchsorted(first, opens, "right") - 1
+    shift = start[of] - first[of]
+    out.append(np.stack([marks[of], opens + shift, closes + shift + length], 1))
     return np.concatenate(out)
 
 
@@ -225,6 +244,32 @@ def _routes(docs: DataFrame, partitions: int) -> np.ndarray:
     return np.array([found.get(p, p) for p in range(partitions)], np.int64)
 
 
+def _common_windows(docs: DataFrame, body: str, length: int, total: int) -> np.ndarray:
+    """Marks for the windows that would gather more than ``COMMON_SHARE`` of the text.
+
+    They are found in a random sample of about ``SAMPLE_BYTES``.  The sample only
+    balances the buckets; it has no influence on what is removed.
+    """
+    none = np.zeros(int(_SLOT) + 1, np.uint64)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = np.zeros(len(none), np.int64)
+        for batch in batches:
+            for part in tx.slices(batch, body, SLICE_BYTES):
+                start, end, pick, _ = stretches(*tx.byte_view(part.column(0)), length, none)
+                weights += np.bincount((pick & _SLOT).astype(np.int64), end - start, len(none)).astype(np.int64)
+        slot = np.flatnonzero(weights)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(weights[slot])], ["slot", "weight"])
+
+    some = docs.select(body).sample(min(1.0, SAMPLE_BYTES / max(total, 1)), seed=1)
+    weights = some.mapInArrow(weigh, "slot long, weight long").groupBy("slot").agg(F.sum("weight").alias("weight"))
+    # A slot holds many rare windows, whose joint weight is the average; at most 1 / COMMON_SHARE slots exceed it.
+    everything = weights.agg(F.sum("weight")).first()[0] or 0
+    heavy = weights.where(F.col("weight") > everything * COMMON_SHARE).select("slot").collect()
+    none[[r[0] for r in heavy]] = 1
+    return none
+
+
 def repeated_ranges(docs: DataFrame, key: str, body: str, length: int, bucket_bytes: int) -> DataFrame:
     """``mark, start, end`` of byte ranges that smaller documents repeat; ``docs`` has ``key, mark, body``."""
     totals = docs.agg(F.sum(F.octet_length(body)), F.percentile_approx(
@@ -232,9 +277,10 @@ def repeated_ranges(docs: DataFrame, key: str, body: str, length: int, bucket_by
     buckets = max(1, -(-(totals[0] or 0) // bucket_bytes))
     bounds = sorted(set(totals[1] or []))
     routes = _routes(docs, buckets)
+    common = _common_windows(docs, body, length, totals[0] or 0)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dealer = _Dealer(length, routes, bounds)
+        dealer = _Dealer(length, routes, bounds, common)
         for batch in batches:
             for part in tx.slices(batch, body, SLICE_BYTES):
                 ids = part.column(0).fill_null(np.iinfo(np.int64).max).to_numpy()
