@@ -34,6 +34,7 @@ from shelfwise.operators.components import connected_components
 from shelfwise.session import stored
 
 WORD_SEED = 42
+LOTS = 32
 SMALL_FILE = 16
 
 
@@ -191,10 +192,15 @@ def near_duplicates(docs: DataFrame, key: str, text: str = "text", shingle: int
                   .mapInArrow(prints, f"key {kind}, print long"), "simhash")
     smallest = stored(held.groupBy("print").agg(F.min("key").alias("first_key")), "simhash-distinct")
     groups = connected_components(fingerprint_links(smallest.select("print"), max_bits), "a", "b")
-    rooted = (smallest.join(groups, smallest["print"] == groups["node"], "left")
-              .select("print", "first_key", F.coalesce("component", "print").alias("root")))
-    named = rooted.groupBy(F.col("root").alias("of")).agg(F.min("first_key").alias("component_id"))
-    members = rooted.join(named, F.col("root") == F.col("of")).select(F.col("print").alias("mark"), "component_id")
+    rooted = smallest.join(groups, smallest["print"] == groups["node"], "left")
+    linked = rooted.where(F.col("component").isNotNull())
+    # A group may hold a third of all fingerprints: its name is copied, so that its members meet it in many tasks.
+    named = (linked.groupBy(F.col("component").alias("of")).agg(F.min("first_key").alias("component_id"))
+             .withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(LOTS - 1)))))
+    members = (linked.withColumn("in", F.pmod(F.xxhash64("print"), F.lit(LOTS)).cast("int"))
+               .join(named, (F.col("component") == F.col("of")) & (F.col("in") == F.col("lot")))
+               .select(F.col("print").alias("mark"), "component_id")
+               .union(rooted.where(F.col("component").isNull()).select("print", "first_key")))
     return (held.join(members, F.col("print") == F.col("mark"))
             .select(F.col("key").alias(key), "print", "component_id"))
 

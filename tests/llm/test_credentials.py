@@ -2,10 +2,12 @@
 
 import hashlib
 import itertools
+import random
 import re
+import time
 
 from shelfwise.llm.credentials import (COMMON, MIN_GUESSES, _brute, find_secrets, guess_cost, redact,
-                                       redact_secrets, scan_secrets)
+                                       redact_secrets, scan_secrets, word_ranks)
 
 RANKS = {w: i + 1 for i, w in enumerate(COMMON)}
 
@@ -67,6 +69,25 @@ def test_repeated_values_stay_secret():
     assert find_secrets("pwd=market-garden, pwd=market-garden: a garden by the market") == []
 
 
+def test_time_grows_with_the_number_of_credentials():
+    rng, seconds = random.Random(3), []
+    for n in (2000, 8000):
+        text = "\n".join("pwd: " + "".join(rng.choices("abcdefghkmnpqrstuvwxyz", k=12)) for _ in range(n))
+        start = time.process_time()
+        assert len(find_secrets(text)) > 0.99 * n
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 8 * seconds[0]
+
+
+def test_words_of_the_corpus_cost_little_but_copied_secrets_do_not(spark):
+    texts = [f"the harbourmaster walked {i}" for i in range(20)] + ["pwd=hGtRwqLpZxKm"] * 30
+    texts += ["pwd=harbourmaster", "pwd=harbourmister"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    ranks = word_ranks(df)
+    assert "harbourmaster" in ranks and "hgtrwqlpzxkm" not in ranks and "harbourmister" not in ranks
+    assert [r.n_guess for r in scan_secrets(df).orderBy("doc_id").collect()] == [0] * 20 + [1] * 30 + [0, 1]
+
+
 def test_tables_with_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "b"), (2, "token = \"0cab398dc11d1a2a11dc6572\"", "c"), (None, "plain " * 40000, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, spans string")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, passage_dedup, run
 from shelfwise.llm.tokens import encoding, tokenizer_file
@@ -46,3 +47,20 @@ def test_passages_go_with_whole_characters_and_nothing_else(spark):
     df = spark.createDataFrame([(i, t, len(t)) for i, t in rows.items()], "doc_id long, text string, n_chars long")
     got = {r.doc_id: r.text for r in passage_dedup(spark, df, "").collect()}
     assert got == {1: rows[1], 2: "two \ufffd è end", 3: rows[3]}
+
+
+def test_extra_columns_and_missing_ids_pass_through(spark):
+    rng = random.Random(4)
+    text = " ".join(f"w{rng.randrange(10**6)}" for _ in range(80))
+    rows = [(None, text, 1), (7, text, 2), (9, text + " end", 3), (None, "pwd=x9#Kq2!vLp7z " + text[::-1], 4)]
+    names = ["mark", "n_words", "kept", "n_removed", "key", "component_id", "my column"]
+    df = spark.createDataFrame(rows, "doc_id long, text string, turn int").select(
+        "*", F.length("text").cast("long").alias("n_chars"), *[F.col("turn").alias(n) for n in names])
+    docs, kept = df, []
+    for _, stage in STAGES[:-1]:
+        docs = stage(spark, docs, "").cache()
+        assert docs.schema.names == df.schema.names
+        got = docs.collect()
+        assert all(r[n] == r.turn for r in got for n in names)
+        kept.append(sorted(r.turn for r in got))
+    assert kept == [[1, 2, 3, 4], [2, 4], [2, 4], [2, 4]]
