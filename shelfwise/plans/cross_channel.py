@@ -99,16 +99,22 @@ FROM t WHERE web_total > store_total
 """
 
 # Where each channel keeps what the reporting table needs: sales, then returns.
-_STORE = {"order_number": "ss_ticket_number", "item_sk": "ss_item_sk", "date_key": "ss_sold_date_sk",
-          "customer_sk": "ss_customer_sk", "address_sk": "ss_addr_sk", "quantity": "ss_quantity",
-          "net_paid": "ss_net_paid", "net_profit": "ss_net_profit"}
-_WEB = {"order_number": "ws_order_number", "item_sk": "ws_item_sk", "date_key": "ws_sold_date_sk",
-        "customer_sk": "ws_bill_customer_sk", "address_sk": "ws_bill_addr_sk", "quantity": "ws_quantity",
-        "net_paid": "ws_net_paid", "net_profit": "ws_net_profit"}
-_STORE_RETURN = {"order_number": "sr_ticket_number", "item_sk": "sr_item_sk", "return_quantity": "sr_return_quantity",
-                 "return_amt": "sr_return_amt", "net_loss": "sr_net_loss"}
-_WEB_RETURN = {"order_number": "wr_order_number", "item_sk": "wr_item_sk", "return_quantity": "wr_return_quantity",
-               "return_amt": "wr_return_amt", "net_loss": "wr_net_loss"}
+CHANNELS = {
+    "store": ("store_sales",
+              {"order_number": "ss_ticket_number", "item_sk": "ss_item_sk", "date_key": "ss_sold_date_sk",
+               "customer_sk": "ss_customer_sk", "address_sk": "ss_addr_sk", "quantity": "ss_quantity",
+               "net_paid": "ss_net_paid", "net_profit": "ss_net_profit"},
+              "store_returns",
+              {"order_number": "sr_ticket_number", "item_sk": "sr_item_sk", "return_quantity": "sr_return_quantity",
+               "return_amt": "sr_return_amt", "net_loss": "sr_net_loss"}),
+    "web": ("web_sales",
+            {"order_number": "ws_order_number", "item_sk": "ws_item_sk", "date_key": "ws_sold_date_sk",
+             "customer_sk": "ws_bill_customer_sk", "address_sk": "ws_bill_addr_sk", "quantity": "ws_quantity",
+             "net_paid": "ws_net_paid", "net_profit": "ws_net_profit"},
+            "web_returns",
+            {"order_number": "wr_order_number", "item_sk": "wr_item_sk", "return_quantity": "wr_return_quantity",
+             "return_amt": "wr_return_amt", "net_loss": "wr_net_loss"}),
+}
 
 
 def _renamed(df: DataFrame, names: dict[str, str]) -> DataFrame:
@@ -121,24 +127,27 @@ def sales_mart(spark: SparkSession, root: str) -> DataFrame:
     Lines with missing or unknown keys stay, with NULLs.  De-duplication and the
     join of returns share one shuffle on item and order.
     """
-    def channel(name, sales, columns, returns, return_columns):
+    def channel(name: str) -> DataFrame:
+        sales, columns, returns, return_columns = CHANNELS[name]
         lines = _renamed(distinct_fact(spark, root, sales, list(columns.values())), columns)
         back = _renamed(distinct_fact(spark, root, returns, list(return_columns.values())), return_columns)
         return (lines.join(back.withColumn("returned", F.lit(True)), ["item_sk", "order_number"], "left")
                 .withColumn("channel", F.lit(name)))
 
-    lines = (channel("store", "store_sales", _STORE, "store_returns", _STORE_RETURN)
-             .unionByName(channel("web", "web_sales", _WEB, "web_returns", _WEB_RETURN)))
+    return with_product_and_state(spark, root, channel("store").unionByName(channel("web"))).select(
+        "channel", "order_number", "item_sk", key_to_date("date_key").alias("sold_date"), "customer_sk", "state", "brand",
+        "category", "quantity", "net_paid", "net_profit", F.coalesce("returned", F.lit(False)).alias("returned"),
+        "return_quantity", "return_amt", "net_loss")
+
+
+def with_product_and_state(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
+    """Sale lines with the ``brand`` and ``category`` of their ``item_sk`` and the ``state`` of their ``address_sk``."""
     item = read_delivered(spark, root, "item").select(
         F.col("i_item_sk").alias("item_sk"), F.col("i_brand").alias("brand"), F.col("i_category").alias("category"))
     address = read_delivered(spark, root, "customer_address").select(
         F.col("ca_address_sk").alias("address_sk"),
         F.upper(F.regexp_replace("ca_state", r"^\s+|\s+$", "")).alias("state"))
-    return (lines.join(item, "item_sk", "left").join(address, "address_sk", "left")
-            .select("channel", "order_number", "item_sk", key_to_date("date_key").alias("sold_date"),
-                    "customer_sk", "state", "brand", "category", "quantity", "net_paid", "net_profit",
-                    F.coalesce("returned", F.lit(False)).alias("returned"),
-                    "return_quantity", "return_amt", "net_loss"))
+    return lines.join(item, "item_sk", "left").join(address, "address_sk", "left")
 
 
 def build_sales_mart(spark: SparkSession, root: str, path: str, database: str) -> DataFrame:

@@ -20,6 +20,7 @@ from shelfwise.functions.conversions import dates_to_string, decimals_to_double,
 from shelfwise.operators import catalog as cat
 from shelfwise.operators import quality
 from shelfwise.operators.dedupe import distinct_rows
+from shelfwise.operators.layout import files_read, write_for_filters
 from shelfwise.operators.manifest import file_manifest
 from shelfwise.operators.preview import preview
 from shelfwise.operators.stats import analyze_tables, catalog_column_stats, distinct_count_error, profile
@@ -574,3 +575,13 @@ def run_catalog_external_tables(spark: SparkSession, root: str) -> DataFrame:
     cat.publish_tables(spark, db, _delivered_paths(root), DELIVERED,
                        location=scratch_path(spark, "external-db"), make_current=True)
     return external_tables_report(spark, db)
+
+
+def run_layout_sales_for_filters(spark: SparkSession, root: str, files: int = 64) -> DataFrame:
+    """Store sales rewritten so that filters on date, item and customer each skip files; files read for each column."""
+    columns = ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk"]
+    database, base = scratch_database("layout"), scratch_path(spark, "layout")
+    cat.rebuild_database(spark, database, f"{base}/database")
+    table = f"`{database}`.store_sales"
+    write_for_filters(read_delivered(spark, root, "store_sales"), table, f"{base}/store_sales", columns, files)
+    return files_read(spark.table(table), columns)
