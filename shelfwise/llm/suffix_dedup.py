@@ -78,8 +78,8 @@ class SuffixFamily:
         found[order] = owner > np.repeat(smallest, np.diff(np.append(first, len(ranked))))
         array = array[~known]
         while self.levels and len(self.levels[-1]) < 2 * len(array):
-            level = self.levels.pop()
-            array = np.insert(level, np.searchsorted(level, array), array)
+            array = np.concatenate([self.levels.pop(), array])
+            array.sort()  # in place: merging by insertion needs three times the memory
         if len(array):
             self.levels.append(array)
         return found
@@ -333,7 +333,7 @@ def _squeeze(column: pa.Array) -> list:
 
 
 def remove_repeated_passages(docs: DataFrame, key: str, text: str = "text", length: int = 50,
-                             bucket_bytes: int = 8 << 20, whole_characters: bool = False) -> DataFrame:
+                             bucket_bytes: int = 5 << 20, whole_characters: bool = False) -> DataFrame:
     """``docs`` without its text column, with ``kept`` (the bytes left), ``n_removed`` and ``n_spans``.
 
     ``key`` is an integer id; a null id counts as the largest and repeats
