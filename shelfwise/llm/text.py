@@ -53,7 +53,7 @@ def map_text(docs: DataFrame, text: str, fields: str, measure: Callable[[pa.Arra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "body"):
+            for part in slices(batch, "body", SLICE_BYTES // 2):
                 found = measure(part.column(len(others)))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], *(x if isinstance(x, pa.Array) else pa.array(x) for x in found)], names)
