@@ -479,12 +479,12 @@ def run_validate_store_sales(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def written_tables(spark: SparkSession, dataset: str, tables: list[str]) -> DataFrame:
-    """Rows and data files of each table directory under ``dataset``."""
+    """Rows and data files of each table directory under ``dataset``, files without rows included."""
+    from shelfwise.plans.builds import data_files
     return _union([spark.read.schema(GENERATED[t].schema).parquet(f"{dataset}/{t}")
-                   .agg(F.count(F.lit(1)).cast("long").alias("row_count"),
-                        F.count_distinct(F.col("_metadata.file_path")).cast("long")
-                        .alias("file_count"))
-                   .select(F.lit(t).alias("table_name"), "row_count", "file_count")
+                   .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+                   .select(F.lit(t).alias("table_name"), "row_count",
+                           F.lit(data_files(spark, f"{dataset}/{t}")).cast("long").alias("file_count"))
                    for t in tables])
 
 

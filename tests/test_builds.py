@@ -5,6 +5,8 @@ import uuid
 
 from shelfwise.plans import builds
 from shelfwise.plans import warehouse as wh
+from shelfwise.plans.jobs import written_tables
+from shelfwise.sources.generate import generate_table
 from tests.compare import same_multiset
 
 TABLES = ["store", "item", "store_returns"]
@@ -50,3 +52,10 @@ def test_partitioned_build_converts_in_place(spark, tmp_path):
         assert r.row_count == r.statistics_rows == layout[name].row_count and r.file_count == layout[name].file_count
         assert not r.converted or (r.manifest_files, r.manifest_rows) == (r.file_count, r.row_count)
     spark.catalog.setCurrentDatabase("default")
+
+
+def test_written_tables_count_files_without_rows(spark, tmp_path):
+    reason = generate_table(spark, "reason", 0.001)
+    reason.coalesce(1).write.parquet(str(tmp_path / "reason"))
+    reason.limit(0).write.mode("append").parquet(str(tmp_path / "reason"))
+    assert tuple(written_tables(spark, str(tmp_path), ["reason"]).first()) == ("reason", reason.count(), 2)
