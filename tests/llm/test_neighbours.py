@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm.neighbours import nearest, search_block
+from shelfwise.llm.neighbours import PivotFiles, nearest, search_block
 
 SCHEMA = "vec_id long, embedding array<float>, rank int"
 
@@ -39,7 +39,8 @@ def test_recall_on_clustered_vectors(spark):
 
 @pytest.mark.parametrize("n", [2_000, 12_000, 30_000])
 @pytest.mark.parametrize("equal", [0, 3])
-def test_all_neighbours_at_any_size(spark, n, equal):
+@pytest.mark.parametrize("exact", [False, True])
+def test_neighbours_at_any_size(spark, n, equal, exact):
     rng = np.random.default_rng(n)
     data = rng.normal(size=(n, 32)).astype(np.float32)
     data /= np.linalg.norm(data, axis=1, keepdims=True)
@@ -48,14 +49,31 @@ def test_all_neighbours_at_any_size(spark, n, equal):
         data[20:n:60] = data[0] + 0.1 * rng.normal(size=data[20:n:60].shape)
     df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(data)], SCHEMA)
     got = {}
-    for r in nearest(df, "vec_id", "embedding", F.col("vec_id") % 400 == 20).collect():
+    for r in nearest(df, "vec_id", "embedding", F.col("vec_id") % 400 == 20, exact=exact).collect():
         got.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
-    exact = data.astype(np.float64)
+    precise = data.astype(np.float64)
     assert len(got) == len(range(20, n, 400))
+    hits = 0
     for q, mine in got.items():
-        scores = (exact * exact[q]).sum(axis=1)
+        scores = (precise * precise[q]).sum(axis=1)
         order = [i for i in np.lexsort((np.arange(n), -scores)) if i != q][:20]
-        assert [mine[i] for i in range(1, 21)] == order
+        hits += len(set(mine.values()) & set(order))
+        assert len(mine) == 20 and (not exact or [mine[i] for i in range(1, 21)] == order)
+    assert hits >= 0.9 * 20 * len(got)
+
+
+def test_candidates_have_the_smallest_footrule_distance():
+    rng = np.random.default_rng(2)
+    data, pivots = rng.normal(size=(3000, 24)), rng.normal(size=(100, 24))
+    rows = np.arange(3000)
+    files = PivotFiles(rows, rows, data, pivots, 20)
+    places = np.full((3000, 100), files.places)  # where each row has each pivot, the rest behind all
+    np.put_along_axis(places, files.nearest_pivots(data), np.arange(files.places)[None], axis=1)
+    for q in range(20):
+        distance = np.abs(places - places[q]).sum(axis=1)
+        found = files.candidates(files.nearest_pivots(data[q:q + 1])[0])
+        assert len(found) >= files.compared
+        assert set(found) == set(np.flatnonzero(distance <= np.sort(distance)[files.compared - 1]))
 
 
 def test_files_out_of_reach_hold_no_neighbour():
