@@ -18,13 +18,17 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from shelfwise.llm import text as tx
 from shelfwise.llm.tokens import tokenizer_file
@@ -32,6 +36,7 @@ from shelfwise.llm.tokens import tokenizer_file
 SPACE = "▁"
 KEPT_WORDS = 400_000
 LONG_WORD = 40
+JOINED_PIECES = 1_000_000  # decoded at once
 
 
 class Lattice:
@@ -182,11 +187,22 @@ class Lattice:
                 heapq.heappush(heap, (-(done + score + best[start]), next(order), start, done + score, own + ids))
         return found
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that pieces stand for."""
-        values = {i: b for b, i in self.bytes.items()}
-        data = b"".join(bytes([values[i]]) if i in values else self.names[i].encode() for i in ids)
-        return data.decode(errors="replace").replace(SPACE, " ")[1:]
+    @cached_property
+    def spelled(self) -> pa.Array:
+        """The bytes that each piece stands for, and none for the id after the last."""
+        values = {i: bytes([b]) for b, i in self.bytes.items()}
+        return pa.array([*(values.get(i, name.replace(SPACE, " ").encode()) for i, name in enumerate(self.names)), b""],
+                        pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The UTF-8 texts that lists of ids stand for."""
+        ids = lists.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.names)))
+        pieces = self.spelled.take(pc.if_else(pc.fill_null(known, False), ids, len(self.names)))
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces), b"")
+        texts = pc.binary_replace_slice(texts, 0, 1, b"")  # the space before the first word
+        return pc.if_else(lists.is_valid(), texts, None)
 
 
 class Segmenter:
@@ -280,6 +296,35 @@ def segment_texts(docs: DataFrame, text: str = "text", n: int = 3, model: bytes
     return tx.map_text(docs, text, "ids array<int>, ranked " + RANKED, measure)
 
 
+def decode_pieces(rows: DataFrame, ids: str = "ids", text: str = "text", model: bytes | None = None) -> DataFrame:
+    """``rows`` with the text that each list of ids stands for, in place of a column of that name.
+
+    A null list gives a null text.  Null ids and those outside the vocabulary
+    stand for nothing; bytes that form no character become U+FFFD.
+    """
+    model = model or tokenizer_file("piece_bpe_32k.model")
+    rows = rows.select(*[F.col(f"`{c}`") for c in rows.columns if c != text or c == ids])
+    kept = [f for f in rows.schema if f.name != text]
+    names = rows.columns
+    at = names.index(ids)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = np.asarray(batch.column(at).offsets)[:-1] // JOINED_PIECES
+            cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), batch.num_rows]
+            for a, b in zip(cuts, cuts[1:]):
+                part = batch.slice(a, b - a)
+                columns = [part.column(i) for i, name in enumerate(names) if name != text]
+                yield pa.RecordBatch.from_arrays([*columns, lattice_of(model).decode(part.column(at))],
+                                                 [*(f.name for f in kept), text])
+
+    decoded = rows.mapInArrow(run, StructType([*kept, StructField(text, BinaryType())]))
+    return decoded.withColumn(text, F.make_valid_utf8(F.col(f"`{text}`").cast("string")))
+
+
 def document_segmentations(spark, root: str) -> DataFrame:
-    """The three best segmentations of every document."""
-    return segment_texts(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
+    """The three best segmentations of every document, and whether decoding the best gives its text back."""
+    mark = lambda text: F.xxhash64(F.coalesce(text, F.lit("")))
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", mark(F.col("text")).alias("mark"))
+    return decode_pieces(segment_texts(docs)).select(
+        "doc_id", "ids", "ranked", (mark(F.col("text")) == F.col("mark")).alias("restored"))

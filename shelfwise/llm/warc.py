@@ -4,8 +4,8 @@
 whose line separator is the blank line that ends a WARC record.
 
 :func:`read_archive` splits archives of any size over tasks.  A task sees its
-part of a file as chunks between record magics (``WARC/1.1`` and a line end),
-but payloads may hold that magic too, even whole archives.  So a chunk is only
+part of a file as chunks between record magics (``WARC/1.``, for versions 1.0
+and 1.1), but payloads may hold that magic too, even whole archives.  So a chunk is only
 a candidate: its header claims a length and thereby a successor.  Following
 successors from the first byte of a file reaches its records and nothing else.
 Each task contracts the chains inside its part to one jump per candidate, the
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from shelfwise.llm import text as tx
 from shelfwise.session import scratch_path, stored
 
-MAGIC = "WARC/1.1\r\n"
+MAGIC = "WARC/1."
+VERSION = "1\r\n"  # the rest of the first line: records are written as 1.1
+VERSIONS = b"0\r\n", b"1\r\n"
 END = "\r\n\r\n"
 _STEP = len(MAGIC)
 
@@ -35,16 +37,20 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_archive(pages: DataFrame, path: str, key: str, url: str, payload: str, min_bytes: int = 0) -> None:
+def write_archive(pages: DataFrame, path: str, key: str, url: str, payload: str, min_bytes: int = 0,
+                  captured: Column | None = None) -> None:
     """Write a record for every row of ``pages`` under ``path``.
 
     Of pages with equal payloads of at least ``min_bytes`` bytes, the one with
     the largest key is a response; the others revisit it and carry no payload.
     A null payload is empty, a null URL is left out, a null key is never the
-    largest, and rows that share the largest key are all responses.
+    largest, and rows that share the largest key are all responses.  ``captured``
+    is the time at which a page was fetched; the time of writing stands in for
+    a missing one.
     """
     rows = pages.select(F.col(key).alias("key"), F.regexp_replace(url, r"[\r\n]", "").alias("url"),
-                        tx.text_bytes(payload).alias("body"))
+                        tx.text_bytes(payload).alias("body"),
+                        F.coalesce(*([] if captured is None else [captured]), F.current_timestamp()).alias("captured"))
     rows = rows.withColumn("digest", base32_sha1(F.col("body")))
     copies = (rows.where(F.octet_length("body") >= min_bytes)
               .groupBy(F.col("digest").alias("copied")).agg(F.max("key").alias("kept"), F.count(F.lit(1)).alias("n"))
@@ -61,9 +67,11 @@ def write_archive(pages: DataFrame, path: str, key: str, url: str, payload: str,
         return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(value).cast("string"), F.lit("")), F.lit(">"))
 
     record = F.concat(
-        F.lit(MAGIC),
+        F.lit(MAGIC + VERSION),
         field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         field("WARC-Record-ID", name("key")),
+        field("WARC-Date", F.date_format(F.to_utc_timestamp("captured", F.current_timezone()),
+                                         "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         field("WARC-Target-URI", F.col("url")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         field("WARC-Refers-To", F.when(revisit, name("kept"))),
@@ -77,7 +85,7 @@ def write_archive(pages: DataFrame, path: str, key: str, url: str, payload: str,
 
 def _claim(chunk: bytes) -> int | None:
     """Bytes from a chunk's start to the start of the next record's, if the chunk begins with a header."""
-    end = chunk.find(b"\r\n\r\n")
+    end = chunk.find(b"\r\n\r\n") if chunk.startswith(VERSIONS) else -1
     for line in chunk[:max(end, 0)].split(b"\r\n"):
         label, _, value = line.partition(b":")
         if label.strip().lower() == b"content-length" and value.strip().isdigit():
@@ -203,8 +211,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
               .agg(F.array_sort(F.collect_list(F.struct("at", "chunk"))).alias("all"))
               .select(F.array_join(F.transform("all", lambda p: p["chunk"].cast("string")), MAGIC)
                       .cast("binary").alias("chunk")))
-    head = F.substring_index(F.col("chunk").cast("string"), END, 1)
-    rest = F.expr("substring(chunk, octet_length(header) + 5)")
+    head = F.substring(F.substring_index(F.col("chunk").cast("string"), END, 1), len(VERSION) + 1, 2**31 - 1)
+    rest = F.expr(f"substring(chunk, octet_length(header) + {len(VERSION) + len(END) + 1})")
     size = f"cast({_field_sql('Content-Length')} as int)"
     return (whole.where(F.octet_length("chunk") > 0).union(pieces).withColumn("header", head).withColumn("rest", rest)
             .select("header", F.expr(f"substring(rest, 1, {size})").alias("payload")))

@@ -3,9 +3,10 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
-from shelfwise.llm.segmentation import SPACE, Lattice, Segmenter, segment_texts
+from shelfwise.llm.segmentation import SPACE, Lattice, Segmenter, decode_pieces, document_segmentations, segment_texts
 from shelfwise.llm.tokens import tokenizer_file
 
 TEXTS = ["the cat", "a  b", " x", "né \U0001f600 日本", "l1\nl2 \n", "Hello, world! ab", "", "\x00\t z ", "   "]
@@ -16,6 +17,10 @@ def lattice():
     return Lattice(tokenizer_file("piece_bpe_32k.model"))
 
 
+def decoded(lattice, *lists):
+    return [t if t is None else t.decode() for t in lattice.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist()]
+
+
 def every_path(lattice, text):
     """(score, ids) of all segmentations, without cutting the text into words."""
     text = (SPACE + text).replace(" ", SPACE)
@@ -37,13 +42,13 @@ def test_best_segmentations_match_all_paths(lattice):
         words = [lattice.forward(w)[1] for w in lattice.words(text)]
         for score, size, changes in ranked:
             spelled = sum((dict(changes).get(i, own) for i, own in enumerate(words)), ())
-            assert len(spelled) == size and lattice.decode(spelled) == text
+            assert len(spelled) == size and decoded(lattice, spelled) == [text]
             assert any(math.isclose(score, s) and spelled == w for s, w in want)
 
 
 def test_round_trip(lattice):
     ids, ends, _ = Segmenter(lattice, 2)(TEXTS)
-    assert [lattice.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])] == TEXTS
+    assert decoded(lattice, *(ids[a:b].tolist() for a, b in zip(ends, ends[1:]))) == TEXTS
 
 
 def test_words_scored_together_match_single_ones(lattice):
@@ -64,6 +69,25 @@ def test_table_with_odd_rows(spark, lattice):
     assert len(got) == len(rows)
     for r in got:
         text = TEXTS[r.doc_id] if r.doc_id is not None and r.doc_id < 99 else "" if r.doc_id is None else rows[-1][1]
-        assert lattice.decode(r.ids) == text and r.ranked[0].n_pieces == len(r.ids) and not r.ranked[0].changes
+        assert decoded(lattice, r.ids) == [text] and r.ranked[0].n_pieces == len(r.ids) and not r.ranked[0].changes
         assert [x.score for x in r.ranked] == sorted((x.score for x in r.ranked), reverse=True)
     assert segment_texts(df.limit(0)).count() == 0
+
+
+def test_decoding_a_column(spark, lattice):
+    rows = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(90, "word " * 300000, None)]
+    coded = segment_texts(spark.createDataFrame(rows, "doc_id long, text string, other string"))
+    got = {r.doc_id: (r.text, r.other) for r in decode_pieces(coded).collect()}
+    assert got == {i: (t, o) for i, t, o in rows}
+    word = lattice.names.index(SPACE + "the")
+    odd = [(1, None), (2, []), (3, [word, None, -1, 10**6, word]), (4, [word, lattice.bytes[0xC3]])]
+    got = decode_pieces(spark.createDataFrame(odd, "key int, ids array<int>"), text="out.put").collect()
+    assert {r.key: r["out.put"] for r in got} == {1: None, 2: "", 3: "the the", 4: "the\ufffd"}
+    assert decode_pieces(coded.limit(0)).count() == 0
+
+
+def test_documents_are_restored(spark, tmp_path):
+    rows = [(i, t) for i, t in enumerate(TEXTS)] + [(None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = document_segmentations(spark, str(tmp_path)).collect()
+    assert len(got) == len(rows) and all(r.restored for r in got)
