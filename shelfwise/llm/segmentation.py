@@ -19,7 +19,7 @@ import heapq
 import math
 import re
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from itertools import chain, count
 
 import numpy as np
@@ -187,23 +187,6 @@ class Lattice:
                 heapq.heappush(heap, (-(done + score + best[start]), next(order), start, done + score, own + ids))
         return found
 
-    @cached_property
-    def spelled(self) -> pa.Array:
-        """The bytes that each piece stands for, and none for the id after the last."""
-        values = {i: bytes([b]) for b, i in self.bytes.items()}
-        return pa.array([*(values.get(i, name.replace(SPACE, " ").encode()) for i, name in enumerate(self.names)), b""],
-                        pa.binary())
-
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        """The UTF-8 texts that lists of ids stand for."""
-        ids = lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.names)))
-        pieces = self.spelled.take(pc.if_else(pc.fill_null(known, False), ids, len(self.names)))
-        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
-        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces), b"")
-        texts = pc.binary_replace_slice(texts, 0, 1, b"")  # the space before the first word
-        return pc.if_else(lists.is_valid(), texts, None)
-
 
 class Segmenter:
     """The ``n`` best segmentations of texts, with a bounded memory of words."""
@@ -296,13 +279,32 @@ def segment_texts(docs: DataFrame, text: str = "text", n: int = 3, model: bytes
     return tx.map_text(docs, text, "ids array<int>, ranked " + RANKED, measure)
 
 
+def spelled_pieces(model: bytes) -> pa.Array:
+    """The bytes that each piece stands for, and none for the id after the last."""
+    sp = sentencepiece.SentencePieceProcessor(model_proto=model)
+    names = [sp.id_to_piece(i) for i in range(sp.get_piece_size())]
+    return pa.array([*(bytes.fromhex(name[3:5]) if sp.is_byte(i) else name.replace(SPACE, " ").encode()
+                       for i, name in enumerate(names)), b""], pa.binary())
+
+
+def decode_lists(lists: pa.ListArray, spelled: pa.Array) -> pa.Array:
+    """The UTF-8 texts that lists of ids stand for."""
+    ids, nothing = lists.flatten(), len(spelled) - 1
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, nothing))
+    pieces = spelled.take(pc.if_else(pc.fill_null(known, False), ids, nothing))
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
+    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces), b"")
+    texts = pc.binary_replace_slice(texts, 0, 1, b"")  # the space before the first word
+    return pc.if_else(lists.is_valid(), texts, None)
+
+
 def decode_pieces(rows: DataFrame, ids: str = "ids", text: str = "text", model: bytes | None = None) -> DataFrame:
     """``rows`` with the text that each list of ids stands for, in place of a column of that name.
 
     A null list gives a null text.  Null ids and those outside the vocabulary
     stand for nothing; bytes that form no character become U+FFFD.
     """
-    model = model or tokenizer_file("piece_bpe_32k.model")
+    spelled = spelled_pieces(model or tokenizer_file("piece_bpe_32k.model"))
     rows = rows.select(*[F.col(f"`{c}`") for c in rows.columns if c != text or c == ids])
     kept = [f for f in rows.schema if f.name != text]
     names = rows.columns
@@ -315,7 +317,7 @@ def decode_pieces(rows: DataFrame, ids: str = "ids", text: str = "text", model:
             for a, b in zip(cuts, cuts[1:]):
                 part = batch.slice(a, b - a)
                 columns = [part.column(i) for i, name in enumerate(names) if name != text]
-                yield pa.RecordBatch.from_arrays([*columns, lattice_of(model).decode(part.column(at))],
+                yield pa.RecordBatch.from_arrays([*columns, decode_lists(part.column(at), spelled)],
                                                  [*(f.name for f in kept), text])
 
     decoded = rows.mapInArrow(run, StructType([*kept, StructField(text, BinaryType())]))

@@ -6,7 +6,8 @@ import random
 import pyarrow as pa
 import pytest
 
-from shelfwise.llm.segmentation import SPACE, Lattice, Segmenter, decode_pieces, document_segmentations, segment_texts
+from shelfwise.llm.segmentation import (SPACE, Lattice, Segmenter, decode_lists, decode_pieces, document_segmentations,
+                                        segment_texts, spelled_pieces)
 from shelfwise.llm.tokens import tokenizer_file
 
 TEXTS = ["the cat", "a  b", " x", "né \U0001f600 日本", "l1\nl2 \n", "Hello, world! ab", "", "\x00\t z ", "   "]
@@ -17,8 +18,9 @@ def lattice():
     return Lattice(tokenizer_file("piece_bpe_32k.model"))
 
 
-def decoded(lattice, *lists):
-    return [t if t is None else t.decode() for t in lattice.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist()]
+def decoded(*lists):
+    spelled = spelled_pieces(tokenizer_file("piece_bpe_32k.model"))
+    return [text.decode() for text in decode_lists(pa.array(lists, pa.list_(pa.int32())), spelled).to_pylist()]
 
 
 def every_path(lattice, text):
@@ -42,13 +44,13 @@ def test_best_segmentations_match_all_paths(lattice):
         words = [lattice.forward(w)[1] for w in lattice.words(text)]
         for score, size, changes in ranked:
             spelled = sum((dict(changes).get(i, own) for i, own in enumerate(words)), ())
-            assert len(spelled) == size and decoded(lattice, spelled) == [text]
+            assert len(spelled) == size and decoded(spelled) == [text]
             assert any(math.isclose(score, s) and spelled == w for s, w in want)
 
 
 def test_round_trip(lattice):
     ids, ends, _ = Segmenter(lattice, 2)(TEXTS)
-    assert decoded(lattice, *(ids[a:b].tolist() for a, b in zip(ends, ends[1:]))) == TEXTS
+    assert decoded(*(ids[a:b].tolist() for a, b in zip(ends, ends[1:]))) == TEXTS
 
 
 def test_words_scored_together_match_single_ones(lattice):
@@ -69,7 +71,7 @@ def test_table_with_odd_rows(spark, lattice):
     assert len(got) == len(rows)
     for r in got:
         text = TEXTS[r.doc_id] if r.doc_id is not None and r.doc_id < 99 else "" if r.doc_id is None else rows[-1][1]
-        assert decoded(lattice, r.ids) == [text] and r.ranked[0].n_pieces == len(r.ids) and not r.ranked[0].changes
+        assert decoded(r.ids) == [text] and r.ranked[0].n_pieces == len(r.ids) and not r.ranked[0].changes
         assert [x.score for x in r.ranked] == sorted((x.score for x in r.ranked), reverse=True)
     assert segment_texts(df.limit(0)).count() == 0
 
