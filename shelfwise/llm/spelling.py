@@ -154,7 +154,8 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     held = vocabulary.select("word", "n")
     forms = held.mapInArrow(reduce, "near string, near_n long, form string")
     around = held.mapInArrow(spread, "word string, n long, around string")
-    return (around.join(forms, F.col("around") == F.col("form"))
+    # Spark takes the neighbourhoods for as small as the vocabulary and would send over a hundred rows a word to every task.
+    return (around.hint("merge").join(forms, F.col("around") == F.col("form"))
             .where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
             .select("word", "n", "near", "near_n"))
 

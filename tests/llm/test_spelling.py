@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from shelfwise.llm.spelling import crc32, document_spellings, neighbourhood, spelling_variants, word_counts
+from shelfwise.llm.spelling import crc32, document_spellings, near_words, neighbourhood, spelling_variants, word_counts
 
 
 def near(a, b):
@@ -70,6 +70,13 @@ def test_forms_lead_to_one_root(spark):
     assert got == {w: "letters" for w in got if w != "another"} | {"another": "another"}
 
 
+def test_neighbourhoods_are_never_broadcast(spark, tmp_path):
+    spark.createDataFrame([("harbour", 50), ("harbours", 5)], "word string, n long").write.parquet(str(tmp_path / "words"))
+    found = near_words(spark.read.parquet(str(tmp_path / "words")))
+    assert sorted(map(tuple, found.collect())) == [("harbour", 50, "harbours", 5), ("harbours", 5, "harbour", 50)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_neighbourhoods_and_checksums():
     assert neighbourhood("01") == {"01", "0", "1"} | {a + b for a in "01234567" for b in "1"} | {
         "0" + b for b in "01234567"} | {x for a in "01234567" for x in (a + "01", "0" + a + "1", "01" + a)}
