@@ -8,10 +8,10 @@ digits, groups, separators) and its context (the characters beside it and words
 like "call" before it), and a threshold for each kind, calibrated on held-out
 spans to a given precision, decides.
 
-*Learning.*  The corpus supplies the examples from a sample of bounded size.
-Spans that the fixed patterns find are rewritten in the ways people disguise or
-shorten them, half of them behind a word that announces the kind; these are the
-positive examples.  Loose spans that touch no fixed one are the negative ones.
+*Learning.*  All texts of the corpus supply the examples.  Spans that the fixed
+patterns find are rewritten in the ways people disguise or shorten them, half of
+them behind a word that announces the kind; these are the positive examples.
+Loose spans that touch no fixed one are the negative ones.
 
 *Scanning.*  The trees become one SQL expression.  All work on the texts is
 done by Spark's own functions on each row, without a shuffle or Python code.
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from shelfwise.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_DOCUMENTS = 20_000
 PRECISION = 0.95
 _BLOCK = 512
 _BESIDE = 32
@@ -150,10 +149,13 @@ def _features(kind: str, span: Column) -> list[Column]:
     return [F.coalesce(f.cast("double"), F.lit(0.0)) for f in features]
 
 
-def _examples(docs: DataFrame, sample: int) -> DataFrame:
-    """``kind, label, features`` of spans in about ``sample`` documents; ``held`` marks a fifth for calibration."""
-    rate = min(1.0, sample / max(docs.count(), 1))
-    found = stored(_located(_fixed(docs.sample(rate, seed=7)), _LOOSE, "loose").drop("body"), "personal-spans")
+def _examples(docs: DataFrame) -> DataFrame:
+    """``kind, label, features`` of the spans in all documents; ``held`` marks a fifth for calibration.
+
+    Spans that look alike to the trees are one row, and ``times`` says how many
+    there are, so fitting works on far fewer rows than there are spans.
+    """
+    found = stored(_located(_fixed(docs), _LOOSE, "loose").drop("body"), "personal-spans")
     every = F.flatten(F.array(*[f"fixed_{k}" for k in KINDS]))
     parts = []
     for kind in KINDS:
@@ -173,7 +175,8 @@ def _examples(docs: DataFrame, sample: int) -> DataFrame:
         parts.append(positive.union(negative).select(
             F.lit(kind).alias("kind"), "label", F.array(*_features(kind, span)).alias("features"),
             (F.pmod(F.xxhash64(span["text"]), F.lit(5)) == 0).alias("held")))
-    return stored(reduce(DataFrame.union, parts).coalesce(8), "personal-examples")
+    alike = reduce(DataFrame.union, parts).groupBy("kind", "label", "features", "held")
+    return stored(alike.agg(F.count(F.lit(1)).cast("double").alias("times")).coalesce(8), "personal-examples")
 
 
 def _tree(lines: list[str]) -> str:
@@ -199,28 +202,28 @@ class PersonalDataModel:
         return F.expr(f"filter({spans}, x -> {self.score} >= {self.thresholds[kind]}D)")
 
 
-def learn_personal_data(docs: DataFrame, text: str = "text", sample: int = SAMPLE_DOCUMENTS,
-                        precision: float = PRECISION, disguised: float = 0.1) -> PersonalDataModel:
-    """Trees and thresholds learned from about ``sample`` rows of ``docs``.
+def learn_personal_data(docs: DataFrame, text: str = "text", precision: float = PRECISION,
+                        disguised: float = 0.1) -> PersonalDataModel:
+    """Trees and thresholds learned from all rows of ``docs``.
 
     A kind's threshold is the lowest at which held-out spans reach ``precision``,
     when there is one disguised form for ``1 / disguised`` plain ones.  A kind
     that can't reach it, or a table without examples, adds no spans.
     """
-    examples = _examples(docs.select(_body(text)), sample)
+    examples = _examples(docs.select(_body(text)))
     fitted = examples.where("not held")
     labels = {r[0] for r in fitted.select("label").distinct().collect()}
     if len(labels) < 2:
         return PersonalDataModel([], [], {})
-    model = GBTClassifier(featuresCol="vector", maxDepth=4, maxIter=15, stepSize=0.3, seed=3).fit(
-        fitted.select("label", array_to_vector("features").alias("vector")))
+    model = GBTClassifier(featuresCol="vector", weightCol="times", maxDepth=4, maxIter=15, stepSize=0.3, seed=3).fit(
+        fitted.select("label", "times", array_to_vector("features").alias("vector")))
     learned = PersonalDataModel([t.toDebugString for t in model.trees], list(model.treeWeights), {})
     best = Window.partitionBy("kind").orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
     # Every plain form stands in the examples once for each disguise.
     ways = F.element_at(F.create_map(*[F.lit(x) for k in KINDS for x in (k, len(_DISGUISES[k]))]), F.col("kind"))
-    weight = F.when(F.col("label") == 1, disguised / ways).otherwise(1.0)
+    weight = F.col("times") * F.when(F.col("label") == 1, disguised / ways).otherwise(1.0)
     right = F.sum(F.when(F.col("label") == 1, F.col("weight")).otherwise(0.0)).over(best)
-    held = (examples.where("held").select("kind", "label", F.expr(f"transform(array(struct(features)), x -> {learned.score})[0]").alias("score"))
+    held = (examples.where("held").select("kind", "label", "times", F.expr(f"transform(array(struct(features)), x -> {learned.score})[0]").alias("score"))
             .withColumn("weight", weight).withColumn("precision", right / F.sum("weight").over(best)))
     learned.thresholds = dict(held.where(F.col("precision") >= precision).groupBy("kind").agg(F.min("score")).collect())
     return learned

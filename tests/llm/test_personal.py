@@ -8,7 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm.personal import _BLOCK, KINDS, PersonalDataModel, _running, learn_personal_data, scan_personal_data
+from shelfwise.llm.personal import _BLOCK, KINDS, PersonalDataModel, _examples, _running, learn_personal_data, scan_personal_data
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -102,6 +102,12 @@ def test_learned_spans_touch_no_fixed_one(spark, learned):
     assert all(e <= a or b <= s for k, s, e in set(spans) - set(fixed) for _, a, b in fixed)
 
 
+def test_every_document_supplies_examples(spark):
+    df = spark.range(30_000, numPartitions=4).select(F.format_string("order %08d", "id").alias("body"))
+    got = _examples(df).where("kind = 'phone' and label = 0").agg(F.count("features"), F.sum("times")).first()
+    assert got[1] == 30_000 and got[0] < 10
+
+
 def test_a_table_without_examples_adds_no_spans(spark):
     df = spark.createDataFrame([(1, "plain words")], "doc_id long, text string")
     assert scan_personal_data(df).first().spans == ""
