@@ -39,12 +39,15 @@ def distinct_count_error(spark: SparkSession, error: float = 0.02) -> Iterator[N
 
 
 def analyze_table(spark: SparkSession, table: str, columns: bool = True) -> None:
-    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
-    if columns:
-        cols = statistic_columns(spark.table(table))
-        if cols:
-            spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS "
-                      + ", ".join(f"`{c}`" for c in cols))
+    """Store the table's rows and bytes and, with ``columns``, the statistics of its columns.
+
+    Gathering column statistics counts the rows too, so every file is read once.
+    """
+    cols = statistic_columns(spark.table(table)) if columns else []
+    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS{' NOSCAN' if cols else ''}")
+    if cols:
+        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS "
+                  + ", ".join(f"`{c}`" for c in cols))
 
 
 def analyze_tables(spark: SparkSession, database: str, tables: list[str],

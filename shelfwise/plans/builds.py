@@ -95,7 +95,8 @@ def build_session_views(spark: SparkSession, root: str, sf: float, fmt: str = "p
 def layout_report(spark: SparkSession, database: str, dataset: str, names: list[str]) -> DataFrame:
     """Rows, date partitions and files of published tables, and the files that a read of one date scans."""
     rows = []
-    for name in names:
+
+    def inspect(name: str) -> None:
         key, table = GENERATED[name].partition_column, spark.table(f"`{database}`.`{name}`")
         values = one_date = None
         if key:
@@ -103,6 +104,8 @@ def layout_report(spark: SparkSession, database: str, dataset: str, names: list[
             one_date = (table.where(F.col(key) == first)
                         .agg(F.count_distinct(F.col("_metadata.file_path"))).first()[0])
         rows.append((name, key, values, data_files(spark, f"{dataset}/{name}"), one_date))
+
+    wh.run_concurrently([partial(inspect, name) for name in names], 4)
     layout = spark.createDataFrame(rows, "table_name string, partition_column string, partition_count bigint, "
                                          "file_count bigint, files_one_date bigint")
     return (cat.table_row_counts(spark, database, names, {}).join(layout, "table_name")

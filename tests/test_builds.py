@@ -59,3 +59,13 @@ def test_written_tables_count_files_without_rows(spark, tmp_path):
     reason.coalesce(1).write.parquet(str(tmp_path / "reason"))
     reason.limit(0).write.mode("append").parquet(str(tmp_path / "reason"))
     assert tuple(written_tables(spark, str(tmp_path), ["reason"]).first()) == ("reason", reason.count(), 2)
+
+
+def test_analysis_reads_every_file_once(spark, tmp_path, monkeypatch):
+    from shelfwise.operators.stats import analyze_table, catalog_table_stats
+    spark.range(7).write.option("path", str(tmp_path / "rows")).saveAsTable("analysed_once")
+    run, scans = type(spark).sql, []
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: scans.append(text) or run(self, text, *a, **k))
+    analyze_table(spark, "analysed_once")
+    assert len([s for s in scans if "ANALYZE" in s and "NOSCAN" not in s]) == 1
+    assert catalog_table_stats(spark, "analysed_once")[0] == 7
