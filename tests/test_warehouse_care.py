@@ -1,10 +1,13 @@
 """Compaction, comparison, customer merges, power runs and recommendations."""
 
 import glob
+import math
 import os
+import random
 import shutil
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from shelfwise.operators.compare import compare_tables
 from shelfwise.operators.dedupe import distinct_rows
 from shelfwise.plans import merge_shoppers as ms
 from shelfwise.plans import power_run as pr
+from shelfwise.plans import recommendations as rec
 from shelfwise.plans.recommendations import recommend
 from shelfwise.session import scratch_database
 from shelfwise.sources.tables import read_delivered
@@ -123,3 +127,37 @@ def test_recommendations_follow_shared_baskets(spark):
     assert got[14][0] == "b" and got[15][0] == "d"
     assert 16 not in got                # has everything
     assert got[17] == ["a", "c"]        # best sellers
+
+
+def test_recommendations_equal_a_plain_calculation_over_many_groups(spark, monkeypatch):
+    # Made-up purchases of 40 products by 30 customers, a few of them without a customer.
+    draw = random.Random(3)
+    rows = [(draw.choice([None, *range(30)]), str(t), f"p{i:02d}") for t in range(120)
+            for i in draw.sample(range(40), draw.randint(1, 6))]
+    monkeypatch.setattr(rec, "PURCHASES_PER_GROUP", 20)
+    got = {(r.customer_sk, r["rank"]): (r["product"], r.score) for r in recommend(
+        spark.createDataFrame(rows, "customer_sk long, ticket string, item string"),
+        spark.range(32).withColumnRenamed("id", "customer_sk"), per_customer=5, neighbours=4).collect()}
+    holding = {p: {t for _, t, i in rows if i == p} for p in {r[2] for r in rows}}
+    alike = {p: sorted((-len(a & b) / math.sqrt(len(a) * len(b)), q) for q, b in holding.items() if q != p and a & b)[:4]
+             for p, a in holding.items()}
+    popular = dict(sorted(((p, len(t)) for p, t in holding.items()), key=lambda x: (-x[1], x[0]))[:4])
+    want = {}
+    for c in range(32):
+        own, score = {i for who, _, i in rows if who == c}, Counter(dict.fromkeys(popular, 0))
+        for p in sorted(own):
+            for less, q in alike[p]:
+                score[q] -= less
+        best = sorted((-round(x, 9), -popular.get(q, 0), q) for q, x in score.items() if q not in own)[:5]
+        want |= {(c, k): (q, -x) for k, (x, _, q) in enumerate(best, 1)}
+    assert {k: p for k, (p, _) in got.items()} == {k: p for k, (p, _) in want.items()}
+    assert {k: x for k, (_, x) in got.items()} == pytest.approx({k: x for k, (_, x) in want.items()}, abs=1e-8)
+
+
+def test_pairs_travel_as_one_row_an_item():
+    pairs = pa.RecordBatch.from_pydict({"a": pa.array([0, 0, 1] * 500, pa.int32()), "size_a": [900, 900, 800] * 500,
+                                        "b": pa.array([1, 2, 2] * 500, pa.int32()), "size_b": [800, 700, 700] * 500})
+    assert [r for b in rec._tally(iter([pairs, pairs])) for r in b.to_pylist()] == [
+        {"item": 0, "size": 900, "other": [1, 2], "other_size": [800, 700], "both": [1000, 1000]},
+        {"item": 1, "size": 800, "other": [0, 2], "other_size": [900, 700], "both": [1000, 1000]},
+        {"item": 2, "size": 700, "other": [0, 1], "other_size": [900, 800], "both": [1000, 1000]}]
