@@ -134,20 +134,26 @@ def _gather(raw: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def _pack(ids, marks, owner, start, size, body, sure) -> bytes:
-    """One bucket's stretches, in columns that compress well."""
+    """One bucket's stretches, in columns whose first bytes come first, then all second bytes, and so on.
+
+    The upper bytes of most numbers are zero; gathered like this they take next to no room.
+    """
     steps = lambda x: np.diff(x, prepend=0).astype("<i4")
     columns = [ids.astype("<i8"), marks.astype("<i8"), steps(owner), steps(start), size.astype("<u4"), body,
                sure.astype("<i8")]
     head = np.array([c.size for c in columns], "<i8")
-    return zstandard.ZstdCompressor(level=3).compress(b"".join(c.tobytes() for c in (head, *columns)))
+    planes = [np.ascontiguousarray(c).reshape(-1, 1).view("u1").T.tobytes() for c in columns]
+    return zstandard.ZstdCompressor(level=5).compress(b"".join([head.tobytes(), *planes]))
 
 
 def _unpack(blob: bytes) -> list[np.ndarray]:
     data = zstandard.ZstdDecompressor().decompress(blob)
     at, columns = 56, []
     for n, kind in zip(np.frombuffer(data, "<i8", 7), ("<i8", "<i8", "<i4", "<i4", "<u4", "u1", "<i8")):
-        columns.append(np.frombuffer(data, kind, n, at))
-        at += n * np.dtype(kind).itemsize
+        width = np.dtype(kind).itemsize
+        planes = np.frombuffer(data, "u1", n * width, at).reshape(width, n)
+        columns.append(np.ascontiguousarray(planes.T).view(kind).ravel())
+        at += n * width
     for k in (2, 3):
         columns[k] = np.cumsum(columns[k], dtype=np.int64)
     return columns
@@ -348,8 +354,9 @@ def remove_repeated_passages(docs: DataFrame, key: str, text: str = "text", leng
     named = docs.select(*[F.col(f"`{c}`").alias(h) for h, c in zip(held, others)],
                         F.col(f"`{key}`").cast("long").alias("id"), tx.text_bytes(f"`{text}`").alias("body"))
     named = named.withColumn("mark", F.xxhash64("id", "body"))
+    # Ranges are gathered where they arrive: a list for each bucket and document would double what is sent.
     found = (repeated_ranges(named.select("id", "mark", "body"), "id", "body", length, bucket_bytes)
-             .groupBy(F.col("mark").alias("of")).agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+             .repartition("mark").groupBy(F.col("mark").alias("of")).agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
     joined = (tx.map_text(named.drop("id"), "body", "packed binary", _squeeze)
               .join(found.hint("shuffle_hash"), F.col("mark") == F.col("of"), "left").select(*held, "packed", "ranges"))
 

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from shelfwise.llm.suffix_dedup import SuffixFamily, remove_repeated_passages
+from shelfwise.llm.suffix_dedup import SuffixFamily, _pack, _unpack, remove_repeated_passages
 
 
 def brute(rows, length=50):
@@ -64,3 +64,16 @@ def test_family_keeps_few_levels():
         seen |= set(codes.tolist())
         assert len(family.levels) <= 8
     assert sum(map(len, family.levels)) >= len(seen)
+
+
+def test_packages_hold_numbers_in_little_room():
+    rng = np.random.default_rng(1)
+    stretches, docs = 20_000, 500
+    owner = np.sort(rng.integers(0, docs, stretches))
+    start, size = rng.integers(0, 30_000, stretches), rng.integers(50, 93, stretches)
+    columns = [np.arange(docs), np.arange(docs), owner, start, size, np.zeros(0, np.uint8), np.arange(6)]
+    blob = _pack(*columns)
+    for given, got in zip(columns, _unpack(blob), strict=True):
+        assert np.array_equal(given, got)
+    # A start has about 15 random bits and a size 5.4: 2.6 bytes together.
+    assert len(blob) < 3.3 * stretches
