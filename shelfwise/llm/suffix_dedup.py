@@ -46,6 +46,7 @@ PACKED_BYTES = 24 << 20
 SLICE_BYTES = 1 << 20
 SAMPLE_BYTES = 16 << 20
 COMMON_SHARE = 1 / 4000
+LAST_ID = np.iinfo(np.int64).max
 _POSITION = np.uint64((1 << 23) - 1)
 _SLOT = np.uint64((1 << 16) - 1)
 _TOP = np.uint64(63)
@@ -139,8 +140,8 @@ def _pack(ids, marks, owner, start, size, body, sure) -> bytes:
     The upper bytes of most numbers are zero; gathered like this they take next to no room.
     """
     steps = lambda x: np.diff(x, prepend=0).astype("<i4")
-    columns = [ids.astype("<i8"), marks.astype("<i8"), steps(owner), steps(start), size.astype("<u4"), body,
-               sure.astype("<i8")]
+    columns = [np.diff(ids.astype("<i8"), prepend=np.int64(0)), marks.astype("<i8"), steps(owner), steps(start),
+               size.astype("<u4"), body, sure.astype("<i8")]
     head = np.array([c.size for c in columns], "<i8")
     planes = [np.ascontiguousarray(c).reshape(-1, 1).view("u1").T.tobytes() for c in columns]
     return zstandard.ZstdCompressor(level=5).compress(b"".join([head.tobytes(), *planes]))
@@ -154,11 +155,16 @@ def _unpack(blob: bytes) -> list[np.ndarray]:
         planes = np.frombuffer(data, "u1", n * width, at).reshape(width, n)
         columns.append(np.ascontiguousarray(planes.T).view(kind).ravel())
         at += n * width
-    for k in (2, 3):
+    for k in (0, 2, 3):
         columns[k] = np.cumsum(columns[k], dtype=np.int64)
     return columns
 
 
+def _span(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Byte ranges as single numbers."""
+    return start << 32 | end
+
+
 class _Dealer:
     """Gathers the stretches of a task's documents by bucket and batch."""
 
@@ -192,13 +198,15 @@ class _Dealer:
             smallest = np.full(len(first), np.iinfo(np.int64).max)
             np.minimum.at(smallest, same, ids)
             repeats = ids > smallest[same]
-            settled = np.concatenate([settled, np.stack([marks, start, start + size], 1)[repeats]])
+            settled = np.concatenate([settled, np.stack([ids, marks, _span(start, start + size)], 1)[repeats]])
             kept = np.flatnonzero(~repeats)
             body = _gather(body, (np.cumsum(size) - size)[kept], size[kept])
             # Settled ranges ride along with one bucket after another, so a frequent passage burdens none.
             sure, settled = np.split(settled, [-(-len(settled) // (len(self.parts) + 1))])
-            docs, named, owner = np.unique(marks[kept], return_index=True, return_inverse=True)
-            blob = _pack(ids[kept][named], docs, owner, start[kept], size[kept], body, sure.ravel())
+            # A document's stretches follow one another; documents numbered as they come take less room.
+            ids, marks = ids[kept], marks[kept]
+            new = np.append(True, (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1]))[:len(ids)]
+            blob = _pack(ids[new], marks[new], np.cumsum(new) - 1, start[kept], size[kept], body, sure.ravel())
             bucket, batch = divmod(group, len(self.bounds) + 1)
             yield pa.RecordBatch.from_arrays([pa.array([self.routes[bucket]], pa.int64()), pa.array([batch], pa.int32()),
                                               pa.array([blob], pa.binary())], ["bucket", "batch", "blob"])
@@ -220,7 +228,7 @@ def _codes(body: np.ndarray, size: np.ndarray, length: int) -> np.ndarray:
 
 
 def _scan(family: SuffixFamily, blobs: list[bytes], length: int) -> np.ndarray:
-    """Add one batch to a bucket's family; return (mark, start, end) of its repeated ranges."""
+    """Add one batch to a bucket's family; return (id, mark, span) of its repeated ranges."""
     codes, stretch, out = [], [], []
     for blob in blobs:
         ids, marks, owner, start, size, body, sure = _unpack(blob)
@@ -238,7 +246,7 @@ def _scan(family: SuffixFamily, blobs: list[bytes], length: int) -> np.ndarray:
     closes = np.flatnonzero(found & (head[1:] | ~np.append(found[1:], False)))
     of = np.searchsorted(first, opens, "right") - 1
     shift = start[of] - first[of]
-    out.append(np.stack([marks[of], opens + shift, closes + shift + length], 1))
+    out.append(np.stack([ids[of], marks[of], _span(opens + shift, closes + shift + length)], 1))
     return np.concatenate(out)
 
 
@@ -277,7 +285,7 @@ def _common_windows(docs: DataFrame, body: str, length: int, total: int) -> np.n
 
 
 def repeated_ranges(docs: DataFrame, key: str, body: str, length: int, bucket_bytes: int) -> DataFrame:
-    """``mark, start, end`` of byte ranges that smaller documents repeat; ``docs`` has ``key, mark, body``."""
+    """``id, mark, span`` of byte ranges that smaller documents repeat; ``docs`` has ``key, mark, body``."""
     totals = docs.agg(F.sum(F.octet_length(body)), F.percentile_approx(
         key, [(i + 1) / BATCHES for i in range(BATCHES - 1)], 1000)).first()
     buckets = max(1, -(-(totals[0] or 0) // bucket_bytes))
@@ -289,7 +297,7 @@ def repeated_ranges(docs: DataFrame, key: str, body: str, length: int, bucket_by
         dealer = _Dealer(length, routes, bounds, common)
         for batch in batches:
             for part in tx.slices(batch, body, SLICE_BYTES):
-                ids = part.column(0).fill_null(np.iinfo(np.int64).max).to_numpy()
+                ids = part.column(0).fill_null(LAST_ID).to_numpy()
                 dealer.add(ids, part.column(1).to_numpy(), part.column(2))
                 if dealer.bytes > PACKED_BYTES:
                     yield from dealer.rows()
@@ -301,7 +309,7 @@ def repeated_ranges(docs: DataFrame, key: str, body: str, length: int, bucket_by
         def settle() -> Iterator[pa.RecordBatch]:
             if blobs:
                 ranges = _scan(family, blobs, length)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in ranges.T.copy()], ["mark", "start", "end"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in ranges.T.copy()], ["id", "mark", "span"])
 
         for batch in batches:
             for bucket, number, blob in zip(*batch.columns):
@@ -315,15 +323,15 @@ def repeated_ranges(docs: DataFrame, key: str, body: str, length: int, bucket_by
 
     dealt = docs.select(F.col(key).cast("long"), "mark", body).mapInArrow(deal, "bucket long, batch int, blob binary")
     return (dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket", "batch")
-            .mapInArrow(match, "mark long, start long, end long"))
+            .mapInArrow(match, "id long, mark long, span long"))
 
 
-def _keep(text: np.ndarray, ranges: pa.StructArray, whole: bool) -> tuple[bytes, int, int]:
+def _keep(text: np.ndarray, spans: np.ndarray, whole: bool) -> tuple[bytes, int, int]:
     """What is left of a text without its ranges, the bytes removed and their runs.
 
     With ``whole``, characters that a range cuts go completely.
     """
-    first, last = (x.to_numpy() for x in ranges.flatten())
+    first, last = spans >> 32, spans & 0xFFFFFFFF
     steps = np.bincount(first, minlength=len(text) + 1) - np.bincount(last, minlength=len(text) + 1)
     gone = np.cumsum(steps[:-1]) > 0
     if whole:
@@ -350,25 +358,29 @@ def remove_repeated_passages(docs: DataFrame, key: str, text: str = "text", leng
     """
     others = [c for c in docs.columns if c not in (text, "kept", "n_removed", "n_spans")]
     held = [f"c{i}" for i in range(len(others))]
-    # Equal rows share a mark and all that is found for it.
     named = docs.select(*[F.col(f"`{c}`").alias(h) for h, c in zip(held, others)],
                         F.col(f"`{key}`").cast("long").alias("id"), tx.text_bytes(f"`{text}`").alias("body"))
-    named = named.withColumn("mark", F.xxhash64("id", "body"))
+    # Rows are told apart by id and mark; equal rows share all that is found for them.  A mark travels with every
+    # package, so it is as short as texts of one id need.  Rows without an id may be many and have longer ones.
+    mark = F.xxhash64("body")
+    named = named.withColumn("mark", F.when(F.col("id").isNull(), mark).otherwise(F.shiftrightunsigned(mark, 24)))
     # Ranges are gathered where they arrive: a list for each bucket and document would double what is sent.
     found = (repeated_ranges(named.select("id", "mark", "body"), "id", "body", length, bucket_bytes)
-             .repartition("mark").groupBy(F.col("mark").alias("of")).agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
-    joined = (tx.map_text(named.drop("id"), "body", "packed binary", _squeeze)
-              .join(found.hint("shuffle_hash"), F.col("mark") == F.col("of"), "left").select(*held, "packed", "ranges"))
+             .repartition("id", "mark").groupBy(F.col("id").alias("of"), F.col("mark").alias("marked"))
+             .agg(F.collect_list("span").alias("spans")))
+    same = (F.coalesce("id", F.lit(int(LAST_ID))) == F.col("of")) & (F.col("mark") == F.col("marked"))
+    joined = (tx.map_text(named, "body", "packed binary", _squeeze)
+              .join(found.hint("shuffle_hash"), same, "left").select(*held, "packed", "spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdDecompressor()
         for batch in batches:
             for part in tx.slices(batch, "packed", SLICE_BYTES):
                 left = []
-                for body, ranges in zip(*part.columns[-2:]):
+                for body, spans in zip(*part.columns[-2:]):
                     data = press.decompress(body.as_buffer())
-                    left.append(_keep(np.frombuffer(data, np.uint8), ranges.values, whole_characters)
-                                if ranges.is_valid else (data, 0, 0))
+                    left.append(_keep(np.frombuffer(data, np.uint8), spans.values.to_numpy(), whole_characters)
+                                if spans.is_valid else (data, 0, 0))
                 kept, removed, runs = zip(*left)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-2], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),

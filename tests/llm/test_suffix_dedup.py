@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from shelfwise.llm.suffix_dedup import SuffixFamily, _pack, _unpack, remove_repeated_passages
+from shelfwise.llm.suffix_dedup import SuffixFamily, _Dealer, _pack, _unpack, remove_repeated_passages
 
 
 def brute(rows, length=50):
@@ -77,3 +78,24 @@ def test_packages_hold_numbers_in_little_room():
         assert np.array_equal(given, got)
     # A start has about 15 random bits and a size 5.4: 2.6 bytes together.
     assert len(blob) < 3.3 * stretches
+
+
+def test_packages_spend_few_bytes_besides_the_text():
+    rng = np.random.default_rng(2)
+    docs, length = 600, 1500
+    texts = pa.array([rng.bytes(length) for _ in range(docs)], pa.binary())  # made up, and can't be compressed
+    dealer = _Dealer(50, np.arange(30), [], np.zeros(1 << 16, np.uint64))
+    dealer.add(np.arange(docs), rng.integers(0, 1 << 40, docs), texts)
+    stretches = sum(len(part[0]) for parts in dealer.parts.values() for part in parts)
+    body = sum(len(part[5]) for parts in dealer.parts.values() for part in parts)
+    spent = sum(len(r["blob"][0].as_py()) for r in dealer.rows()) - body
+    assert spent < 5 * stretches
+
+
+def test_repeated_ids_keep_their_own_ranges(spark):
+    rng = random.Random(3)
+    text = lambda: "".join(rng.choices("abcdefgh ", k=70))
+    old = [text() for _ in range(40)]
+    rows = [(1, " ".join(old))] + [(k, text() + t) for t in old for k in (7, None)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", bucket_bytes=2000)
+    assert sorted(((r[0], bytes(r[1]), r[2], r[3]) for r in got.collect()), key=str) == brute(rows)
