@@ -56,8 +56,12 @@ def mask_nulls(df: DataFrame, table: str, keep: list[str], row_id: str, seed: in
 
 
 def money(cents: Column, precision: int = 7) -> Column:
-    """Exact decimal amount from integer cents."""
-    return (cents.cast("decimal(18,0)") / F.lit(100).cast("decimal(3,0)")).cast(
+    """Exact decimal amount from integer cents.
+
+    Multiplying by 0.01 gives the same amount as dividing by 100, which would
+    first work out a quotient of 38 digits for every value.
+    """
+    return (cents.cast("decimal(18,0)") * F.lit("0.01").cast("decimal(2,2)")).cast(
         f"decimal({precision},2)")
 
 

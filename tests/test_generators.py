@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import key_of
 from shelfwise.schema import GENERATED
 from shelfwise.sources.generate import generate, generate_table
+from shelfwise.sources.generate.common import money
 from shelfwise.sources.generate.scaling import dimension_rows, scale_label
 from tests.compare import same_multiset
 
@@ -255,3 +256,12 @@ def test_web_sites_keep_company_names_and_places(tables):
                       "OR web_country != 'United States' OR web_close_date_sk < web_open_date_sk "
                       "OR web_tax_percentage NOT BETWEEN 0 AND 0.12 "
                       "OR web_gmt_offset NOT BETWEEN -10 AND -5").count() == 0
+
+
+def test_amounts_are_exact_and_made_without_decimal_division(spark, capsys):
+    cents = [-9_999_999, -101, -1, 0, 1, 5, 99, 100, 12_345, 9_999_999, None]
+    amounts = spark.createDataFrame([(c,) for c in cents], "c long").select("c", money(F.col("c")).alias("amount"))
+    assert amounts.schema["amount"].dataType.simpleString() == "decimal(7,2)"
+    assert all(r.amount is None if r.c is None else r.amount * 100 == r.c for r in amounts.collect())
+    amounts.explain(True)
+    assert " / " not in capsys.readouterr().out
