@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from shelfwise.schema import TableSpec
+from shelfwise.session import prefer_jit_sized_methods
 
 
 def parse_delimited(lines: DataFrame, spec: TableSpec, sep: str = "|") -> DataFrame:
@@ -39,6 +40,7 @@ def load_delimited(spark: SparkSession, source: str, spec: TableSpec, target: st
     The text is read once for the table and once for the rejects; keeping the
     parsed lines in between would take room for the whole delivery.
     """
+    prefer_jit_sized_methods(spark)  # one fused method for all fields would run interpreted
     parsed = parse_delimited(spark.read.text(source), spec, sep)
     parsed.where(~F.col("_ok")).select("value").write.mode("overwrite").text(rejects)
     parsed.where(F.col("_ok")).select(*spec.columns).write.mode("overwrite").parquet(target)
