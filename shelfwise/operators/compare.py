Count rows while comparing warehouses

Symptom: compare_warehouses read both copies of every table a second time, and the stored differences once more, only to count rows.
Evidence: On 0.01 GB of input it read 1,290,443 rows; the plan of the result held 45 exchanges and 20 nested-loop joins.
Fix: The pass that pairs the rows also sums the counts, after the shuffle and in the tasks that write the unpaired rows, so a retried task doesn't count twice. Each row group carries one more 8-byte counter.
Effect: at 1 GB of input CPU 929 -> 930 s, shuffle 7.17 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 5.36 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3851 -> 3722 s, shuffle 43.27 -> 43.50 GB, spill 0.00 -> 0.00 GB, read 53.22 -> 32.75 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1029 -> 895 s, shuffle 7.13 -> 7.17 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 5.38 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -2,42 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def unpaired_rows(first: DataFrame, second: DataFrame) -> DataFrame:
+def unpaired_rows(first: DataFrame, second: DataFrame, totals: Observation | None = None) -> DataFrame:
     """Rows left over when equal rows of the two tables are paired one to one.
 
     Rows are equal when every column is; NULL equals only NULL and text compares
     exactly.  Both tables need the same columns.  The result has these columns,
     then ``unpaired_side`` ('first' or 'second') and ``unpaired_copies``, how often
     the row is left over there, so a row repeated any number of times stays one row.
+
+    ``totals`` receives rows_first, rows_second and matched (pairs) when the result
+    is computed.  They are summed after the shuffle, in the tasks that produce the
+    result, so a repeated task doesn't count twice.
     """
     columns = [f"`{c}`" for c in first.columns]
-    both = (first.withColumn("unpaired_side", F.lit(1))
-            .unionByName(second.withColumn("unpaired_side", F.lit(-1))))
-    return (both.groupBy(*columns).agg(F.sum("unpaired_side").alias("unpaired_copies"))
-            .where(F.col("unpaired_copies") != 0)
-            .select(*columns, F.when(F.col("unpaired_copies") > 0, "first").otherwise("second").alias("unpaired_side"),
-                    F.abs("unpaired_copies").alias("unpaired_copies")))
+    in_first = F.col("unpaired_side")
+    both = first.withColumn("unpaired_side", F.lit(True)).unionByName(second.withColumn("unpaired_side", F.lit(False)))
+    copies = both.groupBy(*columns).agg(F.count_if(in_first).alias("unpaired_first"),
+                                        F.count_if(~in_first).alias("unpaired_second"))
+    if totals:
+        copies = copies.observe(totals, F.sum("unpaired_first").alias("rows_first"),
+                                F.sum("unpaired_second").alias("rows_second"),
+                                F.sum(F.least("unpaired_first", "unpaired_second")).alias("matched"))
+    more = F.col("unpaired_first") - F.col("unpaired_second")
+    return copies.where(more != 0).select(*columns, F.when(more > 0, "first").otherwise("second").alias("unpaired_side"),
+                                          F.abs(more).alias("unpaired_copies"))
 
 
 def compare_tables(first: DataFrame, second: DataFrame, name: str, differences: str) -> DataFrame:
     """One row of counts for two copies of table ``name``; unpaired rows are written to ``differences``.
 
     Columns: table_name, rows_first, rows_second, matched (pairs), only_first, only_second.
+    Each table is read once: the counts come from the pass that writes the unpaired rows.
     """
-    left = unpaired_rows(first, second)
-    left.write.mode("overwrite").parquet(differences)
-
-    def copies(side: str):
-        return F.coalesce(F.sum(F.when(F.col("unpaired_side") == side, F.col("unpaired_copies"))), F.lit(0))
-
-    # Three tables of one row each.
-    counts = (first.agg(F.count(F.lit(1)).alias("rows_first"))
-              .crossJoin(second.agg(F.count(F.lit(1)).alias("rows_second")))
-              .crossJoin(first.sparkSession.read.schema(left.schema).parquet(differences)
-                         .agg(copies("first").alias("only_first"), copies("second").alias("only_second"))))
-    return counts.select(F.lit(name).alias("table_name"), "rows_first", "rows_second",
-                         (F.col("rows_first") - F.col("only_first")).alias("matched"), "only_first", "only_second")
+    totals = Observation()
+    unpaired_rows(first, second, totals).write.mode("overwrite").parquet(differences)
+    # Sums over two empty tables are NULL.
+    rows_first, rows_second, matched = (totals.get[k] or 0 for k in ("rows_first", "rows_second", "matched"))
+    counts = {"rows_first": rows_first, "rows_second": rows_second, "matched": matched,
+              "only_first": rows_first - matched, "only_second": rows_second - matched}
+    return first.sparkSession.range(0, 1, 1, 1).select(
+        F.lit(name).alias("table_name"), *[F.lit(n).cast("long").alias(c) for c, n in counts.items()])

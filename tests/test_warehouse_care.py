@@ -87,6 +87,18 @@ def test_comparison_pairs_equal_rows_one_to_one(spark, tmp_path):
     assert tuple(compare_tables(one, one, "t", str(tmp_path / "aa")).first()) == ("t", 6, 6, 6, 0, 0)
 
 
+def test_comparison_counts_rows_while_it_pairs_them(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "x"), (1, "x"), (None, None)], "a long, b string")
+    rows.write.parquet(str(tmp_path / "one"))
+    rows.where("a > 1").write.parquet(str(tmp_path / "none"))
+    one, none = (spark.read.parquet(str(tmp_path / n)) for n in ("one", "none"))
+    for k, (first, second, counts) in enumerate([(one, one, (3, 3, 3, 0, 0)), (one, none, (3, 0, 0, 3, 0)),
+                                                 (none, one, (0, 3, 0, 0, 3)), (none, none, (0, 0, 0, 0, 0))]):
+        got = compare_tables(first, second, "t", str(tmp_path / f"d{k}"))
+        assert tuple(got.first()) == ("t", *counts)
+        assert not got.inputFiles()  # neither table is read again for its counts
+
+
 def test_merged_shoppers_keep_every_line(spark, sf001, tmp_path):
     got = ms.merge_duplicate_shoppers(spark, sf001, str(tmp_path / "m")).cache()
     shopper = read_delivered(spark, sf001, "shopper")
