@@ -1,17 +1,18 @@
 """Merging the small files of a partitioned table, inside its own location.
 
-Partitions with needlessly many files are first copied, merged, to a hidden
-folder of the table that scans skip; then the copy replaces them.  A run that
-stops while copying has changed nothing.  One that stops while replacing leaves
-a complete copy, and the next run replaces the same partitions from it again,
-so no row is lost or doubled.  Nothing else may write to the table meanwhile.
+The rows of partitions with needlessly many files are first copied, as they come,
+to a hidden folder of the table that scans skip; then they are merged from the copy
+and replace the partitions.  A run that stops while copying has changed nothing.
+One that stops while replacing leaves a complete copy, and the next run replaces
+the same partitions from it again, so no row is lost or doubled.  Nothing else may
+write to the table meanwhile.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.catalog import table_location, table_partition_columns
@@ -21,15 +22,26 @@ COPIES = "_compaction"
 TARGET_BYTES = 128 << 20
 
 
+def _folder(file: str) -> Column:
+    return F.regexp_extract(file, "^(.*)/", 1)
+
+
 def partition_files(spark: SparkSession, table: str) -> DataFrame:
-    """Rows, files and bytes of each partition; the partition's value is ``part``."""
+    """Rows, files, bytes and folder of each partition; the partition's value is ``part``."""
     spark.catalog.refreshTable(table)
     key = table_partition_columns(spark, table)[0]
     return (spark.table(table)
             .groupBy(F.col(key).alias("part"), F.col("_metadata.file_path").alias("file"))
             .agg(F.count(F.lit(1)).alias("rows"), F.first("_metadata.file_size").alias("size"))
             .groupBy("part").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"),
-                                 F.sum("size").alias("bytes")))
+                                 F.sum("size").alias("bytes"), F.first(_folder("file")).alias("folder")))
+
+
+def _listed_files(spark: SparkSession, table: str) -> DataFrame:
+    """Number of data files in each folder of the table, from listings alone: no file is opened."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_location(spark, table))
+             .select(_folder("_metadata.file_path").alias("folder")))
+    return files.groupBy("folder").agg(F.count(F.lit(1)).alias("listed"))
 
 
 def _in_pieces(rows: DataFrame, key: str) -> DataFrame:
@@ -41,22 +53,26 @@ def _in_pieces(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, F.col(key), piece)
 
 
-def _copy(spark: SparkSession, table: str, target_bytes: int, before: DataFrame) -> None:
-    """Write merged copies of the partitions with needlessly many files, if there are any."""
+def _scattered(target_bytes: int) -> Column:
+    """Whether a partition has needlessly many files."""
+    return (F.col("files") > 1) & ((F.col("bytes") <= target_bytes)
+                                   | (F.col("bytes") / F.col("files") < target_bytes / 2))
+
+
+def _copy(spark: SparkSession, table: str, target_bytes: int, before: DataFrame) -> bool:
+    """Copy the rows of the partitions with needlessly many files, for replacing to merge; False if there are none."""
     key = table_partition_columns(spark, table)[0]
     few = F.greatest(F.lit(1), F.floor(F.col("bytes") / target_bytes))
-    scattered = (before.where((F.col("files") > 1) & ((F.col("bytes") <= target_bytes)
-                                                      | (F.col("bytes") / F.col("files") < target_bytes / 2)))
-                 .select("part", few.alias("compacted_files")))
+    scattered = before.where(_scattered(target_bytes)).select("part", few.alias("compacted_files"))
     parts = [r[0] for r in scattered.select("part").collect()]  # directories of one table
     if not parts:
-        return
+        return False
     # Naming the partitions lets the scan skip all others.
     chosen = F.col(key).isin([p for p in parts if p is not None])
     rows = spark.table(table).where(chosen | F.col(key).isNull() if None in parts else chosen)
     rows = rows.join(scattered, F.col(key).eqNullSafe(F.col("part"))).drop("part")
-    (_in_pieces(rows, key).write.partitionBy(key)
-     .parquet(f"{table_location(spark, table)}/{COPIES}/{uuid.uuid4().hex}/rows"))
+    rows.write.parquet(f"{table_location(spark, table)}/{COPIES}/{uuid.uuid4().hex}/rows")
+    return True
 
 
 def _pending(spark: SparkSession, location: str) -> list[str]:
@@ -92,10 +108,12 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = TARGET_BY
     """
     _replace(spark, table)  # what an earlier run left unfinished
     before = stored(partition_files(spark, table), "files-before")
-    _copy(spark, table, target_bytes, before)
+    report = [F.col("part").alias(table_partition_columns(spark, table)[0]), F.col("rows").alias("row_count"),
+              F.col("files").alias("files_before")]
+    if not _copy(spark, table, target_bytes, before):
+        return before.select(*report, F.col("files").alias("files_after"))
     _replace(spark, table)
-    after = stored(partition_files(spark, table), "files-after").select(
-        F.col("part").alias("same_part"), F.col("files").alias("files_after"))
-    return (before.join(after, F.col("part").eqNullSafe(F.col("same_part")))
-            .select(F.col("part").alias(table_partition_columns(spark, table)[0]), F.col("rows").alias("row_count"),
-                    F.col("files").alias("files_before"), "files_after"))
+    after = stored(_listed_files(spark, table), "files-after")
+    # Only merged partitions have other files than before.
+    files_after = F.when(_scattered(target_bytes), F.col("listed")).otherwise(F.col("files"))
+    return before.join(after, "folder", "left").select(*report, files_after.alias("files_after"))

@@ -56,6 +56,27 @@ def test_compaction_leaves_one_file_and_the_same_rows(spark, scattered):
     assert _files(path) == settled
 
 
+def test_compaction_merges_rows_once_and_counts_files_by_listing(spark, scattered, monkeypatch):
+    table, path = scattered
+    # A file without rows beside a settled one doesn't count, and both stay.
+    spark.table(table).drop("day").limit(0).coalesce(1).write.mode("append").parquet(f"{path}/day=9")
+    files, merged, scans = _files(path), [], []
+    pieces, counted = cp._in_pieces, cp.partition_files
+    monkeypatch.setattr(cp, "_in_pieces", lambda *a: merged.append(1) or pieces(*a))
+    monkeypatch.setattr(cp, "partition_files", lambda *a: scans.append(1) or counted(*a))
+    got = {r[0]: tuple(r)[1:] for r in cp.compact_table(spark, table).collect()}
+    assert got[9] == (2, 1, 1) and got[None] == got[1] == (800, 4, 1)
+    assert {f for f in files if "day=9" in f} == {f for f in _files(path) if "day=9" in f}
+    assert len(merged) == len(scans) == 1
+
+
+def test_compaction_of_a_table_without_data(spark, tmp_path):
+    db = scratch_database("empty")
+    spark.sql(f"CREATE DATABASE {db}")
+    spark.sql(f"CREATE TABLE {db}.facts (id LONG, day LONG) USING parquet PARTITIONED BY (day) LOCATION '{tmp_path}/none'")
+    assert cp.compact_table(spark, f"{db}.facts").collect() == []
+
+
 def test_large_partitions_keep_several_files(spark, scattered):
     table, _ = scattered
     size = cp.partition_files(spark, table).where("part = 1").first()["bytes"]
