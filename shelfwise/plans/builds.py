@@ -100,7 +100,10 @@ def layout_report(spark: SparkSession, database: str, dataset: str, names: list[
         key, table = GENERATED[name].partition_column, spark.table(f"`{database}`.`{name}`")
         values = one_date = None
         if key:
-            first, values = table.agg(F.min(key), F.count_distinct(key) + F.max(F.col(key).isNull().cast("int"))).first()
+            # The catalog lists the dates; a written partition holds at least one row.
+            dates = spark.sql(f"SHOW PARTITIONS `{database}`.`{name}`").select(
+                F.substring_index("partition", "=", -1).try_cast(table.schema[key].dataType).alias("date"))
+            first, values = dates.agg(F.min("date"), F.nullif(F.count(F.lit(1)), F.lit(0))).first()
             one_date = (table.where(F.col(key) == first)
                         .agg(F.count_distinct(F.col("_metadata.file_path"))).first()[0])
         rows.append((name, key, values, data_files(spark, f"{dataset}/{name}"), one_date))

@@ -3,9 +3,12 @@
 import os
 import uuid
 
+from shelfwise.operators.catalog import publish_tables
+from shelfwise.operators.writers import write_table
 from shelfwise.plans import builds
 from shelfwise.plans import warehouse as wh
 from shelfwise.plans.jobs import written_tables
+from shelfwise.schema import GENERATED
 from shelfwise.sources.generate import generate_table
 from tests.compare import same_multiset
 
@@ -54,6 +57,24 @@ def test_partitioned_build_converts_in_place(spark, tmp_path):
     spark.catalog.setCurrentDatabase("default")
 
 
+def test_layout_takes_dates_from_the_catalog(spark, tmp_path, monkeypatch):
+    database, key = f"l{uuid.uuid4().hex[:8]}", "sr_returned_date_sk"
+    names = ["store_returns", "web_returns"]
+    rows = generate_table(spark, "store_returns", SF).limit(3).drop(key)
+    dated = rows.crossJoin(spark.createDataFrame([(2452000,), (2451000,), (None,)], f"{key} int"))
+    write_table(dated, f"{tmp_path}/store_returns", partition_by=key, cluster=True)
+    write_table(generate_table(spark, "web_returns", SF).limit(0), f"{tmp_path}/web_returns",
+                partition_by="wr_returned_date_sk", cluster=True)
+    publish_tables(spark, database, {n: f"{tmp_path}/{n}" for n in names}, GENERATED,
+                   partition_columns={n: GENERATED[n].partition_column for n in names},
+                   location=f"{tmp_path}/database", make_current=False)
+    run, asked = type(spark).sql, []
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: asked.append(text) or run(self, text, *a, **k))
+    got = {r[0]: tuple(r)[1:] for r in builds.layout_report(spark, database, str(tmp_path), names).collect()}
+    assert got == {"store_returns": (key, 9, 3, 3, 1), "web_returns": ("wr_returned_date_sk", 0, None, 0, 0)}
+    assert len([a for a in asked if a.startswith("SHOW PARTITIONS")]) == 2
+
+
 def test_written_tables_count_files_without_rows(spark, tmp_path):
     reason = generate_table(spark, "reason", 0.001)
     reason.coalesce(1).write.parquet(str(tmp_path / "reason"))
